@@ -10,8 +10,9 @@ Three families are supported, named as in a configuration:
   feature subset per split, depth capped only by MLlib's maximum of 30.
 * ``MLPClassifier`` - a feed-forward network with the configured hidden
   layers and a two-class softmax output.  MLlib offers the quasi-Newton
-  solver ('lbfgs') and plain gradient descent, which stands in for a
-  request for 'adam' or 'sgd'.
+  solver ('lbfgs') and full-batch gradient descent, which stands in for a
+  request for 'adam' or 'sgd'.  MLlib's hidden layers are sigmoid and
+  unpenalised, so iterations are capped as early stopping.
 
 A fitted model is a ``PipelineModel`` (SQL preparation, vector assembly,
 classifier) stored with its configuration as a one-row JSON table.
@@ -41,6 +42,12 @@ LABEL_COL = "label"
 # MLlib's deepest supported tree.
 MAX_TREE_DEPTH = 30
 MLP_SOLVERS = {"lbfgs": "l-bfgs", "adam": "gd", "sgd": "gd"}
+# MLlib's network has no weight penalty, so a capped number of quasi-Newton
+# iterations stands in for regularisation (early stopping); gradient descent
+# takes more, larger steps.
+MLP_LBFGS_ITERATIONS = 50
+MLP_GD_ITERATIONS = 200
+MLP_GD_STEP = 0.5
 
 
 @dataclass
@@ -75,10 +82,12 @@ def classifier_for(config: dict, n_rows: int, n_slots: int, seed: int = MODEL_SE
     solver = params.get("solver") or "lbfgs"
     if solver not in MLP_SOLVERS:
         raise ValueError(f"unknown solver {solver!r}; expected one of {sorted(MLP_SOLVERS)}")
+    spark_solver = MLP_SOLVERS[solver]
+    default_iter = MLP_LBFGS_ITERATIONS if spark_solver == "l-bfgs" else MLP_GD_ITERATIONS
     return MultilayerPerceptronClassifier(
         featuresCol=FEATURES_COL, labelCol=LABEL_COL, layers=[n_slots, *hidden, 2],
-        solver=MLP_SOLVERS[solver], maxIter=int(params.get("max_iter") or 200), seed=seed,
-        stepSize=0.1, tol=1e-6,
+        solver=spark_solver, maxIter=int(params.get("max_iter") or default_iter), seed=seed,
+        stepSize=MLP_GD_STEP, tol=1e-6,
     )
 
 
