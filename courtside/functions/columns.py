@@ -62,5 +62,5 @@ def is_valid_id(trimmed: str | Column) -> Column:
 
 
 def id_part(trimmed: str | Column, index: int, dtype: str) -> Column:
-    """The ``index``-th '_' part of an id as an integer of type ``dtype``."""
-    return F.split(col_(trimmed), "_").getItem(index).try_cast(dtype)
+    """The ``index``-th '_' part of an id as an integer of type ``dtype``; null if absent."""
+    return F.get(F.split(col_(trimmed), "_"), index).try_cast(dtype)
