@@ -9,6 +9,8 @@ every optimizer pass).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,7 +143,7 @@ def _config_of(row) -> dict:
             "parameters": {k: v for k, v in params.items() if v is not None}}
 
 
-def experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_runs(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Fit and score every stored configuration on the fixed season-based rows.
 
     Configurations are metadata (a handful of rows), so they are read on the
@@ -154,17 +156,21 @@ def experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     n_feats = {r["experiment_id"]: r["n"] for r in resolve_experiment_features(exps)
                .groupBy("experiment_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     feats = Features(spark, data_dir, persist=True)
-    out = []
-    for row in exps.orderBy("experiment_id").collect():
+    feats.labelled.count()
+
+    def run(row) -> tuple:
         eid = row["experiment_id"]
         n_f = int(n_feats.get(eid, 0))
         if eid in blocked:
-            out.append((eid, "invalid", n_f, None, None, None))
-            continue
+            return (eid, "invalid", n_f, None, None, None)
         fitted = _fit(feats, _config_of(row))
         preds = _check_predictions(feats, fitted, ["result"])
         s = metrics.binary_summary(preds, []).first()
-        out.append((eid, "ok", n_f, s["n"], s["accuracy"], s["log_loss"]))
+        return (eid, "ok", n_f, s["n"], s["accuracy"], s["log_loss"])
+
+    # Independent fits run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        out = list(pool.map(run, exps.orderBy("experiment_id").collect()))
     return spark.createDataFrame(out, "experiment_id bigint, status string, n_features int, "
                                       "n_check bigint, accuracy double, log_loss double")
 

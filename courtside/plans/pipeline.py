@@ -198,7 +198,7 @@ GRID_SCHEMA = ("candidate_id int, family string, hidden_layer_sizes array<int>,
 
 
 def cross_validate(train: DataFrame, grid: list[tuple[int, str, dict]], features: list[str],
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int = 8) -> DataFrame:
     """Out-of-fold predictions ``(candidate_id, fold, result, pred)`` of every candidate.
 
     Folds are the four class-balanced folds of ``stratified_folds``.  The

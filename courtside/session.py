@@ -25,18 +25,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder is created and registered; on a cluster an unset folder is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    sc = spark.sparkContext
-    if not root:
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote (Connect) session: the SQL setting is all there is
+    if not root and sc is not None:
         root = sc.getCheckpointDir()
     if root:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="courtside-")
     spark.conf.set(CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
+    if sc is not None:
+        sc.setCheckpointDir(root)
     return root
 
 
