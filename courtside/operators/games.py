@@ -153,6 +153,20 @@ def canonical_pairs(games: DataFrame) -> DataFrame:
     )
 
 
+def pair_law_violations(games: DataFrame) -> DataFrame:
+    """Game rows whose neutral pair would break the pair laws.
+
+    The laws: ``team_a < team_b`` and ``team_a + team_b = WTeamID + LTeamID``.
+    A missing or repeated id breaks the first, so self-play and missing ids
+    are caught here as well.
+    """
+    w, lo_ = F.col("WTeamID"), F.col("LTeamID")
+    team_a, team_b = F.least(w, lo_), F.greatest(w, lo_)
+    ok = F.coalesce(team_a < team_b, F.lit(False)) & \
+        F.coalesce(team_a + team_b == w + lo_, F.lit(False))
+    return games.where(~ok)
+
+
 def stack_sides(pairs: DataFrame) -> DataFrame:
     """One row per team and game, duplicates kept: (Season, team, score, diff, is_home)."""
     def side(s: str) -> Column:

@@ -86,7 +86,7 @@ WITH r AS (
 k AS (
   SELECT Season, TeamID,
     list_sort(coalesce(list(Seed) FILTER (WHERE Seed IS NOT NULL), []::VARCHAR[])) AS seeds,
-    sum(n) AS n_rows, max(n) AS max_n,
+    CAST(sum(n) AS BIGINT) AS n_rows, max(n) AS max_n,
     bool_or(Seed IS NULL OR NOT regexp_matches(Seed, '[0-9]')) AS no_number
   FROM r WHERE Season IS NOT NULL AND TeamID IS NOT NULL
   GROUP BY Season, TeamID)

@@ -79,6 +79,8 @@ def build_datasets(spark: SparkSession, data_dir: str, out: str | None = None,
         .where(F.col("rule") == "malformed"),
     }
 
+    checks.assert_empty(games.pair_law_violations(games.clean_games(inp.tourney_games)),
+                        "tournament pairs")
     labels = materialize(feats.labels)
     checks.assert_same_count(labels, feats.labelled, "labelled pairs")
     parsed = materialize(feats.parsed)

@@ -141,3 +141,11 @@ def test_conflicting_seeds_are_reported_and_resolved_to_null(spark):
     assert got[1102]["seed_num"] == 2 and got[1103]["seed_num"] is None
     rules = {(r["rule"], r["TeamID"]) for r in seeds.seed_problems(df).collect()}
     assert rules == {("conflict", 1101), ("repeated", 1102), ("no_number", 1103)}
+
+
+def test_pair_laws_flag_self_play_and_missing_ids(spark):
+    df = game_rows(spark, [(2021, 1, 1101, 70, 1101, 60, "H", 0),
+                           (2021, 2, None, 70, 1102, 60, "H", 0),
+                           (2021, 3, 1103, 70, 1102, 60, "H", 0)])
+    assert sorted(r["DayNum"] for r in games.pair_law_violations(df).collect()) == [1, 2]
+    assert games.pair_law_violations(games.clean_games(df)).count() == 0
