@@ -210,3 +210,41 @@ def train_model(spark: SparkSession, data_dir: str, config: dict | None = None,
     save_model(fitted, f"{models_dir or work_dir(spark, 'models')}/{new_version()}")
     return evaluate_split(predict_proba(fitted.pipeline, train, ["result"]),
                           predict_proba(fitted.pipeline, validation, ["result"]))
+
+
+def _preparation_sql(tail: str, requested: bool = False) -> str:
+    """DuckDB text of the default configuration's slots (``slots``) and fit rows (``fr``)."""
+    from courtside.plans.sql import labelled_ctes, requested_ctes, with_ctes
+
+    numeric, categorical = resolve_features(DEFAULT_CONFIG["features"])
+    parts = []
+    for i, f in enumerate(numeric):
+        x = f"CAST({f} AS DOUBLE)"
+        parts.append(
+            f"SELECT {i} AS ord, '{f}' AS feature, CAST(NULL AS DOUBLE) AS category, m AS fill, "
+            f"m AS center, CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS scale FROM ("
+            f"SELECT (SELECT avg({x}) FROM fr) AS m, "
+            f"(SELECT stddev_pop(coalesce({x}, (SELECT avg({x}) FROM fr))) FROM fr) AS sd) "
+            f"WHERE m IS NOT NULL")
+    for j, f in enumerate(categorical):
+        parts.append(
+            f"SELECT DISTINCT {len(numeric) + j} AS ord, '{f}' AS feature, "
+            f"coalesce(CAST({f} AS DOUBLE), 0.0) AS category, 0.0 AS fill, "
+            f"CAST(NULL AS DOUBLE) AS center, CAST(NULL AS DOUBLE) AS scale FROM fr")
+    slots = ("SELECT CAST(row_number() OVER (ORDER BY ord, category) - 1 AS INTEGER) AS position, "
+             "feature, category, fill, center, scale FROM (" + " UNION ALL ".join(parts) + ")")
+    pick = "CASE s.feature " + " ".join(
+        f"WHEN '{f}' THEN CAST(r.{f} AS DOUBLE)" for f in numeric + categorical) + " END"
+    matrix = (f"SELECT r.ID, s.position, CASE WHEN s.center IS NOT NULL "
+              f"THEN (coalesce({pick}, s.fill) - s.center) / s.scale "
+              f"WHEN coalesce({pick}, 0.0) = s.category THEN 1.0 ELSE 0.0 END AS value "
+              f"FROM {{rows}} r, slots s")
+    ctes = {**labelled_ctes(), **(requested_ctes() if requested else {})}
+    return with_ctes(tail, **ctes, fr=f"SELECT * FROM lp WHERE Season <= {FIT_LAST_SEASON}",
+                     slots=slots, fm=matrix.format(rows="fr"),
+                     rfm=matrix.format(rows="rp") if requested else "SELECT 1")
+
+
+PREPROCESSING_FIT_SQL = _preparation_sql("SELECT * FROM slots")
+FEATURE_MATRIX_SQL = _preparation_sql("SELECT * FROM fm")
+REQUESTED_FEATURE_MATRIX_SQL = _preparation_sql("SELECT * FROM rfm", requested=True)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from courtside.operators import checks, games, reports, requests, seeds
+from courtside.operators import checks, features, games, reports, requests, seeds
 from courtside.operators.pairs import TOURNEY_LABELS_SQL
-from courtside.plans import benchmark, tables
+from courtside.plans import benchmark, incremental, modeling, pipeline, tables
 from courtside.plans import sql as plan_sql
 from tests.conftest import duck, odd_dir, rows_of, sql_rows
 
@@ -44,6 +44,21 @@ CASES = {
     "candidate_rank": (benchmark.candidate_rank, benchmark.CANDIDATE_RANK_SQL),
     "search_leaderboard": (benchmark.search_leaderboard, benchmark.SEARCH_LEADERBOARD_SQL),
     "best_candidate": (benchmark.best_candidate, benchmark.BEST_CANDIDATE_SQL),
+    "experiment_features": (modeling.experiment_features, features.EXPERIMENT_FEATURES_SQL),
+    "validate_experiments": (modeling.validate_experiments, features.VALIDATE_EXPERIMENTS_SQL),
+    "preprocessing_fit": (modeling.preprocessing_fit, modeling.PREPROCESSING_FIT_SQL),
+    "feature_matrix": (modeling.feature_matrix, modeling.FEATURE_MATRIX_SQL),
+    "requested_feature_matrix": (modeling.requested_feature_matrix,
+                                 modeling.REQUESTED_FEATURE_MATRIX_SQL),
+    "stage_scan": (pipeline.stage_scan, plan_sql.with_ctes(
+        "SELECT * FROM lp WHERE Season <= 2015", **plan_sql.labelled_ctes())),
+    "dataset_csv_roundtrip": (pipeline.dataset_csv_roundtrip, plan_sql.with_ctes(
+        "SELECT ID, Season, team_a_seed, team_a_seed_num, score_std_a, score_mean_b, "
+        "count_games_b FROM lp", **plan_sql.labelled_ctes())),
+    "team_season_stats_merge": (incremental.team_season_stats_merge, games.TEAM_SEASON_STATS_SQL),
+    "labelled_pairs_merge": (incremental.labelled_pairs_merge, plan_sql.with_ctes(
+        "SELECT " + ", ".join(incremental.LABELLED_MERGE_COLUMNS) + " FROM lp",
+        **plan_sql.labelled_ctes())),
 }
 
 
