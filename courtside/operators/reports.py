@@ -125,3 +125,55 @@ LEFT JOIN bef ON bef.Season = lk.Season AND bef.team = lk.team
 
 POINT_IN_TIME_STATS_SQL = point_in_time_stats_sql()
 LATE_ROW_IMPACT_SQL = late_row_impact_sql()
+
+
+# The last regular-season day number of the delivered calendar, and the window of
+# recent form: games on the final RECENT_DAYS days of the regular season.
+LAST_REGULAR_DAY = 132
+RECENT_DAYS = 30
+
+
+def recent_form_stats(regular_games: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """Team-season statistics over the last ``days`` days of the regular season only.
+
+    The day filter reaches the Parquet scan, so earlier row groups are skipped.
+    """
+    recent = regular_games.where(F.col("DayNum") > F.lit(LAST_REGULAR_DAY - days))
+    return season_stats(stack_sides(canonical_pairs(clean_games(recent))))
+
+
+def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Reliability of win probabilities: per probability bin, games, mean forecast and win share.
+
+    Bins are equal-width on [0, 1]; a probability of exactly 1 falls in the top bin.
+    """
+    b = F.least(F.floor(F.col("pred") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg("pred").alias("mean_pred"),
+        F.avg(F.col("result").cast("double")).alias("win_share"),
+    ).select("bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+             ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+             "games", "mean_pred", "win_share")
+
+
+def head_to_head(pairs_of_interest: DataFrame, regular_games: DataFrame) -> DataFrame:
+    """Each pairing's regular-season meetings in the same season: games and team_a's wins.
+
+    Meetings are counted per (Season, team_a, team_b) over the distinct valid
+    games first, so the join only sees one row per pairing and season.
+    """
+    meetings = canonical_pairs(clean_games(regular_games)).groupBy("Season", "team_a", "team_b") \
+        .agg(F.count(F.lit(1)).alias("meetings"),
+             F.count_if(F.col("win_team_is_low_id")).alias("team_a_wins"))
+    keys = pairs_of_interest.select("ID", "Season", "team_a", "team_b")
+    return keys.join(meetings, ["Season", "team_a", "team_b"], "left").select(
+        "ID", "Season", "team_a", "team_b",
+        F.coalesce("meetings", F.lit(0)).alias("meetings"),
+        F.coalesce("team_a_wins", F.lit(0)).alias("team_a_wins"))
+
+
+RECENT_FORM_STATS_SQL = TEAM_SEASON_STATS_SQL.replace(
+    "SELECT DISTINCT * FROM regular_games",
+    f"SELECT DISTINCT * FROM (SELECT * FROM regular_games "
+    f"WHERE DayNum > {LAST_REGULAR_DAY - RECENT_DAYS}) regular_games", 1)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import metrics, search
+from courtside.operators.reports import calibration_table
 from courtside.plans.sql import labelled_ctes, with_ctes
 from courtside.plans.tables import Features
 
@@ -165,3 +166,15 @@ SEARCH_LEADERBOARD_SQL = _benchmark_sql(
 BEST_CANDIDATE_SQL = _benchmark_sql(
     "SELECT candidate_id, slope, mean_test_neg_log_loss FROM cv "
     "ORDER BY mean_test_neg_log_loss DESC, candidate_id LIMIT 1")
+
+
+def benchmark_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability table of the seed benchmark: forecast versus observed win share per bin."""
+    return calibration_table(seed_baseline_predictions(spark, data_dir))
+
+
+BENCHMARK_CALIBRATION_SQL = _benchmark_sql(
+    "SELECT CAST(least(floor(pred * 10), 9) AS INTEGER) AS bin, "
+    "least(floor(pred * 10), 9) / 10.0 AS lower, (least(floor(pred * 10), 9) + 1) / 10.0 AS upper, "
+    "count(*) AS games, avg(pred) AS mean_pred, avg(CAST(result AS DOUBLE)) AS win_share "
+    "FROM sb GROUP BY 1, 2, 3")

@@ -6,7 +6,7 @@ tables; the test suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
-from courtside.operators.games import STAT_COLUMNS, TEAM_SEASON_STATS_SQL
+from courtside.operators.games import CANONICAL_PAIRS_SQL, STAT_COLUMNS, TEAM_SEASON_STATS_SQL
 from courtside.operators.pairs import TOURNEY_LABELS_SQL
 from courtside.operators.requests import PARSE_REQUESTS_SQL
 from courtside.operators.seeds import SEED_NUMBERS_SQL
@@ -72,3 +72,11 @@ REQUESTED_PAIRS_SQL = with_ctes("SELECT * FROM rp", **requested_ctes())
 HOLDOUT_PAIRS_SQL = with_ctes(
     "SELECT ID, Season, team_a, team_b, result FROM lp WHERE ID NOT IN (SELECT ID FROM rq)",
     **labelled_ctes(), rq=PARSE_REQUESTS_SQL)
+
+REQUESTED_HEAD_TO_HEAD_SQL = with_ctes(
+    "SELECT rq.ID, rq.Season, rq.team_a, rq.team_b, coalesce(m.meetings, 0) AS meetings, "
+    "coalesce(m.team_a_wins, 0) AS team_a_wins FROM rq LEFT JOIN m "
+    "ON m.Season = rq.Season AND m.team_a = rq.team_a AND m.team_b = rq.team_b",
+    rq=PARSE_REQUESTS_SQL,
+    m=CANONICAL_PAIRS_SQL + " SELECT Season, team_a, team_b, count(*) AS meetings, "
+    "count(*) FILTER (WHERE win_team_is_low_id) AS team_a_wins FROM p GROUP BY ALL")

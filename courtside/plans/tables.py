@@ -209,3 +209,14 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four class-balanced folds over the training rows of the split."""
     train = Features(spark, data_dir).split.where(F.col("split") == "train")
     return splits.stratified_folds(train).select("ID", "result", "fold")
+
+
+def recent_form_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-season statistics over the final 30 days of the regular season."""
+    return reports.recent_form_stats(Inputs(spark, data_dir).regular_games)
+
+
+def requested_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested pairing's regular-season meetings that season and team_a's wins."""
+    feats = Features(spark, data_dir)
+    return reports.head_to_head(feats.parsed, feats.inputs.regular_games)

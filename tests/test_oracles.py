@@ -55,6 +55,9 @@ CASES = {
     "dataset_csv_roundtrip": (pipeline.dataset_csv_roundtrip, plan_sql.with_ctes(
         "SELECT ID, Season, team_a_seed, team_a_seed_num, score_std_a, score_mean_b, "
         "count_games_b FROM lp", **plan_sql.labelled_ctes())),
+    "recent_form_stats": (tables.recent_form_stats, reports.RECENT_FORM_STATS_SQL),
+    "requested_head_to_head": (tables.requested_head_to_head, plan_sql.REQUESTED_HEAD_TO_HEAD_SQL),
+    "benchmark_calibration": (benchmark.benchmark_calibration, benchmark.BENCHMARK_CALIBRATION_SQL),
     "team_season_stats_merge": (incremental.team_season_stats_merge, games.TEAM_SEASON_STATS_SQL),
     "labelled_pairs_merge": (incremental.labelled_pairs_merge, plan_sql.with_ctes(
         "SELECT " + ", ".join(incremental.LABELLED_MERGE_COLUMNS) + " FROM lp",
