@@ -13,8 +13,13 @@ All jobs are exactly-once across restarts through their checkpoint folder:
 * ``stream_scores`` scores each distinct valid request once with a stored
   model loaded when the query starts.
 
-No watermark is set: a game may arrive years after its season and must
-still count, so deduplication state keeps every distinct row (use a
+A game may arrive years after its season and must still count, so no
+watermark is ever put on the season or day.  Deduplication can still keep
+bounded state: an exact repeat carries the same ``ingested_at`` (it is part
+of the row), so for a feed that arrives in ``ingested_at`` order a
+watermark on ``ingested_at`` with ``dedupe_delay`` (longer than the feed's
+disorder) lets the state forget rows once their copies can no longer
+arrive.  Without ``dedupe_delay`` the state keeps every distinct row (use a
 RocksDB state store for large feeds).  Changelog writes are keyed by the
 micro-batch id; a replayed micro-batch appends identical rows, and readers
 keep the newest row per key.
@@ -35,6 +40,19 @@ from courtside.sources.tables import GAME_COLUMNS
 BATCH = "_batch"
 DELETED = "_deleted"
 AVAILABLE_NOW = {"availableNow": True}
+ARRIVAL = "_arrival"
+
+
+def distinct_valid_games(games: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+    """Each distinct valid game row once; with ``dedupe_delay``, state bounded by arrival time."""
+    valid = games.where(valid_game()).select(*GAME_COLUMNS)
+    if not dedupe_delay:
+        return valid.dropDuplicates(GAME_COLUMNS)
+    # Watermarks need a zoned timestamp; the derived column is a function of
+    # ingested_at, so adding it to the key changes no comparison.
+    timed = valid.withColumn(ARRIVAL, F.col("ingested_at").cast("timestamp")) \
+        .withWatermark(ARRIVAL, dedupe_delay)
+    return timed.dropDuplicates([*GAME_COLUMNS, ARRIVAL]).drop(ARRIVAL)
 
 
 def _start(df_writer, trigger: dict | None):
@@ -58,9 +76,10 @@ def latest_by_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def land_games(games: DataFrame, out: str, quarantine: str, checkpoint: str,
-               trigger: dict | None = None) -> list[StreamingQuery]:
+               trigger: dict | None = None, dedupe_delay: str | None = None
+               ) -> list[StreamingQuery]:
     """Land a game feed as a clean table (each distinct valid row once) plus a quarantine."""
-    clean = games.where(valid_game()).select(*GAME_COLUMNS).dropDuplicates()
+    clean = distinct_valid_games(games, dedupe_delay)
     rule = F.when(F.col("Season").isNull() | F.col("WTeamID").isNull()
                   | F.col("LTeamID").isNull(), F.lit("null_key")).otherwise(F.lit("self_play"))
     rejected = games.where(~F.coalesce(valid_game(), F.lit(False))) \
@@ -74,9 +93,10 @@ def land_games(games: DataFrame, out: str, quarantine: str, checkpoint: str,
 
 
 def stream_season_stats(games: DataFrame, changelog: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, dedupe_delay: str | None = None
+                        ) -> StreamingQuery:
     """Keep team-season statistics current as game rows stream in, late rows included."""
-    clean = games.where(valid_game()).select(*GAME_COLUMNS).dropDuplicates()
+    clean = distinct_valid_games(games, dedupe_delay)
     stats = season_stats(stack_sides(canonical_pairs(clean)))
     return _start(stats.writeStream.outputMode("update")
                   .option("checkpointLocation", checkpoint)
@@ -84,14 +104,14 @@ def stream_season_stats(games: DataFrame, changelog: str, checkpoint: str,
 
 
 def stream_labelled_pairs(tourney: DataFrame, seed_nums: DataFrame, stats: DataFrame,
-                          changelog: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          changelog: str, checkpoint: str, trigger: dict | None = None,
+                          dedupe_delay: str | None = None) -> StreamingQuery:
     """Grow the labelled table as tournament rows stream in; ambiguous ids are deleted.
 
     ``seed_nums`` and ``stats`` are static tables joined to each micro-batch's
     changed ids; pass them checkpointed so a micro-batch does not rebuild them.
     """
-    clean = tourney.where(valid_game()).select(*GAME_COLUMNS).dropDuplicates()
+    clean = distinct_valid_games(tourney, dedupe_delay)
     pairs = canonical_pairs(clean).select(
         F.concat_ws("_", F.col("Season").cast("string"), F.col("team_a").cast("string"),
                     F.col("team_b").cast("string")).alias("ID"),
