@@ -77,10 +77,10 @@ def game_violations(games: DataFrame, pair_rule: bool = False) -> DataFrame:
     if not pair_rule:
         counted = count_rows(games)
         return _explode_rules(counted, _rule_flags(F.col("n_rows")))
-    # Cluster once on (Season, pair): the row count and the pair count then
-    # both run without a further exchange.
-    keyed = _pair_key(games).repartition("Season", "_lo", "_hi")
-    counted = keyed.groupBy("Season", "_lo", "_hi", *GAME_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
+    # Copies are counted first (partial and final aggregation, so a row
+    # delivered very many times never gathers in one task); only the distinct
+    # rows are then clustered by (Season, pair) for the pair count.
+    counted = _pair_key(count_rows(games))
     pair = Window.partitionBy("Season", "_lo", "_hi")
     valid = valid_game()
     n_valid = F.sum(F.when(valid, 1).otherwise(0)).over(pair)
@@ -111,8 +111,9 @@ def clean_tourney_games(games: DataFrame) -> DataFrame:
     A repeated pair makes the matchup id ambiguous, so every distinct row of
     such a pair is left out.
     """
-    keyed = _pair_key(games.where(valid_game())).repartition("Season", "_lo", "_hi")
-    distinct = keyed.select("_lo", "_hi", *GAME_COLUMNS).distinct()
+    # Deduplicate first (copies combine map-side), then cluster the distinct
+    # rows by (Season, pair) for the ambiguity count.
+    distinct = _pair_key(games.where(valid_game()).select(*GAME_COLUMNS).distinct())
     n_pair = F.count(F.lit(1)).over(Window.partitionBy("Season", "_lo", "_hi"))
     return distinct.withColumn("_n", n_pair).where(F.col("_n") == 1).select(*GAME_COLUMNS)
 
