@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import checks, games, pairs, reports, requests, seeds, splits
-from courtside.session import fresh_dir, materialize
-from courtside.sources.tables import GAME_COLUMNS, Inputs
+from courtside.session import materialize, work_dir
+from courtside.sources import storage
+from courtside.sources.tables import GAME_COLUMNS, GAMES_SCHEMA, Inputs
 
 # The load time used by the point-in-time and restatement reports.
 DEFAULT_CUTOFF = dt.datetime(2026, 4, 1)
@@ -140,23 +141,27 @@ def validate_tourney_games(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 
 def write_cleaned(cleaned: DataFrame, quarantined: DataFrame, out: str) -> DataFrame:
-    """Write the cleaned table and its quarantine under ``out``; return the cleaned table."""
-    cleaned.write.mode("overwrite").parquet(f"{out}/cleaned")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return cleaned.sparkSession.read.parquet(f"{out}/cleaned").select(*GAME_COLUMNS)
+    """Publish the cleaned table and its quarantine as a new version of ``out``.
+
+    Readers of ``out`` see the newest complete version; earlier versions are
+    left in place.  Returns the cleaned table as written.
+    """
+    spark = cleaned.sparkSession
+    path = storage.publish(spark, out, {"cleaned": cleaned, "quarantine": quarantined})
+    return spark.read.schema(GAMES_SCHEMA).parquet(f"{path}/cleaned").select(*GAME_COLUMNS)
 
 
 def clean_regular_games(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the cleaned regular-season table and the quarantined rows; return the former."""
+    """Publish the cleaned regular-season table and the quarantined rows; return the former."""
     g = Inputs(spark, data_dir).regular_games
-    out = out or fresh_dir(spark, "clean_regular_games")
+    out = out or work_dir(spark, "clean_regular_games")
     return write_cleaned(games.clean_games(g), games.quarantine(games.game_violations(g)), out)
 
 
 def clean_tourney_games(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the cleaned tournament table and the quarantined rows; return the former."""
+    """Publish the cleaned tournament table and the quarantined rows; return the former."""
     g = Inputs(spark, data_dir).tourney_games
-    out = out or fresh_dir(spark, "clean_tourney_games")
+    out = out or work_dir(spark, "clean_tourney_games")
     q = games.quarantine(games.game_violations(g, pair_rule=True),
                          (*games.REJECT_RULES, games.PAIR_RULE))
     return write_cleaned(games.clean_tourney_games(g), q, out)

@@ -64,3 +64,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(shuffle_partitions: int = 16000) -> dict[str, str]:
+    """Session settings these jobs are designed around on a large cluster.
+
+    A high initial shuffle partition count that adaptive execution coalesces
+    to ~256 MB partitions, skew-join splitting, 256 MB scan splits, and the
+    RocksDB state store so streaming deduplication state can exceed memory.
+    Pass them to ``SparkSession.builder.config(map=...)``.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
