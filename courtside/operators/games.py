@@ -67,15 +67,17 @@ def count_rows(games: DataFrame) -> DataFrame:
     return games.groupBy(*GAME_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def game_violations(games: DataFrame, pair_rule: bool = False) -> DataFrame:
+def game_violations(games: DataFrame, pair_rule: bool = False,
+                    counted: DataFrame | None = None) -> DataFrame:
     """Every distinct game row that breaks a data rule, once per rule broken.
 
     ``pair_rule`` adds 'repeated_pair' for tournament games: a valid row whose
     season and unordered pair of teams is shared with another distinct valid
-    row.  ``n_rows`` counts how often the row occurs in the input.
+    row.  ``n_rows`` counts how often the row occurs in the input; a caller
+    that already holds ``count_rows(games)`` passes it as ``counted``.
     """
     if not pair_rule:
-        counted = count_rows(games)
+        counted = count_rows(games) if counted is None else counted
         return _explode_rules(counted, _rule_flags(F.col("n_rows")))
     # Copies are counted first (partial and final aggregation, so a row
     # delivered very many times never gathers in one task); only the distinct
@@ -96,6 +98,11 @@ def assert_no_violations(violations: DataFrame, rules: tuple[str, ...], what: st
         raise ValueError(f"{what}: rows break {sorted({r['rule'] for r in bad})}, e.g. {bad[0].asDict()}")
 
 
+def valid_distinct(counted: DataFrame) -> DataFrame:
+    """The distinct valid rows of a ``count_rows`` table (no further shuffle)."""
+    return counted.where(valid_game()).select(*GAME_COLUMNS)
+
+
 def clean_games(games: DataFrame) -> DataFrame:
     """Distinct valid game rows, unchanged: the table every statistic uses.
 

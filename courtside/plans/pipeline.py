@@ -70,7 +70,8 @@ def build_datasets(spark: SparkSession, data_dir: str, out: str | None = None,
     inp = feats.inputs
 
     quarantine = {
-        "rejected_regular_games": games.quarantine(games.game_violations(inp.regular_games)),
+        "rejected_regular_games": games.quarantine(
+            games.game_violations(inp.regular_games, counted=feats.regular_counted)),
         "rejected_tourney_games": games.quarantine(
             games.game_violations(inp.tourney_games, pair_rule=True),
             (*games.REJECT_RULES, games.PAIR_RULE)),

@@ -39,9 +39,18 @@ class Features:
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.persist else df
 
+    @cached_property
+    def regular_counted(self) -> DataFrame:
+        """Distinct regular-season rows with their copy counts (checkpointed when kept)."""
+        return self._keep(games.count_rows(self.inputs.regular_games))
+
     @cached_property
     def stats(self) -> DataFrame:
-        return self._keep(games.team_season_stats(self.inputs.regular_games))
+        if not self.persist:
+            return games.team_season_stats(self.inputs.regular_games)
+        # Kept runs derive statistics and the quarantine from one shuffle of the rows.
+        rows = games.valid_distinct(self.regular_counted)
+        return self._keep(games.season_stats(games.stack_sides(games.canonical_pairs(rows))))
 
     @cached_property
     def seed_nums(self) -> DataFrame:
