@@ -101,6 +101,7 @@ def build_datasets(spark: SparkSession, data_dir: str, out: str | None = None,
     write_dataset(validation, f"{path}/validation_data")
     write_dataset(feats.requested, f"{path}/test_data")
     storage.commit(spark, base, version, note=f"stage {stage}")
+    feats.regular_counted.unpersist()
 
     labelled_ids = feats.labelled.select("ID", "Season", "team_a", "team_b", "result") \
         .join(split.select("ID", "split"), "ID", "left") \

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,13 @@ class Features:
 
     @cached_property
     def regular_counted(self) -> DataFrame:
-        """Distinct regular-season rows with their copy counts (checkpointed when kept)."""
-        return self._keep(games.count_rows(self.inputs.regular_games))
+        """Distinct regular-season rows with their copy counts.
+
+        Cached when kept (short lineage: a scan and one shuffle), so the season
+        statistics and the quarantine report share one shuffle of the rows.
+        """
+        counted = games.count_rows(self.inputs.regular_games)
+        return counted.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else counted
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -164,7 +170,15 @@ def clean_regular_games(spark: SparkSession, data_dir: str, out: str | None = No
     """Publish the cleaned regular-season table and the quarantined rows; return the former."""
     g = Inputs(spark, data_dir).regular_games
     out = out or work_dir(spark, "clean_regular_games")
-    return write_cleaned(games.clean_games(g), games.quarantine(games.game_violations(g)), out)
+    # One shuffle of the full rows serves both outputs.  Its lineage is short
+    # (scan and one shuffle), so it is cached rather than checkpointed: a lost
+    # executor's blocks are recomputed from the scan.
+    counted = games.count_rows(g).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_cleaned(games.valid_distinct(counted),
+                             games.quarantine(games.game_violations(g, counted=counted)), out)
+    finally:
+        counted.unpersist()
 
 
 def clean_tourney_games(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
