@@ -118,3 +118,65 @@ def test_unknown_store_reads_as_empty(spark):
     with pytest.raises(AnalysisException):
         spark.read.parquet(fresh_dir(spark, "nothing")).count()
     assert incremental.DeliveryStore(spark, fresh_dir(spark, "nothing")).commits() == []
+
+
+def _game_feed_batch(spark, path, rows):
+    import datetime as dt
+
+    full = [(s, d, w, ws, lo, ls, loc, 0, dt.datetime(2021, 3, 1) + dt.timedelta(days=d))
+            for s, d, w, ws, lo, ls, loc in rows]
+    spark.createDataFrame(full, GAMES_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_labelled_stream_deletes_an_id_that_becomes_ambiguous(spark):
+    from courtside.operators.seeds import seed_numbers
+    from courtside.sources.tables import SEEDS_SCHEMA
+    from courtside.streaming.streams import stream_labelled_pairs
+
+    # Tournament games, seeds and season statistics made up for the test.
+    feed, out = fresh_dir(spark, "feed"), fresh_dir(spark, "labelled")
+    seeds_df = seed_numbers(spark.createDataFrame(
+        [(2021, "W01", 1101), (2021, "W16", 1102), (2021, "X02", 1103)], SEEDS_SCHEMA))
+    stats = spark.createDataFrame([], "Season int, team bigint, score_mean double, "
+                                      "score_std double, score_min int, score_max int, "
+                                      "diff_mean double, diff_std double, diff_min int, "
+                                      "diff_max int, is_home_mean double, count_games bigint")
+    source = spark.readStream.schema(GAMES_SCHEMA).option("maxFilesPerTrigger", 1)
+    _game_feed_batch(spark, feed, [(2021, 136, 1101, 80, 1102, 60, "N"),
+                                   (2021, 137, 1103, 70, 1101, 65, "N")])
+    stream_labelled_pairs(source.parquet(feed), seeds_df, stats, f"{out}/log",
+                          f"{out}/ck", dedupe_delay="1 day").awaitTermination()
+    first = {r["ID"] for r in latest_by_key(spark.read.parquet(f"{out}/log"), ["ID"]).collect()}
+    assert first == {"2021_1101_1102", "2021_1101_1103"}
+    # A second, different game of the same pair and season arrives later, plus a repeat.
+    _game_feed_batch(spark, feed, [(2021, 140, 1102, 75, 1101, 70, "N"),
+                                   (2021, 137, 1103, 70, 1101, 65, "N")])
+    stream_labelled_pairs(source.parquet(feed), seeds_df, stats, f"{out}/log",
+                          f"{out}/ck", dedupe_delay="1 day").awaitTermination()
+    cur = latest_by_key(spark.read.parquet(f"{out}/log"), ["ID"]).collect()
+    assert [(r["ID"], r["result"], r["team_a_seed_num"]) for r in cur] == \
+        [("2021_1101_1103", 0, 1)]
+
+
+def test_request_stream_scores_each_id_once(spark, small_dir):
+    from courtside.operators.features import DEFAULT_CONFIG
+    from courtside.operators.models import fit_model, save_model
+    from courtside.plans.tables import Features
+    from courtside.streaming.streams import stream_scores
+
+    feats = Features(spark, small_dir, persist=True)
+    model_path = fresh_dir(spark, "models")
+    save_model(fit_model(feats.labelled, DEFAULT_CONFIG), model_path)
+    feed, out = fresh_dir(spark, "feed"), fresh_dir(spark, "scores")
+    ids = [r["ID"] for r in feats.parsed.limit(20).collect()]
+    source = spark.readStream.schema("ID string").option("maxFilesPerTrigger", 1)
+    # The same requests arrive twice, the second time padded.
+    spark.createDataFrame([(i,) for i in ids], "ID string").write.parquet(feed)
+    stream_scores(spark, source.parquet(feed), model_path, feats.seed_nums, feats.stats,
+                  feats.inputs.teams, out, f"{out}_ck").awaitTermination()
+    spark.createDataFrame([(f" {i}\r",) for i in ids], "ID string").write.mode("append") \
+        .parquet(feed)
+    stream_scores(spark, source.parquet(feed), model_path, feats.seed_nums, feats.stats,
+                  feats.inputs.teams, out, f"{out}_ck").awaitTermination()
+    got = spark.read.parquet(out).collect()
+    assert sorted(r["ID"] for r in got) == sorted(ids)
