@@ -177,3 +177,32 @@ RECENT_FORM_STATS_SQL = TEAM_SEASON_STATS_SQL.replace(
     "SELECT DISTINCT * FROM regular_games",
     f"SELECT DISTINCT * FROM (SELECT * FROM regular_games "
     f"WHERE DayNum > {LAST_REGULAR_DAY - RECENT_DAYS}) regular_games", 1)
+
+
+def seed_line_upsets(labelled: DataFrame) -> DataFrame:
+    """Tournament games won by the worse (higher) seed line, with the seed gap."""
+    a, b = F.col("team_a_seed_num"), F.col("team_b_seed_num")
+    a_won = F.col("result") == 1
+    winner_seed = F.when(a_won, a).otherwise(b)
+    loser_seed = F.when(a_won, b).otherwise(a)
+    return labelled.where(a.isNotNull() & b.isNotNull() & (winner_seed > loser_seed)).select(
+        "ID", "Season",
+        F.when(a_won, F.col("team_a")).otherwise(F.col("team_b")).alias("winner"),
+        F.when(a_won, F.col("team_b")).otherwise(F.col("team_a")).alias("loser"),
+        winner_seed.alias("winner_seed_num"), loser_seed.alias("loser_seed_num"),
+        (winner_seed - loser_seed).alias("seed_gap"),
+    )
+
+
+SEED_LINE_UPSETS_TAIL_SQL = """
+SELECT ID, Season,
+  CASE WHEN result = 1 THEN team_a ELSE team_b END AS winner,
+  CASE WHEN result = 1 THEN team_b ELSE team_a END AS loser,
+  CASE WHEN result = 1 THEN team_a_seed_num ELSE team_b_seed_num END AS winner_seed_num,
+  CASE WHEN result = 1 THEN team_b_seed_num ELSE team_a_seed_num END AS loser_seed_num,
+  abs(team_a_seed_num - team_b_seed_num) AS seed_gap
+FROM lp
+WHERE team_a_seed_num IS NOT NULL AND team_b_seed_num IS NOT NULL
+  AND CASE WHEN result = 1 THEN team_a_seed_num > team_b_seed_num
+           ELSE team_b_seed_num > team_a_seed_num END
+"""

@@ -30,6 +30,8 @@ from courtside.operators.models import (
     predict_proba,
     save_model,
 )
+from courtside.operators.reports import calibration_table
+from courtside.plans.sql import labelled_ctes, requested_ctes, with_ctes
 from courtside.plans.tables import Features
 from courtside.session import fresh_dir, work_dir
 from courtside.sources.storage import new_version
@@ -214,8 +216,6 @@ def train_model(spark: SparkSession, data_dir: str, config: dict | None = None,
 
 def _preparation_sql(tail: str, requested: bool = False) -> str:
     """DuckDB text of the default configuration's slots (``slots``) and fit rows (``fr``)."""
-    from courtside.plans.sql import labelled_ctes, requested_ctes, with_ctes
-
     numeric, categorical = resolve_features(DEFAULT_CONFIG["features"])
     parts = []
     for i, f in enumerate(numeric):
@@ -248,3 +248,8 @@ def _preparation_sql(tail: str, requested: bool = False) -> str:
 PREPROCESSING_FIT_SQL = _preparation_sql("SELECT * FROM slots")
 FEATURE_MATRIX_SQL = _preparation_sql("SELECT * FROM fm")
 REQUESTED_FEATURE_MATRIX_SQL = _preparation_sql("SELECT * FROM rfm", requested=True)
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability table of the default model on held-back seasons."""
+    return calibration_table(validation_predictions(spark, data_dir))

@@ -248,3 +248,8 @@ def requested_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested pairing's regular-season meetings that season and team_a's wins."""
     feats = Features(spark, data_dir)
     return reports.head_to_head(feats.parsed, feats.inputs.regular_games)
+
+
+def seed_line_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tournament games won by the worse seed line, with the seed gap."""
+    return reports.seed_line_upsets(Features(spark, data_dir).labelled)

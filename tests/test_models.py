@@ -100,3 +100,11 @@ def test_stored_model_scores_identically(spark, feats):
     a = {r["ID"]: r["pred"] for r in predict_proba(fitted.pipeline, rows, ["ID"]).collect()}
     b = {r["ID"]: r["pred"] for r in predict_proba(reloaded, rows, ["ID"]).collect()}
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
+
+
+def test_model_calibration_covers_every_check_row(spark, feats):
+    table = modeling.model_calibration(spark, f"{data_root()}/sf0.01").collect()
+    n_check = modeling.check_rows(feats.labelled).count()
+    assert sum(r["games"] for r in table) == n_check
+    for r in table:
+        assert r["lower"] <= r["mean_pred"] <= r["upper"] and 0 <= r["win_share"] <= 1

@@ -58,6 +58,8 @@ CASES = {
     "recent_form_stats": (tables.recent_form_stats, reports.RECENT_FORM_STATS_SQL),
     "requested_head_to_head": (tables.requested_head_to_head, plan_sql.REQUESTED_HEAD_TO_HEAD_SQL),
     "benchmark_calibration": (benchmark.benchmark_calibration, benchmark.BENCHMARK_CALIBRATION_SQL),
+    "seed_line_upsets": (tables.seed_line_upsets, plan_sql.with_ctes(
+        reports.SEED_LINE_UPSETS_TAIL_SQL, **plan_sql.labelled_ctes())),
     "team_season_stats_merge": (incremental.team_season_stats_merge, games.TEAM_SEASON_STATS_SQL),
     "labelled_pairs_merge": (incremental.labelled_pairs_merge, plan_sql.with_ctes(
         "SELECT " + ", ".join(incremental.LABELLED_MERGE_COLUMNS) + " FROM lp",
