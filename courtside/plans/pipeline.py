@@ -137,28 +137,30 @@ def score_requests(spark: SparkSession, model_path: str, requested: DataFrame,
     return spark.read.schema("ID string, pred double").csv(f"{path}/submission", header=True)
 
 
-def _store_default_model(spark: SparkSession, feats: Features, train: DataFrame) -> str:
+def _store_default_model(spark: SparkSession, train: DataFrame) -> str:
     fitted = fit_model(train, DEFAULT_CONFIG)
     path = f"{work_dir(spark, 'models')}/{storage.new_version()}"
     save_model(fitted, path)
     return path
 
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the default model (fit rows up to 2015), reload it and score every request."""
-    feats = Features(spark, data_dir, persist=True)
-    model_path = _store_default_model(spark, feats, fit_rows(feats.labelled))
+def _score_with_default_model(spark: SparkSession, feats: Features) -> DataFrame:
+    model_path = _store_default_model(spark, fit_rows(feats.labelled))
     model_id = model_path.rsplit("/", 1)[-1]
     return score_requests(spark, model_path, feats.requested,
                           f"{work_dir(spark, 'submissions')}/{model_id}")
 
 
+def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the default model (fit rows up to 2015), reload it and score every request."""
+    return _score_with_default_model(spark, Features(spark, data_dir, persist=True))
+
+
 def backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested pairings that were played, scored by the stored default model, with results."""
     feats = Features(spark, data_dir, persist=True)
-    scored = batch_score(spark, data_dir)
-    played = feats.labelled.select("ID", "Season", "result")
-    return played.join(scored, "ID")
+    scored = _score_with_default_model(spark, feats)
+    return feats.labelled.select("ID", "Season", "result").join(scored, "ID")
 
 
 def raw_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +169,8 @@ def raw_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     build_datasets(spark, data_dir, out=out).count()
     base = f"{out}/s1"
     train = read_published(spark, base, "training_data", LABELLED_SCHEMA)
-    test = read_dataset(spark, f"{storage.current_path(spark, base)}/test_data",
-                        requested_schema())
-    feats = Features(spark, data_dir)
-    model_path = _store_default_model(spark, feats, train)
+    test = read_published(spark, base, "test_data", requested_schema())
+    model_path = _store_default_model(spark, train)
     model_id = model_path.rsplit("/", 1)[-1]
     return score_requests(spark, model_path, test, f"{work_dir(spark, 'submissions')}/{model_id}")
 
