@@ -31,10 +31,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.functions.columns import id_part, is_valid_id, trim_id
+from courtside.functions.columns import matchup_id
 from courtside.operators.games import canonical_pairs, season_stats, stack_sides, valid_game
 from courtside.operators.models import load_model, predict_proba
 from courtside.operators.pairs import attach_seeds, attach_stats, attach_teams
+from courtside.operators.requests import parse_requests
 from courtside.sources.tables import GAME_COLUMNS
 
 BATCH = "_batch"
@@ -113,8 +114,7 @@ def stream_labelled_pairs(tourney: DataFrame, seed_nums: DataFrame, stats: DataF
     """
     clean = distinct_valid_games(tourney, dedupe_delay)
     pairs = canonical_pairs(clean).select(
-        F.concat_ws("_", F.col("Season").cast("string"), F.col("team_a").cast("string"),
-                    F.col("team_b").cast("string")).alias("ID"),
+        matchup_id("Season", "team_a", "team_b").alias("ID"),
         "Season", "DayNum", "team_a", "team_b", "score_a", "score_b",
         F.col("win_team_is_low_id").cast("int").alias("result"))
     per_id = pairs.groupBy("ID").agg(
@@ -136,12 +136,9 @@ def stream_scores(spark: SparkSession, requests: DataFrame, model_path: str,
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Score each distinct valid request once, as requests arrive, with a stored model."""
     model, config = load_model(spark, model_path)
-    ids = requests.select(trim_id("ID").alias("ID")).where(is_valid_id("ID")).dropDuplicates()
-    parsed = ids.select("ID", id_part("ID", 0, "int").alias("Season"),
-                        id_part("ID", 1, "bigint").alias("team_a"),
-                        id_part("ID", 2, "bigint").alias("team_b")) \
-        .where(F.col("Season").isNotNull() & F.col("team_a").isNotNull()
-               & F.col("team_b").isNotNull())
+    # The batch parser applies as is: on a stream its distinct keeps each
+    # trimmed id in state, so an id is answered once however often it arrives.
+    parsed = parse_requests(requests)
     features = attach_teams(attach_stats(attach_seeds(parsed, seed_nums), stats), teams)
     scored = predict_proba(model, features.select("ID", *config["features"]), ["ID"])
     return _start(scored.writeStream.format("parquet").outputMode("append")
