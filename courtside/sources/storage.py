@@ -72,3 +72,12 @@ def publish(spark: SparkSession, base: str, tables: dict[str, DataFrame], fmt: s
         df.write.format(fmt).options(**options).save(f"{path}/{name}")
     commit(spark, base, version, note)
     return path
+
+
+def current_note(spark: SparkSession, base: str) -> str | None:
+    """The note committed with the newest version of ``base``."""
+    log = committed_versions(spark, base)
+    if log is None:
+        return None
+    row = log.orderBy(F.desc("version")).select("note").first()
+    return None if row is None else row["note"]

@@ -22,7 +22,8 @@ disorder) lets the state forget rows once their copies can no longer
 arrive.  Without ``dedupe_delay`` the state keeps every distinct row (use a
 RocksDB state store for large feeds).  Changelog writes are keyed by the
 micro-batch id; a replayed micro-batch appends identical rows, and readers
-keep the newest row per key.
+keep the newest row per key; ``compact_changelog`` periodically publishes
+that newest state as a snapshot so reads stay proportional to recent change.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from courtside.operators.games import canonical_pairs, season_stats, stack_sides
 from courtside.operators.models import load_model, predict_proba
 from courtside.operators.pairs import attach_seeds, attach_stats, attach_teams
 from courtside.operators.requests import parse_requests
+from courtside.sources import storage
 from courtside.sources.tables import GAME_COLUMNS
 
 BATCH = "_batch"
@@ -69,11 +71,10 @@ def _changelog_sink(path: str, enrich=None):
 
 def latest_by_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """The newest changelog row of every key, without deleted keys or bookkeeping columns."""
-    newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
-    out = changelog.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
+    out = _newest_rows(changelog, keys)
     if DELETED in changelog.columns:
         out = out.where(~F.col(DELETED)).drop(DELETED)
-    return out.drop("_rn", BATCH)
+    return out.drop(BATCH)
 
 
 def land_games(games: DataFrame, out: str, quarantine: str, checkpoint: str,
@@ -143,3 +144,38 @@ def stream_scores(spark: SparkSession, requests: DataFrame, model_path: str,
     scored = predict_proba(model, features.select("ID", *config["features"]), ["ID"])
     return _start(scored.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", checkpoint).option("path", out), trigger)
+
+
+def _newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
+    return rows.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn")
+
+
+def compact_changelog(spark: SparkSession, changelog: str, keys: list[str],
+                      snapshots: str) -> str:
+    """Publish the newest changelog row of every key as a snapshot version.
+
+    The snapshot keeps the bookkeeping columns and records the last micro-batch
+    it covers, so ``read_current`` only scans newer changelog rows (their
+    files carry a constant batch id, so Parquet statistics skip older ones).
+    Nothing is deleted; old snapshot versions stay for the storage owner.
+    """
+    previous = storage.current_note(spark, snapshots)
+    log = spark.read.parquet(changelog)
+    upto = log.agg(F.max(BATCH)).first()[0]
+    rows = log
+    if previous is not None:
+        rows = spark.read.parquet(f"{storage.current_path(spark, snapshots)}/rows") \
+            .unionByName(log.where(F.col(BATCH) > int(previous)))
+    return storage.publish(spark, snapshots, {"rows": _newest_rows(rows, keys)}, note=str(upto))
+
+
+def read_current(spark: SparkSession, changelog: str, keys: list[str],
+                 snapshots: str | None = None) -> DataFrame:
+    """The current table behind a changelog: the last snapshot plus newer changes."""
+    log = spark.read.parquet(changelog)
+    upto = storage.current_note(spark, snapshots) if snapshots else None
+    if upto is not None:
+        snap = spark.read.parquet(f"{storage.current_path(spark, snapshots)}/rows")
+        log = snap.unionByName(log.where(F.col(BATCH) > int(upto)))
+    return latest_by_key(log, keys)

@@ -14,7 +14,13 @@ from courtside.session import fresh_dir
 from courtside.sources import storage
 from courtside.sources.csv import read_csv_table, read_dataset, write_dataset
 from courtside.sources.tables import GAMES_SCHEMA, Inputs
-from courtside.streaming.streams import latest_by_key, land_games, stream_season_stats
+from courtside.streaming.streams import (
+    compact_changelog,
+    land_games,
+    latest_by_key,
+    read_current,
+    stream_season_stats,
+)
 from tests.conftest import rows_of
 
 
@@ -100,11 +106,17 @@ def test_stream_restart_counts_every_row_once(spark, small_dir):
     out = fresh_dir(spark, "stream")
     source = spark.readStream.schema(GAMES_SCHEMA).option("maxFilesPerTrigger", 1)
     stream_season_stats(source.parquet(feed), f"{out}/log", f"{out}/ck").awaitTermination()
+    # Compact what has arrived so far; later reads combine the snapshot and newer changes.
+    keys = ["Season", "team"]
+    compact_changelog(spark, f"{out}/log", keys, f"{out}/snap")
     # The second half arrives after a stop, with a repeat of the first half.
     halves[1].unionByName(halves[0].limit(50)).coalesce(1).write.mode("append").parquet(feed)
     stream_season_stats(source.parquet(feed), f"{out}/log", f"{out}/ck").awaitTermination()
-    got = latest_by_key(spark.read.parquet(f"{out}/log"), ["Season", "team"])
-    assert rows_of(got) == rows_of(games.team_season_stats(games_df))
+    want = rows_of(games.team_season_stats(games_df))
+    assert rows_of(latest_by_key(spark.read.parquet(f"{out}/log"), keys)) == want
+    assert rows_of(read_current(spark, f"{out}/log", keys, f"{out}/snap")) == want
+    compact_changelog(spark, f"{out}/log", keys, f"{out}/snap")
+    assert rows_of(read_current(spark, f"{out}/log", keys, f"{out}/snap")) == want
 
     landing = fresh_dir(spark, "landing")
     for q in land_games(source.parquet(feed), f"{landing}/clean", f"{landing}/q",
