@@ -2,9 +2,9 @@
 
 All jobs are exactly-once across restarts through their checkpoint folder:
 
-* ``land_games`` writes each distinct valid game row once (streaming
-  ``dropDuplicates`` state plus the Parquet file sink's commit log) and
-  sets rejected rows aside with their rule;
+* ``land_games`` writes each distinct valid game row once into a delivery
+  store (per-batch deduplication and an anti join against landed rows, one
+  logged commit per micro-batch) and sets rejected rows aside with their rule;
 * ``stream_season_stats`` keeps team-season statistics current: distinct
   valid rows feed a streaming aggregation in *update* mode, and every
   changed (Season, team) row is appended to a changelog table;
@@ -38,12 +38,16 @@ from courtside.operators.models import load_model, predict_proba
 from courtside.operators.pairs import attach_seeds, attach_stats, attach_teams
 from courtside.operators.requests import parse_requests
 from courtside.sources import storage
+from courtside.sources.storage import new_version
 from courtside.sources.tables import GAME_COLUMNS
+from courtside.streaming.merge import GAMES_DDL, Commit, DeliveryStore, new_distinct_rows
 
 BATCH = "_batch"
 DELETED = "_deleted"
 AVAILABLE_NOW = {"availableNow": True}
 ARRIVAL = "_arrival"
+LANDED = "landed_games"
+QUARANTINE = "quarantine"
 
 
 def distinct_valid_games(games: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
@@ -77,21 +81,55 @@ def latest_by_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
     return out.drop(BATCH)
 
 
-def land_games(games: DataFrame, out: str, quarantine: str, checkpoint: str,
-               trigger: dict | None = None, dedupe_delay: str | None = None
-               ) -> list[StreamingQuery]:
-    """Land a game feed as a clean table (each distinct valid row once) plus a quarantine."""
-    clean = distinct_valid_games(games, dedupe_delay)
-    rule = F.when(F.col("Season").isNull() | F.col("WTeamID").isNull()
-                  | F.col("LTeamID").isNull(), F.lit("null_key")).otherwise(F.lit("self_play"))
-    rejected = games.where(~F.coalesce(valid_game(), F.lit(False))) \
-        .select(rule.alias("rule"), *GAME_COLUMNS)
-    q1 = _start(clean.writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", f"{checkpoint}/clean").option("path", out), trigger)
-    q2 = _start(rejected.writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", f"{checkpoint}/quarantine")
-                .option("path", quarantine), trigger)
-    return [q1, q2]
+def land_games(games: DataFrame, root: str, checkpoint: str,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Land a game feed in a delivery store: each distinct valid row once, rejects aside.
+
+    Every micro-batch is deduplicated with an ordinary (partial and final)
+    aggregation, so many copies of one row combine map-side, and only rows
+    not landed yet are kept (the store's anti join, pruned to the batch's
+    seasons and arrival times).  The landed rows are the state: nothing grows
+    in a state store.  Each micro-batch commits once in the store's log under
+    its batch id, so a replayed micro-batch after a failure is skipped.
+    """
+    spark = games.sparkSession
+    store = DeliveryStore(spark, root)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        commits = store.commits()
+        if any(str(batch_id) in c.batches for c in commits):
+            return
+        attempt = new_version()
+        batch = batch.persist()
+        try:
+            landed = store.read_all(LANDED, commits, GAMES_DDL)
+            new_distinct_rows(batch, landed).hint("rebalance", "Season") \
+                .write.partitionBy("Season").parquet(store.path(LANDED, attempt))
+            rule = F.when(F.col("Season").isNull() | F.col("WTeamID").isNull()
+                          | F.col("LTeamID").isNull(), F.lit("null_key")) \
+                .otherwise(F.lit("self_play"))
+            batch.where(~F.coalesce(valid_game(), F.lit(False))) \
+                .select(rule.alias("rule"), *GAME_COLUMNS) \
+                .write.parquet(store.path(QUARANTINE, attempt))
+            store.record(Commit(len(commits), attempt, [str(batch_id)]))
+        finally:
+            batch.unpersist()
+
+    return _start(games.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(land), trigger)
+
+
+def landed_games(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table of a landing store: every committed landed row."""
+    store = DeliveryStore(spark, root)
+    rows = store.read_all(LANDED, store.commits(), GAMES_DDL)
+    return rows if rows is not None else spark.createDataFrame([], GAMES_DDL)
+
+
+def landed_rejects(spark: SparkSession, root: str) -> DataFrame | None:
+    """The quarantined rows of a landing store, with their rule."""
+    store = DeliveryStore(spark, root)
+    return store.read_all(QUARANTINE, store.commits(), f"rule string, {GAMES_DDL}")
 
 
 def stream_season_stats(games: DataFrame, changelog: str, checkpoint: str,

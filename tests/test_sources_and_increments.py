@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -17,6 +19,7 @@ from courtside.sources.tables import GAMES_SCHEMA, Inputs
 from courtside.streaming.streams import (
     compact_changelog,
     land_games,
+    landed_games,
     latest_by_key,
     read_current,
     stream_season_stats,
@@ -119,11 +122,17 @@ def test_stream_restart_counts_every_row_once(spark, small_dir):
     assert rows_of(read_current(spark, f"{out}/log", keys, f"{out}/snap")) == want
 
     landing = fresh_dir(spark, "landing")
-    for q in land_games(source.parquet(feed), f"{landing}/clean", f"{landing}/q",
-                        f"{landing}/ck"):
-        q.awaitTermination()
-    clean = spark.read.schema(GAMES_SCHEMA).parquet(f"{landing}/clean")
+    land_games(source.parquet(feed), f"{landing}/store", f"{landing}/ck").awaitTermination()
+    clean = landed_games(spark, f"{landing}/store").select(*GAMES_SCHEMA.fieldNames())
     assert rows_of(clean) == rows_of(games.clean_games(games_df))
+    # Copies of one row arriving together and again later still land once.
+    hot = games_df.limit(1)
+    hot_feed, hot_store = fresh_dir(spark, "feed"), fresh_dir(spark, "landing")
+    reduce(DataFrame.unionByName, [hot] * 200).coalesce(1).write.parquet(hot_feed)
+    land_games(source.parquet(hot_feed), hot_store, f"{hot_store}_ck").awaitTermination()
+    reduce(DataFrame.unionByName, [hot] * 50).coalesce(1).write.mode("append").parquet(hot_feed)
+    land_games(source.parquet(hot_feed), hot_store, f"{hot_store}_ck").awaitTermination()
+    assert landed_games(spark, hot_store).count() == 1
 
 
 def test_unknown_store_reads_as_empty(spark):
