@@ -41,39 +41,36 @@ class Slot:
 
 
 def fit_slots(train: DataFrame, numeric: list[str], categorical: list[str]) -> list[Slot]:
-    """Learn the slot layout from ``train`` with one aggregation and one distinct.
+    """Learn the slot layout from ``train`` in one aggregation.
 
-    A numeric feature without any non-null training value is dropped.
+    Numeric features contribute their mean, population variance and count;
+    categorical ones their sorted set of filled values (as many as the
+    feature has categories).  A numeric feature without any non-null
+    training value is dropped.
     """
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for f in numeric:
+        x = F.col(f).cast("double")
+        aggs += [F.avg(x).alias(f"{f}__mean"), F.var_pop(x).alias(f"{f}__var"),
+                 F.count(x).alias(f"{f}__k")]
+    for f in categorical:
+        filled = F.coalesce(F.col(f).cast("double"), F.lit(0.0))
+        aggs.append(F.sort_array(F.collect_set(filled)).alias(f"{f}__cats"))
+    row = train.agg(*aggs).first()
+    n = row["__n"]
     slots: list[Slot] = []
-    if numeric:
-        aggs = []
-        for f in numeric:
-            x = F.col(f).cast("double")
-            aggs += [F.avg(x).alias(f"{f}__mean"), F.var_pop(x).alias(f"{f}__var"),
-                     F.count(x).alias(f"{f}__k")]
-        row = train.agg(F.count(F.lit(1)).alias("__n"), *aggs).first()
-        n = row["__n"]
-        for f in numeric:
-            k = row[f"{f}__k"]
-            if not k:
-                continue
-            mean = float(row[f"{f}__mean"])
-            # Filled values add zero deviation, so the population variance of
-            # the filled column is the non-null variance scaled by k / n.
-            sd = (float(row[f"{f}__var"]) * k / n) ** 0.5
-            slots.append(Slot(len(slots), f, None, mean, mean, sd if sd > 0 else 1.0))
-    if categorical:
-        filled = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in categorical]
-        values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))
-                           for f in categorical])
-        cats = train.select(*filled).select(F.inline(values)).distinct().collect()
-        by_feature: dict[str, list[float]] = {f: [] for f in categorical}
-        for r in cats:
-            by_feature[r["feature"]].append(float(r["value"]))
-        for f in categorical:
-            for v in sorted(by_feature[f]):
-                slots.append(Slot(len(slots), f, v, 0.0, None, None))
+    for f in numeric:
+        k = row[f"{f}__k"]
+        if not k:
+            continue
+        mean = float(row[f"{f}__mean"])
+        # Filled values add zero deviation, so the population variance of the
+        # filled column is the non-null variance scaled by k / n.
+        sd = (float(row[f"{f}__var"]) * k / n) ** 0.5
+        slots.append(Slot(len(slots), f, None, mean, mean, sd if sd > 0 else 1.0))
+    for f in categorical:
+        for v in row[f"{f}__cats"]:
+            slots.append(Slot(len(slots), f, float(v), 0.0, None, None))
     return slots
 
 
