@@ -5,9 +5,9 @@ All jobs are exactly-once across restarts through their checkpoint folder:
 * ``land_games`` writes each distinct valid game row once into a delivery
   store (per-batch deduplication and an anti join against landed rows, one
   logged commit per micro-batch) and sets rejected rows aside with their rule;
-* ``stream_season_stats`` keeps team-season statistics current: distinct
-  valid rows feed a streaming aggregation in *update* mode, and every
-  changed (Season, team) row is appended to a changelog table;
+* ``stream_season_stats`` keeps team-season statistics current through the
+  same store: new distinct rows fold into per-key moments and every changed
+  (Season, team) row is appended to a changelog table;
 * ``stream_labelled_pairs`` grows the labelled table: a streaming count per
   matchup id marks an id that two distinct games share as deleted;
 * ``stream_scores`` scores each distinct valid request once with a stored
@@ -33,20 +33,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside.functions.columns import matchup_id
-from courtside.operators.games import canonical_pairs, season_stats, stack_sides, valid_game
+from courtside.operators.games import canonical_pairs, valid_game
 from courtside.operators.models import load_model, predict_proba
 from courtside.operators.pairs import attach_seeds, attach_stats, attach_teams
 from courtside.operators.requests import parse_requests
 from courtside.sources import storage
-from courtside.sources.storage import new_version
 from courtside.sources.tables import GAME_COLUMNS
-from courtside.streaming.merge import GAMES_DDL, Commit, DeliveryStore, new_distinct_rows
+from courtside.streaming.merge import (
+    GAMES_DDL,
+    MOMENTS_DDL,
+    DeliveryStore,
+    commit_batch,
+    game_moments,
+    merge_moments,
+    stats_from_moments,
+)
 
 BATCH = "_batch"
 DELETED = "_deleted"
 AVAILABLE_NOW = {"availableNow": True}
 ARRIVAL = "_arrival"
-LANDED = "landed_games"
+FEED = "games"
+LANDED = f"landed_{FEED}"
 QUARANTINE = "quarantine"
 
 
@@ -96,22 +104,16 @@ def land_games(games: DataFrame, root: str, checkpoint: str,
     store = DeliveryStore(spark, root)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        commits = store.commits()
-        if any(str(batch_id) in c.batches for c in commits):
-            return
-        attempt = new_version()
         batch = batch.persist()
-        try:
-            landed = store.read_all(LANDED, commits, GAMES_DDL)
-            new_distinct_rows(batch, landed).hint("rebalance", "Season") \
-                .write.partitionBy("Season").parquet(store.path(LANDED, attempt))
-            rule = F.when(F.col("Season").isNull() | F.col("WTeamID").isNull()
-                          | F.col("LTeamID").isNull(), F.lit("null_key")) \
-                .otherwise(F.lit("self_play"))
+        rule = F.when(F.col("Season").isNull() | F.col("WTeamID").isNull()
+                      | F.col("LTeamID").isNull(), F.lit("null_key")).otherwise(F.lit("self_play"))
+
+        def quarantine(s: DeliveryStore, attempt: str, fresh: dict) -> None:
             batch.where(~F.coalesce(valid_game(), F.lit(False))) \
-                .select(rule.alias("rule"), *GAME_COLUMNS) \
-                .write.parquet(store.path(QUARANTINE, attempt))
-            store.record(Commit(len(commits), attempt, [str(batch_id)]))
+                .select(rule.alias("rule"), *GAME_COLUMNS).write.parquet(s.path(QUARANTINE, attempt))
+
+        try:
+            commit_batch(store, {FEED: batch}, [str(batch_id)], quarantine)
         finally:
             batch.unpersist()
 
@@ -132,15 +134,36 @@ def landed_rejects(spark: SparkSession, root: str) -> DataFrame | None:
     return store.read_all(QUARANTINE, store.commits(), f"rule string, {GAMES_DDL}")
 
 
-def stream_season_stats(games: DataFrame, changelog: str, checkpoint: str,
-                        trigger: dict | None = None, dedupe_delay: str | None = None
-                        ) -> StreamingQuery:
-    """Keep team-season statistics current as game rows stream in, late rows included."""
-    clean = distinct_valid_games(games, dedupe_delay)
-    stats = season_stats(stack_sides(canonical_pairs(clean)))
-    return _start(stats.writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint)
-                  .foreachBatch(_changelog_sink(changelog)), trigger)
+def stream_season_stats(games: DataFrame, root: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep team-season statistics current as game rows stream in, late rows included.
+
+    Each micro-batch lands its new distinct rows in a delivery store under
+    ``root`` (ordinary partial/final deduplication, so copies of one row
+    combine map-side, and an anti join against landed rows), folds them into
+    the per-(Season, team) moments, and appends the new statistics of every
+    changed key to ``root/changelog``.  One logged commit per micro-batch id
+    makes a replayed micro-batch a no-op; ``read_current`` or
+    ``latest_by_key`` on the changelog gives the current table.
+    """
+    spark = games.sparkSession
+    store = DeliveryStore(spark, root)
+
+    def on_commit(s: DeliveryStore, attempt: str, fresh: dict, batch_id: int) -> None:
+        old = s.read_latest("moments", s.commits(), MOMENTS_DDL)
+        delta = game_moments(fresh["regular"])
+        merge_moments(old, delta).write.parquet(s.path("moments", attempt))
+        moments = spark.read.schema(MOMENTS_DDL).parquet(s.path("moments", attempt))
+        changed = moments.join(delta.select("Season", "team"), ["Season", "team"], "left_semi")
+        stats_from_moments(changed).withColumn(BATCH, F.lit(batch_id)) \
+            .write.mode("append").parquet(f"{root}/changelog")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(store, {"regular": batch}, [str(batch_id)],
+                     lambda s, attempt, fresh: on_commit(s, attempt, fresh, batch_id))
+
+    return _start(games.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(apply), trigger)
 
 
 def stream_labelled_pairs(tourney: DataFrame, seed_nums: DataFrame, stats: DataFrame,

@@ -108,18 +108,19 @@ def test_stream_restart_counts_every_row_once(spark, small_dir):
     halves[0].coalesce(1).write.parquet(feed)
     out = fresh_dir(spark, "stream")
     source = spark.readStream.schema(GAMES_SCHEMA).option("maxFilesPerTrigger", 1)
-    stream_season_stats(source.parquet(feed), f"{out}/log", f"{out}/ck").awaitTermination()
+    stream_season_stats(source.parquet(feed), f"{out}/store", f"{out}/ck").awaitTermination()
+    log = f"{out}/store/changelog"
     # Compact what has arrived so far; later reads combine the snapshot and newer changes.
     keys = ["Season", "team"]
-    compact_changelog(spark, f"{out}/log", keys, f"{out}/snap")
+    compact_changelog(spark, log, keys, f"{out}/snap")
     # The second half arrives after a stop, with a repeat of the first half.
     halves[1].unionByName(halves[0].limit(50)).coalesce(1).write.mode("append").parquet(feed)
-    stream_season_stats(source.parquet(feed), f"{out}/log", f"{out}/ck").awaitTermination()
+    stream_season_stats(source.parquet(feed), f"{out}/store", f"{out}/ck").awaitTermination()
     want = rows_of(games.team_season_stats(games_df))
-    assert rows_of(latest_by_key(spark.read.parquet(f"{out}/log"), keys)) == want
-    assert rows_of(read_current(spark, f"{out}/log", keys, f"{out}/snap")) == want
-    compact_changelog(spark, f"{out}/log", keys, f"{out}/snap")
-    assert rows_of(read_current(spark, f"{out}/log", keys, f"{out}/snap")) == want
+    assert rows_of(latest_by_key(spark.read.parquet(log), keys)) == want
+    assert rows_of(read_current(spark, log, keys, f"{out}/snap")) == want
+    compact_changelog(spark, log, keys, f"{out}/snap")
+    assert rows_of(read_current(spark, log, keys, f"{out}/snap")) == want
 
     landing = fresh_dir(spark, "landing")
     land_games(source.parquet(feed), f"{landing}/store", f"{landing}/ck").awaitTermination()
