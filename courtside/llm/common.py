@@ -92,6 +92,26 @@ def key_cuts(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return stored(state.select("part", (F.col("bucket") + nearest).alias("cut")))
 
 
+def bit_filter(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of 8 MB, whatever the input, that holds every hash of a one-column frame.
+
+    ``held`` then tells which rows of a scan can belong to a set of any size,
+    so that only those travel to the exact join.
+    """
+    place = F.shiftrightunsigned(F.col(hashes.columns[0]), 38)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    chunks = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    out = np.zeros(1 << 20, np.uint64)
+    out[chunks["at"]] = chunks["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def held(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each unsigned hash may be in the set behind a bit filter."""
+    place = hashes >> np.uint64(38)
+    return (bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def whole_groups(batches, rows: int = 50_000):
     """Regroup a sorted stream of Arrow batches so that rows with equal first columns stay together."""
     held: list[pa.RecordBatch] = []

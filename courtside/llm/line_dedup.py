@@ -9,12 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import read, stored, whole_groups, words
+from courtside.llm.common import bit_filter, held, read, stored, whole_groups, words
 from courtside.llm.tokens import small_batches
 
 FEWEST = 5
 LEVELS = 1 << 16
-FILTER_WORDS = 1 << 20
 
 
 def split_lines(texts: pa.Array):
@@ -80,8 +79,8 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     return levels
 
 
-def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> np.ndarray:
-    """A bit filter of fixed size that holds every line with a possible match elsewhere.
+def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> list[np.ndarray]:
+    """Bit filters of the lines that have exact copies, and of those with a possible near match.
 
     Each line sends its rarest tokens, with size and parity bits, to the
     token's partition.  Rows there are ordered by size, and a line counts as
@@ -110,7 +109,12 @@ def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> n
     def partnered(batches):
         for table in whole_groups(batches):
             token, size, line, bits = (c.to_numpy() for c in table.columns)
-            size, bits, found = size.astype(np.int64), bits.view(np.uint64), np.zeros(len(token), bool)
+            order = np.lexsort((line, size, token))
+            twin = (np.diff(token[order]) == 0) & (np.diff(line[order]) == 0)
+            copied = np.unique(line[order][1:][twin])
+            order = order[np.concatenate([[True], ~twin])]
+            token, size, line, bits = token[order], size[order].astype(np.int64), line[order], bits[order].view(np.uint64)
+            found = np.zeros(len(token), bool)
             for way in (1, -1):
                 seek, lag = np.flatnonzero(~found), way
                 while len(seek):
@@ -123,34 +127,33 @@ def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> n
                     hit = may_match(size, bits, seek, other, similarity)
                     found[seek[hit]] = found[other[hit]] = True
                     seek, lag = seek[~hit], lag + way
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(line[found]))], ["line"])
+            both = np.concatenate([copied, np.unique(line[found])])
+            yield pa.RecordBatch.from_arrays([pa.array(both), pa.array(np.arange(len(both)) >= len(copied))], ["line", "near"])
 
     rows = (docs.select("text").mapInArrow(prefixes, "token long, size int, line long, bits long")
             .repartition("token").sortWithinPartitions("token", "size"))
-    place = F.shiftrightunsigned("line", 38)
-    words_of_bits = (rows.mapInArrow(partnered, "line long")
-                     .groupBy(F.shiftright(place, 6).alias("at"))
-                     .agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(line, 38) & 63 as int))")).alias("bits"))
-                     .toPandas())
-    out = np.zeros(FILTER_WORDS, np.uint64)
-    out[words_of_bits["at"]] = words_of_bits["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
-
-
-def possible_repeats(docs: DataFrame, levels: np.ndarray, partners: np.ndarray) -> DataFrame:
-    """Every line that the filter holds: ``doc, text_key, number, line, size, bits, tokens``."""
+    partners = stored(rows.mapInArrow(partnered, "line long, near boolean").distinct())
+    return [bit_filter(partners.where(F.col("near") == near).select("line")) for near in (False, True)]
+
+
+def possible_repeats(docs: DataFrame, levels: np.ndarray, partners: list[np.ndarray]) -> DataFrame:
+    """Every line that a filter holds: ``doc, text_key, number, line, size, bits, tokens``.
+
+    Only lines with a possible near match carry their tokens.
+    """
     known = docs.sparkSession.sparkContext.broadcast((levels, partners))
 
     def find(batches):
-        ranks, held = known.value
+        ranks, (copied, near) = known.value
         for b in small_batches(batches):
             owner, number, lines, hashes = split_lines(b.column(2))
-            place = hashes >> np.uint64(38)
-            some = np.flatnonzero(held[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
+            some = np.flatnonzero(held(copied, hashes) | held(near, hashes))
             starts, tokens = token_sets(lines.take(pa.array(some)), ranks)
             size = np.diff(starts)
             long = size >= FEWEST
-            sets = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(tokens.view(np.int64)))
+            needed = held(near, hashes[some])
+            ends = np.concatenate([[0], np.cumsum(np.where(needed, size, 0))]).astype(np.int32)
+            sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[np.repeat(needed, size)].view(np.int64)))
             out = pa.RecordBatch.from_arrays(
                 [b.column(0).take(pa.array(owner[some])), b.column(1).take(pa.array(owner[some])),
                  pa.array(number[some].astype(np.int32)), pa.array(hashes[some].view(np.int64)),
@@ -194,14 +197,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     found = stored(possible_repeats(docs, levels, partnered_lines(docs, levels, similarity)))
     first = F.min(F.struct("doc", "number", "size", "bits", "tokens")).alias("first")
     lines = stored(found.groupBy("line").agg(first).select("line", "first.*"))
+    near = lines.where(F.size("tokens") > 0)
     need = F.ceil(F.col("size") * similarity - 1e-9).cast("int")
-    prefixes = lines.select("line", "doc", "number", "size", "bits",
+    prefixes = near.select("line", "doc", "number", "size", "bits",
                             F.explode(F.slice("tokens", 1, F.col("size") - need + 1)).alias("token"))
-    sets = lines.select("line", "size", "tokens")
+    sets = near.select("line", "size", "tokens")
 
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = sets.alias("a"), sets.alias("b")
         common = F.size(F.array_intersect("a.tokens", "b.tokens"))
+        pairs = stored(pairs)
         return (pairs.join(a, "line").join(b, F.col("other") == F.col("b.line"))
                 .select(pairs["line"], (common >= similarity * (F.col("a.size") + F.col("b.size") - common) - 1e-9).alias("same")))
 
