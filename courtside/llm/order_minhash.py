@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import components, mixed, read, stored, words
+from courtside.llm.common import bit_filter, components, held, mixed, read, stored, words
 from courtside.llm.tokens import small_batches
 
 SHINGLE = 5
@@ -117,6 +117,20 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
         align, "a long, b long, same boolean")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents in ``ids``; a bit filter keeps the other texts from travelling."""
+    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(ids.select(F.xxhash64("doc_id"))))
+
+    def possible(batches):
+        for b in batches:
+            yield b.filter(pa.array(held(bits.value, b.column(2).to_numpy().view(np.uint64)))).select([0, 1])
+
+    doc_id = F.col("doc_id").cast("long")
+    some = (docs.where("doc_id is not null").select(doc_id.alias("doc_id"), "text", F.xxhash64(doc_id).alias("hash"))
+            .mapInArrow(possible, "doc_id long, text string"))
+    return some.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group documents that are copies of each other up to a few edits.
 
@@ -132,30 +146,29 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     all pairs across them are aligned as well, so no link depends on the
     choice of the first text.
     """
-    spark = docs.sparkSession
     rows = stored(sketched(docs))
-    texts_of = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "sketches")).alias("t"))
-    copies = stored(texts_of.select("digest", "t.*"))
+    copies = stored(rows.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "sketches")).alias("t"))
+                    .select("digest", "t.*"))
     groups = stored(copies.select("doc_id", "size", F.explode("sketches").alias("sketch")).distinct())
     firsts = (groups.groupBy("sketch").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("sketch", "first"))
     met = stored(groups.join(firsts, "sketch"))
     pairs = stored(met.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
-                   .dropDuplicates(["doc_id"]))
+    texts = stored(texts_of(docs, stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())))
     tried = stored(verified(pairs, texts, similarity))
     links = tried.where("same").select("a", "b")
     classes = components(links)
     labelled = (met.join(classes, met["doc_id"] == classes["id"], "left")
                 .select("sketch", "doc_id", "size", F.coalesce("component", "doc_id").alias("class")))
     split = labelled.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    mixed_groups = stored(labelled.join(split.select("sketch"), "sketch"))
+    mixed_groups = stored(labelled.join(split.select("sketch"), "sketch")
+                          .join(copies.select("doc_id", "sketches"), "doc_id"))
     x, y = mixed_groups.alias("x"), mixed_groups.alias("y")
     across = (x.join(y, (F.col("x.sketch") == F.col("y.sketch")) & (F.col("x.class") < F.col("y.class"))
-                     & (F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size")))
+                     & (F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size"))
+                     & (F.col("x.sketch") == F.array_min(F.array_intersect("x.sketches", "y.sketches"))))
               .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-              .distinct().join(pairs, ["a", "b"], "left_anti"))
+              .join(pairs, ["a", "b"], "left_anti"))
     more = stored(verified(across, texts, similarity).where("same").select("a", "b"))
     if not more.isEmpty():
         classes = components(links.union(more))
