@@ -16,6 +16,12 @@ from courtside.llm.common import read, stored
 from courtside.session import fresh_dir
 
 
+#: A letter with a symbol behind it; vocabularies that drop spaces never join the two.
+WORD_END = r"(\p{L})([!-&(-/:-@\[-`{-~])"
+#: The special token that both supported vocabularies hold.
+END = "<|endoftext|>"
+
+
 class PieceTokenizer:
     """Encodes texts piece by piece, with the ids that the whole text would get.
 
@@ -26,11 +32,12 @@ class PieceTokenizer:
     (byte-level vocabularies) or is dropped.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool, limit: int = 600_000):
+    def __init__(self, path: str, keeps_spaces: bool, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder, self.space, self.limit = Tokenizer.from_file(path), keeps_spaces, limit
+        self.end = self.encoder.token_to_id(END)
         self.encoder.no_truncation()
         self.encoder.no_padding()
         self._forget()
@@ -42,6 +49,17 @@ class PieceTokenizer:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.encoder.encode_batch(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Lengths and ids of pieces.  Many are encoded as one text, with a special token between them."""
+        if any("<|" in p for p in pieces):
+            ids = self.encode(pieces)
+            return np.array([len(x) for x in ids]), np.array([i for x in ids for i in x], np.uint32)
+        joined = [END.join(pieces[i:i + 256]) + END for i in range(0, len(pieces), 256)]
+        ids = np.concatenate([np.array(e.ids, np.uint32)
+                              for e in self.encoder.encode_batch_fast(joined, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.end)
+        return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
+
     def _places(self, pieces: list[str]) -> np.ndarray:
         """Where the ids of each piece stand in the kept ids; new pieces are encoded first."""
         new = [p for p in dict.fromkeys(pieces) if p not in self.known]
@@ -49,27 +67,32 @@ class PieceTokenizer:
             self._forget()
             new = list(dict.fromkeys(pieces))
         if new:
-            ids = self.encode(new)
-            ends = self.starts[-1] + np.cumsum([len(x) for x in ids])
+            lengths, ids = self._encode_pieces(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.starts = np.concatenate([self.starts, ends])
-            flat = np.fromiter((i for x in ids for i in x), np.uint32)
-            self.ids = np.concatenate([self.ids, flat])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            self.ids = np.concatenate([self.ids, ids])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def pieces(self, texts: pa.Array):
         """``(offsets, place, odd)``: the kept pieces of each text; odd texts need ``encode``.
 
         Where spaces matter, a text with white space on either side of a
-        cut is odd: the tokenizer may join the run there.
+        cut is odd: the tokenizer may join the run there.  Where they do not,
+        words are also cut from the symbols behind them and put in lower case,
+        as the tokenizer does; a text that may hold special tokens is odd.
         """
-        lists = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        texts = pc.fill_null(texts, "")
+        if not self.space:
+            special = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
+            texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), WORD_END, r"\1 \2")
+            texts = pc.ascii_lower(texts)
+        lists = pc.split_pattern(texts, " ")
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         coded = lists.flatten().dictionary_encode()
         index, names = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
         first = offsets[:-1]
         if not self.space:
-            return offsets, self._places(names)[index], np.zeros(len(first), bool)
+            return offsets, self._places(names)[index], special
         opens = np.array([not p or p[0].isspace() for p in names], bool)[index]
         closes = np.array([not p or p[-1].isspace() for p in names], bool)[index]
         opens[first] = False
