@@ -14,6 +14,7 @@ from courtside.llm.tokens import small_batches
 
 FEWEST = 5
 LEVELS = 1 << 16
+BITS = ["b0", "b1", "b2", "b3"]
 
 
 def split_lines(texts: pa.Array):
@@ -44,10 +45,12 @@ def token_sets(lines: pa.Array, levels: np.ndarray):
 
 
 def parity(starts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """64 parity bits per set.  Two sets differ in at least as many tokens as in parity bits."""
-    flips = np.concatenate([np.uint64(1) << (tokens & np.uint64(63)), np.zeros(1, np.uint64)])
-    out = np.bitwise_xor.reduceat(flips, starts[:-1]) if len(starts) > 1 else np.zeros(0, np.uint64)
-    return np.where(np.diff(starts) > 0, out, 0).astype(np.uint64)
+    """256 parity bits per set, as four words.  Two sets differ in at least as many tokens as in parity bits."""
+    flips = np.zeros((len(tokens) + 1, 4), np.uint64)
+    flips[np.arange(len(tokens)), (tokens >> np.uint64(6) & np.uint64(3)).astype(int)] = np.uint64(1) << (tokens & np.uint64(63))
+    if len(starts) < 2:
+        return np.zeros((0, 4), np.uint64)
+    return np.where(np.diff(starts)[:, None] > 0, np.bitwise_xor.reduceat(flips, starts[:-1]), np.uint64(0))
 
 
 def prefix_length(size, similarity: float):
@@ -60,7 +63,7 @@ def may_match(size, bits, i, j, similarity: float) -> np.ndarray:
     both = size[i] + size[j]
     common = np.ceil(similarity / (1 + similarity) * both - 1e-9)
     return ((np.minimum(size[i], size[j]) >= similarity * np.maximum(size[i], size[j]) - 1e-9)
-            & (np.bitwise_count(bits[i] ^ bits[j]) <= both - 2 * common))
+            & (np.bitwise_count(bits[i] ^ bits[j]).sum(1, dtype=int) <= both - 2 * common))
 
 
 def frequency_levels(docs: DataFrame) -> np.ndarray:
@@ -95,7 +98,7 @@ def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> l
             once, first, count = np.unique(hashes, return_index=True, return_counts=True)
             starts, tokens = token_sets(lines.take(pa.array(first)), known.value)
             size = np.diff(starts)
-            bits = parity(starts, tokens)
+            bits = np.bitwise_xor.reduce(parity(starts, tokens), 1)  # folded to 64 bits, as every line sends them
             take = np.where(size >= FEWEST, prefix_length(size, similarity), 0)
             row = np.repeat(np.arange(len(once)), take)
             token = tokens[starts[row] + np.arange(len(row)) - np.repeat(np.cumsum(take) - take, take)]
@@ -113,7 +116,7 @@ def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> l
             twin = (np.diff(token[order]) == 0) & (np.diff(line[order]) == 0)
             copied = np.unique(line[order][1:][twin])
             order = order[np.concatenate([[True], ~twin])]
-            token, size, line, bits = token[order], size[order].astype(np.int64), line[order], bits[order].view(np.uint64)
+            token, size, line, bits = token[order], size[order].astype(np.int64), line[order], bits[order].view(np.uint64)[:, None]
             found = np.zeros(len(token), bool)
             for way in (1, -1):
                 seek, lag = np.flatnonzero(~found), way
@@ -137,7 +140,7 @@ def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> l
 
 
 def possible_repeats(docs: DataFrame, levels: np.ndarray, partners: list[np.ndarray]) -> DataFrame:
-    """Every line that a filter holds: ``doc, text_key, number, line, size, bits, tokens``.
+    """Every line that a filter holds: ``doc, text_key, number, line, size, b0 to b3, tokens``.
 
     Only lines with a possible near match carry their tokens.
     """
@@ -157,12 +160,13 @@ def possible_repeats(docs: DataFrame, levels: np.ndarray, partners: list[np.ndar
             out = pa.RecordBatch.from_arrays(
                 [b.column(0).take(pa.array(owner[some])), b.column(1).take(pa.array(owner[some])),
                  pa.array(number[some].astype(np.int32)), pa.array(hashes[some].view(np.int64)),
-                 pa.array(size.astype(np.int32)), pa.array(parity(starts, tokens).view(np.int64)), sets],
-                ["doc", "text_key", "number", "line", "size", "bits", "tokens"])
+                 pa.array(size.astype(np.int32)), *map(pa.array, parity(starts, tokens).view(np.int64).T), sets],
+                ["doc", "text_key", "number", "line", "size", *BITS, "tokens"])
             yield out.filter(pa.array(long))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        find, "doc long, text_key long, number int, line long, size int, bits long, tokens array<long>")
+        find, "doc long, text_key long, number int, line long, size int, b0 long, b1 long, b2 long, b3 long, "
+              "tokens array<long>")
 
 
 def earlier_candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
@@ -172,8 +176,8 @@ def earlier_candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
     """
     def search(batches):
         for table in whole_groups(batches):
-            token, _, _, mode, line, size, bits = (c.to_numpy() for c in table.columns)
-            size, bits, lag = size.astype(np.int64), bits.view(np.uint64), 1
+            token, _, _, mode, line, size, *bits = (c.to_numpy() for c in table.columns)
+            size, bits, lag = size.astype(np.int64), np.stack(bits, 1).view(np.uint64), 1
             seek = np.flatnonzero(mode > 0)
             while len(seek):
                 seek = seek[seek >= lag]
@@ -182,7 +186,7 @@ def earlier_candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(line[seek[hit]]), pa.array(line[seek[hit] - lag])], ["line", "other"])
                 seek, lag = seek[~hit | (mode[seek] == 2)], lag + 1
 
-    return (prefixes.select("token", "doc", "number", "mode", "line", "size", "bits").repartition("token")
+    return (prefixes.select("token", "doc", "number", "mode", "line", "size", *BITS).repartition("token")
             .sortWithinPartitions("token", "doc", "number").mapInArrow(search, "line long, other long").distinct())
 
 
@@ -195,11 +199,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     levels = frequency_levels(docs)
     found = stored(possible_repeats(docs, levels, partnered_lines(docs, levels, similarity)))
-    first = F.min(F.struct("doc", "number", "size", "bits", "tokens")).alias("first")
+    first = F.min(F.struct("doc", "number", "size", *BITS, "tokens")).alias("first")
     lines = stored(found.groupBy("line").agg(first).select("line", "first.*"))
     near = lines.where(F.size("tokens") > 0)
     need = F.ceil(F.col("size") * similarity - 1e-9).cast("int")
-    prefixes = near.select("line", "doc", "number", "size", "bits",
+    prefixes = near.select("line", "doc", "number", "size", *BITS,
                             F.explode(F.slice("tokens", 1, F.col("size") - need + 1)).alias("token"))
     sets = near.select("line", "size", "tokens")
 
