@@ -235,11 +235,11 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFram
     """
     gone = (repeated_lines(docs, similarity).groupBy("doc", "text_key")
             .agg(F.collect_set("number").alias("_gone")))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone["_gone"], i))
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc"]) & (F.xxhash64(docs["text"]) == gone["text_key"]), "left")
-    text = F.when(F.col("_gone").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n")).alias("text")
+    text = F.when(gone["_gone"].isNull(), docs["text"]).otherwise(F.array_join(kept, "\n")).alias("text")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns],
-                         F.coalesce(F.array_size("_gone"), F.lit(0)).alias("lines_removed"))
+                         F.coalesce(F.array_size(gone["_gone"]), F.lit(0)).alias("lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

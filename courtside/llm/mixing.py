@@ -71,10 +71,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each row as often as the mix takes it, its columns unchanged."""
     taken = (mix(docs, **options).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    repeats = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+             .agg(F.max("copies").alias("copies")).where("copies > 0")
+             .select("_id", F.explode(F.sequence(F.lit(1), F.col("copies")))))
     return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-            .withColumn("_copy", repeats).select(*[docs[c] for c in docs.columns]))
+            .select(*[docs[c] for c in docs.columns]))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,12 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """1,024 parity bits.  Two texts differ in at least as many shingles as in parity bits."""
+    odd = np.bincount((shingles & np.uint64(1023)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
     """Shingles in the best alignment of two texts, as a share of all their distinct places.
 
@@ -88,19 +94,20 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float) -> float
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, size, sketches`` of every document that has words."""
+    """``doc_id, digest, size, sketches, parity`` of every document that has words."""
     def rows(batches):
         for b in small_batches(batches):
             starts, shingles, digests = labelled_shingles(b.column(1))
             some = np.flatnonzero(np.diff(starts))
-            sketches = [sketch(shingles[starts[i]:starts[i + 1]]).view(np.int64) for i in some]
+            each = [shingles[starts[i]:starts[i + 1]] for i in some]
             yield pa.RecordBatch.from_arrays(
                 [b.column(0).take(pa.array(some)), pa.array([d.tobytes() for d in digests[some]], pa.binary()),
-                 pa.array(np.diff(starts)[some]), pa.array(sketches, pa.list_(pa.int64()))],
-                ["doc_id", "digest", "size", "sketches"])
+                 pa.array(np.diff(starts)[some]), pa.array([sketch(x).view(np.int64) for x in each], pa.list_(pa.int64())),
+                 pa.array([parity(x) for x in each], pa.list_(pa.int64()))],
+                ["doc_id", "digest", "size", "sketches", "parity"])
 
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(rows, "doc_id long, digest binary, size long, sketches array<long>"))
+            .mapInArrow(rows, "doc_id long, digest binary, size long, sketches array<long>, parity array<long>"))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -143,11 +150,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Exact copies are collapsed first.  Texts that agree on a sketch meet in a
     group; each is aligned with the group's first text, so a group of any size
     costs one alignment per text.  Where a group still holds several classes,
-    all pairs across them are aligned as well, so no link depends on the
-    choice of the first text.
+    all pairs across them that parity bits cannot rule out are aligned as
+    well, so no link depends on the choice of the first text.
     """
     rows = stored(sketched(docs))
-    copies = stored(rows.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "sketches")).alias("t"))
+    copies = stored(rows.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "sketches", "parity")).alias("t"))
                     .select("digest", "t.*"))
     groups = stored(copies.select("doc_id", "size", F.explode("sketches").alias("sketch")).distinct())
     firsts = (groups.groupBy("sketch").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
@@ -162,10 +169,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 .select("sketch", "doc_id", "size", F.coalesce("component", "doc_id").alias("class")))
     split = labelled.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     mixed_groups = stored(labelled.join(split.select("sketch"), "sketch")
-                          .join(copies.select("doc_id", "sketches"), "doc_id"))
+                          .join(copies.select("doc_id", "sketches", "parity"), "doc_id"))
     x, y = mixed_groups.alias("x"), mixed_groups.alias("y")
+    differing = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(16))
+    allowed = (F.col("x.size") + F.col("y.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     across = (x.join(y, (F.col("x.sketch") == F.col("y.sketch")) & (F.col("x.class") < F.col("y.class"))
                      & (F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size"))
+                     & (differing <= allowed)
                      & (F.col("x.sketch") == F.array_min(F.array_intersect("x.sketches", "y.sketches"))))
               .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
               .join(pairs, ["a", "b"], "left_anti"))
