@@ -161,16 +161,22 @@ def head_to_head(pairs_of_interest: DataFrame, regular_games: DataFrame) -> Data
     """Each pairing's regular-season meetings in the same season: games and team_a's wins.
 
     Meetings are counted per (Season, team_a, team_b) over the distinct valid
-    games first, so the join only sees one row per pairing and season.
+    games first, so the join only sees one row per pairing and season.  A pairing may name the
+    higher id first; its wins are then those of that team.
     """
     meetings = canonical_pairs(clean_games(regular_games)).groupBy("Season", "team_a", "team_b") \
         .agg(F.count(F.lit(1)).alias("meetings"),
              F.count_if(F.col("win_team_is_low_id")).alias("team_a_wins"))
-    keys = pairs_of_interest.select("ID", "Season", "team_a", "team_b")
-    return keys.join(meetings, ["Season", "team_a", "team_b"], "left").select(
-        "ID", "Season", "team_a", "team_b",
+    k = pairs_of_interest.select("ID", "Season", "team_a", "team_b").alias("k")
+    m = meetings.alias("m")
+    won = F.when(F.col("k.team_a") <= F.col("k.team_b"), F.col("team_a_wins")) \
+        .otherwise(F.col("meetings") - F.col("team_a_wins"))
+    return k.join(m, (F.col("k.Season") == F.col("m.Season"))
+                  & (F.least("k.team_a", "k.team_b") == F.col("m.team_a"))
+                  & (F.greatest("k.team_a", "k.team_b") == F.col("m.team_b")), "left").select(
+        "k.ID", "k.Season", "k.team_a", "k.team_b",
         F.coalesce("meetings", F.lit(0)).alias("meetings"),
-        F.coalesce("team_a_wins", F.lit(0)).alias("team_a_wins"))
+        F.coalesce(won, F.lit(0)).alias("team_a_wins"))
 
 
 RECENT_FORM_STATS_SQL = TEAM_SEASON_STATS_SQL.replace(

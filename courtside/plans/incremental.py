@@ -26,8 +26,9 @@ from courtside.streaming.merge import (
     stats_from_moments,
 )
 
-# How many delivery dates one commit applies when a backlog is replayed.
-DEFAULT_COMMITS_FOR_BACKLOG = 6
+# Delivery dates that one commit applies at most when a backlog is replayed: the same for a backlog
+# of any length.  A feed that is merged daily has one date pending and commits it alone.
+DATES_PER_COMMIT = 1000
 
 LABELLED_MERGE_COLUMNS = ["ID", "Season", "team_a", "team_b", "result", "team_a_seed_num",
                           "team_b_seed_num", "score_mean_a", "score_mean_b", "count_games_a",
@@ -42,10 +43,6 @@ def daily_deliveries(games: DataFrame) -> DataFrame:
     return games.withColumn(BATCH_COL, F.date_format("ingested_at", "yyyy-MM-dd"))
 
 
-def _per_commit(n_pending: int, commits: int) -> int:
-    return max(1, -(-n_pending // commits))
-
-
 def _update_moments(store: DeliveryStore, attempt: str, fresh: dict) -> DataFrame:
     old = store.read_latest("moments", store.commits(), MOMENTS_DDL)
     merged = merge_moments(old, game_moments(fresh["regular"]))
@@ -63,12 +60,10 @@ def merge_team_season_stats(spark: SparkSession, root: str, regular_games: DataF
 
 
 def team_season_stats_merge(spark: SparkSession, data_dir: str, root: str | None = None,
-                            commits: int = DEFAULT_COMMITS_FOR_BACKLOG) -> DataFrame:
+                            per_commit: int = DATES_PER_COMMIT) -> DataFrame:
     """Replay the regular-season delivery backlog into a stored statistics table."""
-    games = Inputs(spark, data_dir).regular_games
-    n = daily_deliveries(games).select(BATCH_COL).distinct().count()
-    return merge_team_season_stats(spark, root or fresh_dir(spark, "stats_store"), games,
-                                   _per_commit(n, commits))
+    return merge_team_season_stats(spark, root or fresh_dir(spark, "stats_store"),
+                                   Inputs(spark, data_dir).regular_games, per_commit)
 
 
 def merge_labelled_pairs(spark: SparkSession, root: str, tourney_games: DataFrame,
@@ -107,11 +102,8 @@ def merge_labelled_pairs(spark: SparkSession, root: str, tourney_games: DataFram
 
 
 def labelled_pairs_merge(spark: SparkSession, data_dir: str, root: str | None = None,
-                         commits: int = DEFAULT_COMMITS_FOR_BACKLOG) -> DataFrame:
+                         per_commit: int = DATES_PER_COMMIT) -> DataFrame:
     """Replay the delivery backlog of both game feeds into a stored labelled table."""
     inp = Inputs(spark, data_dir)
-    days = daily_deliveries(inp.regular_games).select(BATCH_COL).union(
-        daily_deliveries(inp.tourney_games).select(BATCH_COL)).distinct().count()
     return merge_labelled_pairs(spark, root or fresh_dir(spark, "labelled_store"),
-                                inp.tourney_games, inp.regular_games, inp.seeds,
-                                _per_commit(days, commits))
+                                inp.tourney_games, inp.regular_games, inp.seeds, per_commit)

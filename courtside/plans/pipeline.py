@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from courtside.operators import checks, games, prepare, requests, search, seeds, splits
 from courtside.operators.features import DEFAULT_CONFIG, resolve_features
@@ -34,7 +35,7 @@ from courtside.sources.stages import write_stages
 from courtside.plans.tables import Features
 from courtside.session import fresh_dir, materialize, work_dir
 from courtside.sources import storage
-from courtside.sources.csv import read_dataset, write_dataset
+from courtside.sources.csv import WRITE_OPTIONS, read_dataset, write_dataset
 
 LABELLED_SCHEMA = T.StructType(
     [T.StructField(c, t) for c, t in [
@@ -68,10 +69,25 @@ def build_datasets(spark: SparkSession, data_dir: str, out: str | None = None,
     base = f"{out or work_dir(spark, 'datasets')}/{stage}"
     feats = Features(spark, data_dir, persist=True)
     inp = feats.inputs
-
+    # The statistics and the quarantine share one shuffle of the rows.  Its lineage is short (a scan
+    # and that shuffle), so it is cached for this build only rather than checkpointed.
+    counted = games.count_rows(inp.regular_games).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_datasets(spark, feats, counted, base, stage)
+    finally:
+        counted.unpersist()
+    return _split_of_every_row(feats)
+
+
+def _write_datasets(spark: SparkSession, feats: Features, counted: DataFrame, base: str,
+                    stage: str) -> None:
+    """Check, split and write all tables of a build, and commit them as one version."""
+    inp = feats.inputs
+    feats.stats = materialize(games.season_stats(games.stack_sides(
+        games.canonical_pairs(games.valid_distinct(counted)))))
     quarantine = {
         "rejected_regular_games": games.quarantine(
-            games.game_violations(inp.regular_games, counted=feats.regular_counted)),
+            games.game_violations(inp.regular_games, counted=counted)),
         "rejected_tourney_games": games.quarantine(
             games.game_violations(inp.tourney_games, pair_rule=True),
             (*games.REJECT_RULES, games.PAIR_RULE)),
@@ -80,8 +96,6 @@ def build_datasets(spark: SparkSession, data_dir: str, out: str | None = None,
         .where(F.col("rule") == "malformed"),
     }
 
-    checks.assert_empty(games.pair_law_violations(games.clean_games(inp.tourney_games)),
-                        "tournament pairs")
     labels = materialize(feats.labels)
     checks.assert_same_count(labels, feats.labelled, "labelled pairs")
     parsed = materialize(feats.parsed)
@@ -101,10 +115,11 @@ def build_datasets(spark: SparkSession, data_dir: str, out: str | None = None,
     write_dataset(validation, f"{path}/validation_data")
     write_dataset(feats.requested, f"{path}/test_data")
     storage.commit(spark, base, version, note=f"stage {stage}")
-    feats.regular_counted.unpersist()
 
+
+def _split_of_every_row(feats: Features) -> DataFrame:
     labelled_ids = feats.labelled.select("ID", "Season", "team_a", "team_b", "result") \
-        .join(split.select("ID", "split"), "ID", "left") \
+        .join(feats.split.select("ID", "split"), "ID", "left") \
         .select("ID", F.lit("labelled").alias("kind"), "Season", "team_a", "team_b", "result",
                 F.coalesce("split", F.lit("holdout")).alias("split"))
     requested_ids = feats.requested.select(
@@ -133,8 +148,10 @@ def score_requests(spark: SparkSession, model_path: str, requested: DataFrame,
     path = storage.publish(spark, out_base, {
         "predictions": scored,
         "submission": scored.select("ID", "pred"),
-    }, fmt="csv", header="true")
-    return spark.read.schema("ID string, pred double").csv(f"{path}/submission", header=True)
+    }, fmt="csv", **WRITE_OPTIONS)
+    return read_dataset(spark, f"{path}/submission",
+                        T.StructType([T.StructField("ID", T.StringType()),
+                                      T.StructField("pred", T.DoubleType())]))
 
 
 def _store_default_model(spark: SparkSession, train: DataFrame) -> str:
@@ -165,8 +182,8 @@ def backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw inputs to a scored submission: build, train on 'train' rows, store, score."""
-    out = work_dir(spark, "datasets")
-    build_datasets(spark, data_dir, out=out).count()
+    out = fresh_dir(spark, "datasets")  # a run's own folder: builds on other inputs cannot mix in
+    build_datasets(spark, data_dir, out=out)
     base = f"{out}/s1"
     train = read_published(spark, base, "training_data", LABELLED_SCHEMA)
     test = read_published(spark, base, "test_data", requested_schema())

@@ -75,8 +75,9 @@ HOLDOUT_PAIRS_SQL = with_ctes(
 
 REQUESTED_HEAD_TO_HEAD_SQL = with_ctes(
     "SELECT rq.ID, rq.Season, rq.team_a, rq.team_b, coalesce(m.meetings, 0) AS meetings, "
-    "coalesce(m.team_a_wins, 0) AS team_a_wins FROM rq LEFT JOIN m "
-    "ON m.Season = rq.Season AND m.team_a = rq.team_a AND m.team_b = rq.team_b",
+    "coalesce(CASE WHEN rq.team_a <= rq.team_b THEN m.team_a_wins ELSE m.meetings - m.team_a_wins END, 0) "
+    "AS team_a_wins FROM rq LEFT JOIN m ON m.Season = rq.Season "
+    "AND m.team_a = least(rq.team_a, rq.team_b) AND m.team_b = greatest(rq.team_a, rq.team_b)",
     rq=PARSE_REQUESTS_SQL,
     m=CANONICAL_PAIRS_SQL + " SELECT Season, team_a, team_b, count(*) AS meetings, "
     "count(*) FILTER (WHERE win_team_is_low_id) AS team_a_wins FROM p GROUP BY ALL")

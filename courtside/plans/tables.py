@@ -40,23 +40,9 @@ class Features:
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.persist else df
 
-    @cached_property
-    def regular_counted(self) -> DataFrame:
-        """Distinct regular-season rows with their copy counts.
-
-        Cached when kept (short lineage: a scan and one shuffle), so the season
-        statistics and the quarantine report share one shuffle of the rows.
-        """
-        counted = games.count_rows(self.inputs.regular_games)
-        return counted.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else counted
-
     @cached_property
     def stats(self) -> DataFrame:
-        if not self.persist:
-            return games.team_season_stats(self.inputs.regular_games)
-        # Kept runs derive statistics and the quarantine from one shuffle of the rows.
-        rows = games.valid_distinct(self.regular_counted)
-        return self._keep(games.season_stats(games.stack_sides(games.canonical_pairs(rows))))
+        return self._keep(games.team_season_stats(self.inputs.regular_games))
 
     @cached_property
     def seed_nums(self) -> DataFrame:
@@ -228,14 +214,20 @@ def late_row_impact(spark: SparkSession, data_dir: str,
     return reports.late_row_impact(Inputs(spark, data_dir).regular_games, cutoff)
 
 
+def narrow_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split of the training pool by its labels alone; no statistics are computed for it."""
+    feats = Features(spark, data_dir)
+    return materialize(splits.validation_split(pairs.holdout_pairs(feats.labels, feats.parsed)))
+
+
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool split exactly into 'train' and a fifth 'validation'."""
-    return Features(spark, data_dir).split.select("ID", "Season", "result", "split")
+    return narrow_split(spark, data_dir).select("ID", "Season", "result", "split")
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four class-balanced folds over the training rows of the split."""
-    train = Features(spark, data_dir).split.where(F.col("split") == "train")
+    train = narrow_split(spark, data_dir).where(F.col("split") == "train")
     return splits.stratified_folds(train).select("ID", "result", "fold")
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside.functions.columns import matchup_id
-from courtside.operators.games import canonical_pairs, valid_game
+from courtside.operators.games import canonical_pairs, game_violations, quarantine, valid_game
 from courtside.operators.models import load_model, predict_proba
 from courtside.operators.pairs import attach_seeds, attach_stats, attach_teams
 from courtside.operators.requests import parse_requests
@@ -98,22 +98,21 @@ def land_games(games: DataFrame, root: str, checkpoint: str,
     not landed yet are kept (the store's anti join, pruned to the batch's
     seasons and arrival times).  The landed rows are the state: nothing grows
     in a state store.  Each micro-batch commits once in the store's log under
-    its batch id, so a replayed micro-batch after a failure is skipped.
+    its checkpoint and number, so one replayed after a failure is skipped, and
+    a new checkpoint on an old store loses and doubles nothing.
     """
     spark = games.sparkSession
     store = DeliveryStore(spark, root)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rule = F.when(F.col("Season").isNull() | F.col("WTeamID").isNull()
-                      | F.col("LTeamID").isNull(), F.lit("null_key")).otherwise(F.lit("self_play"))
 
-        def quarantine(s: DeliveryStore, attempt: str, fresh: dict) -> None:
-            batch.where(~F.coalesce(valid_game(), F.lit(False))) \
-                .select(rule.alias("rule"), *GAME_COLUMNS).write.parquet(s.path(QUARANTINE, attempt))
+        def set_aside(s: DeliveryStore, attempt: str, fresh: dict) -> None:
+            quarantine(game_violations(batch)).select("rule", "n_rows", *GAME_COLUMNS) \
+                .write.parquet(s.path(QUARANTINE, attempt))
 
         try:
-            commit_batch(store, {FEED: batch}, [str(batch_id)], quarantine)
+            commit_batch(store, {FEED: batch}, [f"{checkpoint}#{batch_id}"], set_aside)
         finally:
             batch.unpersist()
 
@@ -129,9 +128,9 @@ def landed_games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_rejects(spark: SparkSession, root: str) -> DataFrame | None:
-    """The quarantined rows of a landing store, with their rule."""
+    """The quarantined rows of a landing store, with each rule they break and how often they came in their batch."""
     store = DeliveryStore(spark, root)
-    return store.read_all(QUARANTINE, store.commits(), f"rule string, {GAMES_DDL}")
+    return store.read_all(QUARANTINE, store.commits(), f"rule string, n_rows long, {GAMES_DDL}")
 
 
 def stream_season_stats(games: DataFrame, root: str, checkpoint: str,
@@ -149,18 +148,17 @@ def stream_season_stats(games: DataFrame, root: str, checkpoint: str,
     spark = games.sparkSession
     store = DeliveryStore(spark, root)
 
-    def on_commit(s: DeliveryStore, attempt: str, fresh: dict, batch_id: int) -> None:
+    def on_commit(s: DeliveryStore, attempt: str, fresh: dict) -> None:
         old = s.read_latest("moments", s.commits(), MOMENTS_DDL)
         delta = game_moments(fresh["regular"])
         merge_moments(old, delta).write.parquet(s.path("moments", attempt))
         moments = spark.read.schema(MOMENTS_DDL).parquet(s.path("moments", attempt))
         changed = moments.join(delta.select("Season", "team"), ["Season", "team"], "left_semi")
-        stats_from_moments(changed).withColumn(BATCH, F.lit(batch_id)) \
+        stats_from_moments(changed).withColumn(BATCH, F.lit(len(s.commits()))) \
             .write.mode("append").parquet(f"{root}/changelog")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(store, {"regular": batch}, [str(batch_id)],
-                     lambda s, attempt, fresh: on_commit(s, attempt, fresh, batch_id))
+        commit_batch(store, {"regular": batch}, [f"{checkpoint}#{batch_id}"], on_commit)
 
     return _start(games.writeStream.option("checkpointLocation", checkpoint)
                   .foreachBatch(apply), trigger)
