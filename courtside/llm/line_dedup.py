@@ -58,11 +58,16 @@ def prefix_length(size, similarity: float):
     return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
 
 
-def may_match(size, bits, i, j, similarity: float) -> np.ndarray:
-    """Length and parity filters for rows ``i`` and ``j``; never refuses a true match."""
+def may_match(size, place, bits, i, j, similarity: float) -> np.ndarray:
+    """Length, position and parity filters for rows ``i`` and ``j``; never refuses a true match.
+
+    Rows share a token, at ``place`` in either set.  Tokens before it can only
+    match tokens before it, and those behind it tokens behind it.
+    """
     both = size[i] + size[j]
     common = np.ceil(similarity / (1 + similarity) * both - 1e-9)
-    return ((np.minimum(size[i], size[j]) >= similarity * np.maximum(size[i], size[j]) - 1e-9)
+    most = 1 + np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j]) - 1
+    return ((np.minimum(size[i], size[j]) >= similarity * np.maximum(size[i], size[j]) - 1e-9) & (most >= common)
             & (np.bitwise_count(bits[i] ^ bits[j]).sum(1, dtype=int) <= both - 2 * common))
 
 
@@ -98,25 +103,28 @@ def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> l
             once, first, count = np.unique(hashes, return_index=True, return_counts=True)
             starts, tokens = token_sets(lines.take(pa.array(first)), known.value)
             size = np.diff(starts)
-            bits = np.bitwise_xor.reduce(parity(starts, tokens), 1)  # folded to 64 bits, as every line sends them
+            four = parity(starts, tokens)
+            bits = four[:, :2] ^ four[:, 2:]  # folded to 128 bits, as every line sends them
             take = np.where(size >= FEWEST, prefix_length(size, similarity), 0)
             row = np.repeat(np.arange(len(once)), take)
-            token = tokens[starts[row] + np.arange(len(row)) - np.repeat(np.cumsum(take) - take, take)]
+            place = np.arange(len(row)) - np.repeat(np.cumsum(take) - take, take)
+            token = tokens[starts[row] + place].astype(np.uint32).view(np.int32)  # 32 bits are enough to meet
             twice = np.repeat(np.arange(len(row)), np.minimum(count[row], 2))  # copies in this batch: two stand for all
-            row, token = row[twice], token[twice]
+            row, token, place = row[twice], token[twice], place[twice].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(token.view(np.int64)), pa.array(size[row].astype(np.int32)),
-                 pa.array(once[row].view(np.int64)), pa.array(bits[row].view(np.int64))],
-                ["token", "size", "line", "bits"])
+                [pa.array(token), pa.array(size[row].astype(np.int32)), pa.array(place),
+                 pa.array((once[row] >> np.uint64(24)).view(np.int64)), *map(pa.array, bits[row].view(np.int64).T)],
+                ["token", "size", "place", "line", "b0", "b1"])
 
     def partnered(batches):
         for table in whole_groups(batches):
-            token, size, line, bits = (c.to_numpy() for c in table.columns)
+            token, size, place, line, *bits = (c.to_numpy() for c in table.columns)
             order = np.lexsort((line, size, token))
             twin = (np.diff(token[order]) == 0) & (np.diff(line[order]) == 0)
             copied = np.unique(line[order][1:][twin])
             order = order[np.concatenate([[True], ~twin])]
-            token, size, line, bits = token[order], size[order].astype(np.int64), line[order], bits[order].view(np.uint64)[:, None]
+            token, size, place, line = token[order], size[order].astype(np.int64), place[order], line[order]
+            bits = np.stack(bits, 1)[order].view(np.uint64)
             found = np.zeros(len(token), bool)
             for way in (1, -1):
                 seek, lag = np.flatnonzero(~found), way
@@ -127,13 +135,13 @@ def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> l
                     near = ((token[seek] == token[other])
                             & (np.minimum(size[seek], size[other]) >= similarity * np.maximum(size[seek], size[other]) - 1e-9))
                     seek, other = seek[near], other[near]
-                    hit = may_match(size, bits, seek, other, similarity)
+                    hit = may_match(size, place, bits, seek, other, similarity)
                     found[seek[hit]] = found[other[hit]] = True
                     seek, lag = seek[~hit], lag + way
             both = np.concatenate([copied, np.unique(line[found])])
-            yield pa.RecordBatch.from_arrays([pa.array(both), pa.array(np.arange(len(both)) >= len(copied))], ["line", "near"])
+            yield pa.RecordBatch.from_arrays([pa.array(both << 24), pa.array(np.arange(len(both)) >= len(copied))], ["line", "near"])
 
-    rows = (docs.select("text").mapInArrow(prefixes, "token long, size int, line long, bits long")
+    rows = (docs.select("text").mapInArrow(prefixes, "token int, size int, place int, line long, b0 long, b1 long")
             .repartition("token").sortWithinPartitions("token", "size"))
     partners = stored(rows.mapInArrow(partnered, "line long, near boolean").distinct())
     return [bit_filter(partners.where(F.col("near") == near).select("line")) for near in (False, True)]
@@ -176,17 +184,17 @@ def earlier_candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
     """
     def search(batches):
         for table in whole_groups(batches):
-            token, _, _, mode, line, size, *bits = (c.to_numpy() for c in table.columns)
+            token, _, _, mode, line, size, place, *bits = (c.to_numpy() for c in table.columns)
             size, bits, lag = size.astype(np.int64), np.stack(bits, 1).view(np.uint64), 1
             seek = np.flatnonzero(mode > 0)
             while len(seek):
                 seek = seek[seek >= lag]
                 seek = seek[token[seek] == token[seek - lag]]
-                hit = may_match(size, bits, seek, seek - lag, similarity)
+                hit = may_match(size, place, bits, seek, seek - lag, similarity)
                 yield pa.RecordBatch.from_arrays([pa.array(line[seek[hit]]), pa.array(line[seek[hit] - lag])], ["line", "other"])
                 seek, lag = seek[~hit | (mode[seek] == 2)], lag + 1
 
-    return (prefixes.select("token", "doc", "number", "mode", "line", "size", *BITS).repartition("token")
+    return (prefixes.select("token", "doc", "number", "mode", "line", "size", "place", *BITS).repartition("token")
             .sortWithinPartitions("token", "doc", "number").mapInArrow(search, "line long, other long").distinct())
 
 
@@ -204,7 +212,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     near = lines.where(F.size("tokens") > 0)
     need = F.ceil(F.col("size") * similarity - 1e-9).cast("int")
     prefixes = near.select("line", "doc", "number", "size", *BITS,
-                            F.explode(F.slice("tokens", 1, F.col("size") - need + 1)).alias("token"))
+                            F.posexplode(F.slice("tokens", 1, F.col("size") - need + 1)).alias("place", "token"))
     sets = near.select("line", "size", "tokens")
 
     def verified(pairs: DataFrame) -> DataFrame:
