@@ -12,7 +12,7 @@ Three families are supported, named as in a configuration:
   layers and a two-class softmax output.  MLlib offers the quasi-Newton
   solver ('lbfgs') and full-batch gradient descent, which stands in for a
   request for 'adam' or 'sgd'.  MLlib's hidden layers are sigmoid and
-  unpenalised, so iterations are capped as early stopping.
+  unpenalised, so the log loss on held-out rows decides when training ends.
 
 A fitted model is a ``PipelineModel`` (SQL preparation, vector assembly,
 classifier) stored with its configuration as a one-row JSON table.
@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.features import CLASSIFIERS, TARGET, resolve_features
+from courtside.operators.metrics import log_loss_term
 from courtside.operators.prepare import FEATURES_COL, Slot, fit_slots, preprocessing_stages
 
 MODEL_SEED = 20220317
@@ -42,12 +43,14 @@ LABEL_COL = "label"
 # MLlib's deepest supported tree.
 MAX_TREE_DEPTH = 30
 MLP_SOLVERS = {"lbfgs": "l-bfgs", "adam": "gd", "sgd": "gd"}
-# MLlib's network has no weight penalty, so a capped number of quasi-Newton
-# iterations stands in for regularisation (early stopping); gradient descent
-# takes more, larger steps.
-MLP_LBFGS_ITERATIONS = 50
-MLP_GD_ITERATIONS = 200
+# A network trains in rounds of this many iterations, each going on from the
+# weights of the one before.  One row in HELD_OUT_SHARE takes no part and
+# measures each round; training ends after PATIENCE rounds without a gain.
+MLP_ROUND = {"l-bfgs": 10, "gd": 50}
 MLP_GD_STEP = 0.5
+HELD_OUT_SHARE = 5
+PATIENCE = 3
+SMALLEST_GAIN = 1e-4
 
 
 @dataclass
@@ -83,14 +86,46 @@ def classifier_for(config: dict, n_rows: int, n_slots: int, seed: int = MODEL_SE
     if solver not in MLP_SOLVERS:
         raise ValueError(f"unknown solver {solver!r}; expected one of {sorted(MLP_SOLVERS)}")
     spark_solver = MLP_SOLVERS[solver]
-    default_iter = MLP_LBFGS_ITERATIONS if spark_solver == "l-bfgs" else MLP_GD_ITERATIONS
     return MultilayerPerceptronClassifier(
         featuresCol=FEATURES_COL, labelCol=LABEL_COL, layers=[n_slots, *hidden, 2],
-        solver=spark_solver, maxIter=int(params.get("max_iter") or default_iter), seed=seed,
+        solver=spark_solver, maxIter=MLP_ROUND[spark_solver], seed=seed,
         stepSize=MLP_GD_STEP, tol=1e-6,
     )
 
 
+def fit_classifier(config: dict, vectors: DataFrame, n_rows: int, n_slots: int,
+                   seed: int = MODEL_SEED):
+    """Fit the configured classifier on prepared ``vectors``; a network by its held-out loss."""
+    estimator = classifier_for(config, n_rows, n_slots, seed)
+    if isinstance(estimator, MultilayerPerceptronClassifier):
+        return _fit_network(estimator, vectors, seed)
+    return estimator.fit(vectors)
+
+
+def _fit_network(estimator: MultilayerPerceptronClassifier, vectors: DataFrame, seed: int):
+    """Train in rounds and return the round with the lowest log loss on the held-out rows.
+
+    A row is held out by a seeded hash of its values, so the choice does not
+    depend on partitions and equal rows stay on one side.  Without any
+    held-out or any remaining row, all rows serve both purposes.
+    """
+    held_out = F.pmod(F.xxhash64(vector_to_array(FEATURES_COL), F.lit(seed)),
+                      F.lit(HELD_OUT_SHARE)) == 0
+    fit_part, check_part = vectors.where(~held_out), vectors.where(held_out)
+    if fit_part.isEmpty() or check_part.isEmpty():
+        fit_part = check_part = vectors
+    best, best_loss, since = None, float("inf"), 0
+    while since < PATIENCE:
+        model = estimator.fit(fit_part)
+        p = vector_to_array("probability").getItem(1)
+        loss = model.transform(check_part).agg(F.avg(log_loss_term(LABEL_COL, p))).first()[0]
+        since = 0 if loss < best_loss - SMALLEST_GAIN else since + 1
+        if best is None or loss < best_loss:
+            best, best_loss = model, loss
+        estimator = estimator.copy().setInitialWeights(model.weights)
+    return best
+
+
 def fit_model(train: DataFrame, config: dict, seed: int = MODEL_SEED) -> FittedModel:
     """Fit the preparation on ``train`` only, then the configured classifier on its vectors."""
     target = config.get("target") or TARGET
@@ -103,8 +138,7 @@ def fit_model(train: DataFrame, config: dict, seed: int = MODEL_SEED) -> FittedM
         FEATURES_COL, F.col(target).cast("double").alias(LABEL_COL)).persist()
     try:
         n = vectors.count()
-        estimator = classifier_for({**config, "target": target}, n, len(slots), seed)
-        model = estimator.fit(vectors)
+        model = fit_classifier(config, vectors, n, len(slots), seed)
     finally:
         vectors.unpersist()
     return FittedModel(PipelineModel(stages=[*prep.stages, model]), slots, config, n)

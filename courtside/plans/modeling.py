@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import metrics, prepare
@@ -138,7 +138,8 @@ def validate_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_problems(Inputs(spark, data_dir).experiments)
 
 
-def _config_of(row) -> dict:
+def config_of(row: Row) -> dict:
+    """The training configuration that a row of the ``experiments`` table stores."""
     params = row["parameters"].asDict() if row["parameters"] is not None else {}
     return {"features": list(row["features"]), "target": row["target"],
             "classifier": row["classifier"],
@@ -165,7 +166,7 @@ def experiment_runs(spark: SparkSession, data_dir: str, parallelism: int = 4) ->
         n_f = int(n_feats.get(eid, 0))
         if eid in blocked:
             return (eid, "invalid", n_f, None, None, None)
-        fitted = _fit(feats, _config_of(row))
+        fitted = _fit(feats, config_of(row))
         preds = _check_predictions(feats, fitted, ["result"])
         s = metrics.binary_summary(preds, []).first()
         return (eid, "ok", n_f, s["n"], s["accuracy"], s["log_loss"])
@@ -197,21 +198,29 @@ def evaluate_split(train_preds: DataFrame, validation_preds: DataFrame) -> DataF
     return s.select("*", *[c.alias(k) for k, c in scores.items()])
 
 
-def train_model(spark: SparkSession, data_dir: str, config: dict | None = None,
-                models_dir: str | None = None) -> DataFrame:
+def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation of the default configuration, trained on the split's training rows and stored."""
+    return train_and_store(spark, data_dir)[1]
+
+
+def train_and_store(spark: SparkSession, data_dir: str, config: dict | Row | None = None,
+                    models_dir: str | None = None) -> tuple[str, DataFrame]:
     """Fit one configuration on the split's training rows, evaluate it, and store it.
 
-    The model and its configuration are stored under a new run id inside
-    ``models_dir`` (default: the session's work folder).
+    ``config`` is a configuration or a row of the ``experiments`` table.  The
+    model and its configuration are stored under a new run id inside
+    ``models_dir`` (default: the session's work folder).  Returns that path,
+    for ``load_model`` or ``score_requests``, and the one-row evaluation.
     """
-    config = config or DEFAULT_CONFIG
+    config = config_of(config) if isinstance(config, Row) else config or DEFAULT_CONFIG
     feats = Features(spark, data_dir, persist=True)
     train = feats.split.where(F.col("split") == "train")
     validation = feats.split.where(F.col("split") == "validation")
     fitted = fit_model(train, config)
-    save_model(fitted, f"{models_dir or work_dir(spark, 'models')}/{new_version()}")
-    return evaluate_split(predict_proba(fitted.pipeline, train, ["result"]),
-                          predict_proba(fitted.pipeline, validation, ["result"]))
+    path = f"{models_dir or work_dir(spark, 'models')}/{new_version()}"
+    save_model(fitted, path)
+    return path, evaluate_split(predict_proba(fitted.pipeline, train, ["result"]),
+                                predict_proba(fitted.pipeline, validation, ["result"]))
 
 
 def _preparation_sql(tail: str, requested: bool = False) -> str:

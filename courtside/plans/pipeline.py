@@ -22,7 +22,7 @@ from courtside.operators import checks, games, prepare, requests, search, seeds,
 from courtside.operators.features import DEFAULT_CONFIG, resolve_features
 from courtside.operators.models import (
     FittedModel,
-    classifier_for,
+    fit_classifier,
     fit_model,
     load_model,
     predict_proba,
@@ -30,12 +30,12 @@ from courtside.operators.models import (
 )
 from courtside.operators.pairs import LABEL_COLUMNS, SEED_COLUMNS, stat_columns
 from courtside.plans.modeling import FIT_LAST_SEASON, fit_rows
-from courtside.sources.stages import stage_scan as read_stage
-from courtside.sources.stages import write_stages
 from courtside.plans.tables import Features
 from courtside.session import fresh_dir, materialize, work_dir
 from courtside.sources import storage
 from courtside.sources.csv import WRITE_OPTIONS, read_dataset, write_dataset
+from courtside.sources.stages import stage_dir, write_stage
+from courtside.sources.tables import Inputs
 
 LABELLED_SCHEMA = T.StructType(
     [T.StructField(c, t) for c, t in [
@@ -245,7 +245,7 @@ def cross_validate(train: DataFrame, grid: list[tuple[int, str, dict]], features
     def fit_one(task):
         (_, family, params), k = task
         n_slots, vec, n, _ = fold_data[k]
-        return classifier_for({"classifier": family, "parameters": params}, n, n_slots).fit(vec)
+        return fit_classifier({"classifier": family, "parameters": params}, vec, n, n_slots)
 
     tasks = [(c, k) for c in grid for k in range(N_FOLDS)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -261,9 +261,18 @@ def cross_validate(train: DataFrame, grid: list[tuple[int, str, dict]], features
     return preds
 
 
-def grid_search(spark: SparkSession, data_dir: str, grid: list | None = None,
-                models_dir: str | None = None) -> DataFrame:
-    """Cross-validate the grid on the split's training rows, rank it, refit and store the best."""
+def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard of the default grid; the best candidate is refitted and stored."""
+    return search_models(spark, data_dir)[1]
+
+
+def search_models(spark: SparkSession, data_dir: str, grid: list | None = None,
+                  models_dir: str | None = None) -> tuple[str, DataFrame]:
+    """Cross-validate the grid on the split's training rows, rank it, refit and store the best.
+
+    Returns the path of the stored model, for ``load_model`` or
+    ``score_requests``, and the leaderboard.
+    """
     grid = grid or SEARCH_GRID
     feats = Features(spark, data_dir, persist=True)
     train = feats.split.where(F.col("split") == "train")
@@ -280,23 +289,28 @@ def grid_search(spark: SparkSession, data_dir: str, grid: list | None = None,
     _, family, p = next(g for g in grid if g[0] == best)
     fitted: FittedModel = fit_model(train, {**DEFAULT_CONFIG, "classifier": family,
                                             "parameters": p})
-    save_model(fitted, f"{models_dir or work_dir(spark, 'models')}/{storage.new_version()}")
-    return report
+    path = f"{models_dir or work_dir(spark, 'models')}/{storage.new_version()}"
+    save_model(fitted, path)
+    return path, report
 
 
 # --- stages and round trips --------------------------------------------------------------
 
 def stage_scan(spark: SparkSession, data_dir: str, stage: str = "s1") -> DataFrame:
-    """Stage the labelled table and read back one stage's version only.
+    """Labelled pairs of one competition stage, built from that stage's own inputs only.
 
-    Stage 's1' trains on tournaments up to ``FIT_LAST_SEASON``; stage 's2'
-    on every tournament.  Each is written once under its own partition.
+    Stage 's1' knows the seasons up to ``FIT_LAST_SEASON``, stage 's2' every
+    season.  Both versions of the inputs are written first.
     """
-    labelled = Features(spark, data_dir, persist=True).labelled
-    path = fresh_dir(spark, "stages")
-    write_stages({"s1": labelled.where(F.col("Season") <= FIT_LAST_SEASON), "s2": labelled},
-                 path)
-    return read_stage(spark, path, stage)
+    inputs = Inputs(spark, data_dir)
+    whole = {name: getattr(inputs, name)
+             for name in ("regular_games", "tourney_games", "seeds", "requests", "teams")}
+    early = {name: df.where(F.col("Season") <= FIT_LAST_SEASON) if "Season" in df.columns else df
+             for name, df in whole.items()}
+    root = fresh_dir(spark, "stages")
+    write_stage(early, root, "s1")
+    write_stage(whole, root, "s2")
+    return Features(spark, stage_dir(root, stage)).labelled
 
 
 def dataset_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

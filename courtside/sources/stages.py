@@ -1,26 +1,22 @@
-"""Competition stages: several versions of the same tables, one folder per stage.
+"""Competition stages: several versions of the input tables, one data folder per stage.
 
-Tables are written partitioned by ``stage``; reading one stage filters on
-the partition column, so the scan lists and reads only that stage's folder
-(the plan shows it under ``PartitionFilters``).
+A stage's folder has the layout that every job expects, so a job runs on one
+stage by taking its folder as ``data_dir`` and never lists another stage's files.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from courtside.sources.tables import table_path
 
-STAGE_COL = "stage"
 
+def stage_dir(root: str, stage: str) -> str:
+    """The data folder of ``stage`` under ``root``."""
+    return f"{root.rstrip('/')}/{stage}"
 
-def write_stages(versions: dict[str, DataFrame], path: str) -> None:
-    """Write each stage's version of a table under ``path/stage=<name>``."""
-    parts = [df.withColumn(STAGE_COL, F.lit(stage)) for stage, df in versions.items()]
-    reduce(DataFrame.unionByName, parts).write.partitionBy(STAGE_COL).parquet(path)
 
-
-def stage_scan(spark: SparkSession, path: str, stage: str) -> DataFrame:
-    """Read only ``stage``'s version of a staged table."""
-    return spark.read.parquet(path).where(F.col(STAGE_COL) == stage).drop(STAGE_COL)
+def write_stage(tables: dict[str, DataFrame], root: str, stage: str) -> None:
+    """Write the tables of one stage into its data folder."""
+    for name, df in tables.items():
+        df.write.parquet(table_path(stage_dir(root, stage), name))

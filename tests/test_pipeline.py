@@ -6,9 +6,11 @@ import math
 
 from pyspark.sql import functions as F
 
+from courtside.operators.models import load_config, load_model
 from courtside.plans import modeling, pipeline, tables
 from courtside.session import fresh_dir
 from courtside.sources import storage
+from courtside.sources.tables import Inputs
 
 
 def test_build_datasets_laws(spark, small_dir):
@@ -38,10 +40,22 @@ def test_build_datasets_laws(spark, small_dir):
         sorted(r["ID"] for r in val.select("ID").collect())
 
 
-def test_train_model_counts_add_up(spark, small_dir):
-    r = modeling.train_model(spark, small_dir, models_dir=fresh_dir(spark, "models")).first()
+def test_stored_experiment_is_trained_and_found_again(spark, small_dir):
+    row = Inputs(spark, small_dir).experiments.where(
+        "classifier = 'LogisticRegression' AND size(features) > 0").orderBy("experiment_id").first()
+    path, report = modeling.train_and_store(spark, small_dir, row, fresh_dir(spark, "models"))
+    r = report.first()
     assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["n_validation"]
     assert 0.0 <= r["validation_accuracy"] <= 1.0 and r["validation_log_loss"] > 0
+    assert load_model(spark, path)[1] == modeling.config_of(row)
+
+
+def test_a_stage_reads_its_own_inputs_only(spark, small_dir):
+    early = pipeline.stage_scan(spark, small_dir, "s1")
+    assert early.agg(F.max("Season")).first()[0] <= modeling.FIT_LAST_SEASON
+    assert {f.rsplit("/", 3)[-3] for f in early.inputFiles()} == {"s1"}
+    assert pipeline.stage_scan(spark, small_dir, "s2").count() == \
+        tables.labelled_pairs(spark, small_dir).count()
 
 
 def test_submission_covers_every_request(spark, small_dir):
@@ -55,8 +69,13 @@ def test_small_grid_ranks_agree_with_means(spark, small_dir):
     grid = [(1, "MLPClassifier", {"hidden_layer_sizes": [4], "solver": "lbfgs"}),
             (2, "LogisticRegression", {"C": 1.0}),
             (3, "RandomForestClassifier", {"n_estimators": 10})]
-    report = pipeline.grid_search(spark, small_dir, grid=grid,
-                                  models_dir=fresh_dir(spark, "models")).collect()
+    path, board = pipeline.search_models(spark, small_dir, grid, fresh_dir(spark, "models"))
+    report = board.collect()
+    best = min(report, key=lambda r: (r["rank_test_neg_log_loss"], r["candidate_id"]))
+    assert load_config(spark, path)["classifier"] == best["family"]
+    requested = tables.requested_pairs(spark, small_dir)
+    scored = pipeline.score_requests(spark, path, requested, fresh_dir(spark, "submissions"))
+    assert scored.count() == requested.count()
     assert [r["candidate_id"] for r in sorted(report, key=lambda r: r["candidate_id"])] == [1, 2, 3]
     for metric, rank in (("mean_test_f1", "rank_test_f1"),
                          ("mean_test_neg_log_loss", "rank_test_neg_log_loss")):

@@ -14,7 +14,7 @@ from courtside.operators import games
 from courtside.plans import incremental, pipeline, tables
 from courtside.session import fresh_dir
 from courtside.sources import storage
-from courtside.sources.csv import read_csv_table, read_dataset, write_dataset
+from courtside.sources.csv import land_csv_table, read_csv_table, read_dataset, write_dataset
 from courtside.sources.tables import GAMES_SCHEMA, Inputs
 from courtside.streaming.streams import (
     compact_changelog,
@@ -58,6 +58,22 @@ def test_games_csv_rejects_reordered_header_and_bad_rows(spark):
         read_csv_table(spark, bad, GAMES_SCHEMA).collect()
 
 
+def test_landing_checks_exact_header_and_every_column(spark):
+    # Made-up game rows: a lower-case header, then a bad value in one column.
+    row = "\r\n2021,10,1101,80,1102,70, N,0,2020-11-10 18:01:02"
+    deliveries = {"good": HEADER + row, "lower": HEADER.lower() + row,
+                  "bad": HEADER + row + row.replace(",10,", ",ten,")}
+    for name, text in deliveries.items():
+        path = fresh_dir(spark, "csv")
+        _write(path, text)
+        if name == "good":
+            landed = land_csv_table(spark, path, GAMES_SCHEMA, f"{path}-landed")
+            assert [r["WLoc"] for r in landed.collect()] == [" N"]
+        else:
+            with pytest.raises(Exception):
+                land_csv_table(spark, path, GAMES_SCHEMA, f"{path}-landed").count()
+
+
 def test_quoted_request_ids_keep_inner_carriage_returns(spark):
     # Made-up request ids: one ends in a CR inside its quotes.
     path = fresh_dir(spark, "csv")
