@@ -73,9 +73,10 @@ def key_cuts(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     again by the next byte, so no rows are sorted.  A part whose rows all fit
     has no row in the result ``part, cut``.
     """
-    state = budgets.select("part", F.lit(0).cast("long").alias("bucket"),
-                           F.col("budget").cast("double").alias("budget"),
-                           F.lit(0.0).alias("words"))
+    # Stored, so that the bucket stays a join key: as a constant it would leave a cross join.
+    state = stored(budgets.select("part", F.lit(0).cast("long").alias("bucket"),
+                                  F.col("budget").cast("double").alias("budget"),
+                                  F.lit(0.0).alias("words")))
     for shift in range(KEY_BITS - _STEP, -1, -_STEP):
         r, s = rows.alias("r"), state.alias("s")
         bucket = F.shiftright("r.key", shift)
