@@ -162,7 +162,7 @@ def logistic_coefficients(spark: SparkSession, fitted: FittedModel) -> DataFrame
 
 def save_model(fitted: FittedModel, path: str) -> None:
     """Store the pipeline and its configuration under a new ``path``."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.active()  # also inside a worker thread
     fitted.pipeline.write().save(f"{path}/model")
     spark.createDataFrame([(json.dumps(fitted.config),)], "config string") \
         .coalesce(1).write.json(f"{path}/config")

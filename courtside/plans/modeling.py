@@ -204,23 +204,27 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_store(spark: SparkSession, data_dir: str, config: dict | Row | None = None,
-                    models_dir: str | None = None) -> tuple[str, DataFrame]:
+                    models_dir: str | None = None,
+                    feats: Features | None = None) -> tuple[str, DataFrame]:
     """Fit one configuration on the split's training rows, evaluate it, and store it.
 
     ``config`` is a configuration or a row of the ``experiments`` table.  The
-    model and its configuration are stored under a new run id inside
-    ``models_dir`` (default: the session's work folder).  Returns that path,
-    for ``load_model`` or ``score_requests``, and the one-row evaluation.
+    model, its configuration and its one-row evaluation are stored under a new
+    run id inside ``models_dir`` (default: the session's work folder).  Returns
+    that path, for ``load_model`` or ``score_requests``, and the evaluation.
+    Callers that train several configurations pass the same ``feats``.
     """
     config = config_of(config) if isinstance(config, Row) else config or DEFAULT_CONFIG
-    feats = Features(spark, data_dir, persist=True)
+    feats = feats or Features(spark, data_dir, persist=True)
     train = feats.split.where(F.col("split") == "train")
     validation = feats.split.where(F.col("split") == "validation")
     fitted = fit_model(train, config)
     path = f"{models_dir or work_dir(spark, 'models')}/{new_version()}"
     save_model(fitted, path)
-    return path, evaluate_split(predict_proba(fitted.pipeline, train, ["result"]),
+    evaluation = evaluate_split(predict_proba(fitted.pipeline, train, ["result"]),
                                 predict_proba(fitted.pipeline, validation, ["result"]))
+    evaluation.write.parquet(f"{path}/evaluation")
+    return path, spark.read.schema(evaluation.schema).parquet(f"{path}/evaluation")
 
 
 def _preparation_sql(tail: str, requested: bool = False) -> str:

@@ -313,6 +313,17 @@ def stage_scan(spark: SparkSession, data_dir: str, stage: str = "s1") -> DataFra
     return Features(spark, stage_dir(root, stage)).labelled
 
 
+def build_stages(spark: SparkSession, root: str, stages: list[str], out: str | None = None) -> DataFrame:
+    """Build the datasets of each stage under ``root`` from that stage's inputs alone.
+
+    Every stage has its own versions under ``out``, so building one again
+    leaves the others as they are.  Returns the split of every row per stage.
+    """
+    return reduce(DataFrame.unionByName, [
+        build_datasets(spark, stage_dir(root, s), out=out, stage=s).select(F.lit(s).alias("stage"), "*")
+        for s in stages])
+
+
 def dataset_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled table as CSV with a header and read it back with its schema."""
     labelled = Features(spark, data_dir).labelled

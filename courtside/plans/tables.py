@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import checks, games, pairs, reports, requests, seeds, splits
+from courtside.operators import checks, games, official, pairs, ratings, reports, requests, seeds, splits
 from courtside.session import materialize, work_dir
 from courtside.sources import storage
 from courtside.sources.tables import GAME_COLUMNS, GAMES_SCHEMA, Inputs
@@ -242,6 +242,17 @@ def requested_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.head_to_head(feats.parsed, feats.inputs.regular_games)
 
 
+def team_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's strength in points per season, adjusted for opponents and home advantage."""
+    return ratings.team_ratings(canonical_pairs(spark, data_dir))
+
+
+def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular-season pairings whose delivered games differ from the official results."""
+    inp = Inputs(spark, data_dir)
+    return official.result_differences(inp.regular_games, inp.results_feed)
+
+
 def seed_line_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tournament games won by the worse seed line, with the seed gap."""
     return reports.seed_line_upsets(Features(spark, data_dir).labelled)

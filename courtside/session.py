@@ -66,6 +66,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder of the work folder and read it back.
+
+    Unlike ``materialize`` this computes ``df`` once and lets the planner see
+    its real size; iterative jobs use it to keep each step's plan short.
+    """
+    path = fresh_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cluster_settings(shuffle_partitions: int = 16000) -> dict[str, str]:
     """Session settings these jobs are designed around on a large cluster.
 

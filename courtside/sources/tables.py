@@ -65,7 +65,25 @@ EXPERIMENTS_SCHEMA = T.StructType([
     ])),
 ])
 
+SEED_SLOTS_SCHEMA = T.StructType([
+    T.StructField("Seed", T.StringType()),
+    T.StructField("GameRound", T.IntegerType()),
+    T.StructField("GameSlot", T.StringType()),
+    T.StructField("EarlyDayNum", T.IntegerType()),
+    T.StructField("LateDayNum", T.IntegerType()),
+])
+
+RESULTS_FEED_SCHEMA = T.StructType([
+    T.StructField("game_id", T.LongType()),
+    T.StructField("revision", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+    *[f for f in GAMES_SCHEMA if f.name != "ingested_at"],
+    T.StructField("arrived_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
+    "seed_slots": SEED_SLOTS_SCHEMA,
+    "results_feed": RESULTS_FEED_SCHEMA,
     "regular_games": GAMES_SCHEMA,
     "tourney_games": GAMES_SCHEMA,
     "seeds": SEEDS_SCHEMA,

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside.functions.columns import matchup_id
+from courtside.operators import official
 from courtside.operators.games import canonical_pairs, game_violations, quarantine, valid_game
 from courtside.operators.models import load_model, predict_proba
 from courtside.operators.pairs import attach_seeds, attach_stats, attach_teams
@@ -205,6 +206,33 @@ def stream_scores(spark: SparkSession, requests: DataFrame, model_path: str,
                   .option("checkpointLocation", checkpoint).option("path", out), trigger)
 
 
+def stream_official_results(messages: DataFrame, root: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Keep the standing of every official game as messages stream in, in any order.
+
+    Each micro-batch is reduced to one standing per game and appended to
+    ``root/log``.  Standings merge to the same result however often one is
+    repeated, so a micro-batch replayed after a stop changes nothing.
+    """
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        official.merged(official.standings(batch)).withColumn("written", F.lit(storage.new_version())) \
+            .write.mode("append").parquet(f"{root}/log")
+
+    return _start(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(reduce_batch), trigger)
+
+
+def publish_official_games(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current standing of every game: the last published table merged with newer batches."""
+    rows = spark.read.parquet(f"{root}/log")
+    upto = rows.agg(F.max("written")).first()[0]
+    known = storage.current_note(spark, f"{root}/games")
+    if known is not None:
+        before = spark.read.parquet(f"{storage.current_path(spark, f'{root}/games')}/games")
+        rows = rows.where(F.col("written") > known).drop("written").unionByName(before)
+    path = storage.publish(spark, f"{root}/games", {"games": official.merged(rows)}, note=upto or "")
+    return spark.read.parquet(f"{path}/games")
+
+
 def _newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
     return rows.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn")

@@ -14,7 +14,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["regular_games", "tourney_games", "seeds", "requests", "teams", "seasons", "experiments"]
+TABLES = ["regular_games", "tourney_games", "seeds", "requests", "teams", "seasons", "experiments",
+          "seed_slots", "results_feed"]
 
 
 def data_root() -> str:
