@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from courtside.llm.common import bit_filter, held, read, stored, whole_groups, words
 from courtside.llm.tokens import small_batches
 
-FEWEST = 5
 LEVELS = 1 << 16
 BITS = ["b0", "b1", "b2", "b3"]
 
@@ -105,7 +104,7 @@ def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> l
             size = np.diff(starts)
             four = parity(starts, tokens)
             bits = four[:, :2] ^ four[:, 2:]  # folded to 128 bits, as every line sends them
-            take = np.where(size >= FEWEST, prefix_length(size, similarity), 0)
+            take = np.where(size > 0, prefix_length(size, similarity), 0)
             row = np.repeat(np.arange(len(once)), take)
             place = np.arange(len(row)) - np.repeat(np.cumsum(take) - take, take)
             token = tokens[starts[row] + place].astype(np.uint32).view(np.int32)  # 32 bits are enough to meet
@@ -161,7 +160,6 @@ def possible_repeats(docs: DataFrame, levels: np.ndarray, partners: list[np.ndar
             some = np.flatnonzero(held(copied, hashes) | held(near, hashes))
             starts, tokens = token_sets(lines.take(pa.array(some)), ranks)
             size = np.diff(starts)
-            long = size >= FEWEST
             needed = held(near, hashes[some])
             ends = np.concatenate([[0], np.cumsum(np.where(needed, size, 0))]).astype(np.int32)
             sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[np.repeat(needed, size)].view(np.int64)))
@@ -170,7 +168,7 @@ def possible_repeats(docs: DataFrame, levels: np.ndarray, partners: list[np.ndar
                  pa.array(number[some].astype(np.int32)), pa.array(hashes[some].view(np.int64)),
                  pa.array(size.astype(np.int32)), *map(pa.array, parity(starts, tokens).view(np.int64).T), sets],
                 ["doc", "text_key", "number", "line", "size", *BITS, "tokens"])
-            yield out.filter(pa.array(long))
+            yield out.filter(pa.array(size > 0))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         find, "doc long, text_key long, number int, line long, size int, b0 long, b1 long, b2 long, b3 long, "
@@ -203,7 +201,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     A line is a set of lower-case tokens; it repeats an earlier line, by
     ``doc_id`` and place, if the Jaccard similarity of their sets reaches
-    ``similarity``.  Lines of fewer than five distinct tokens are left alone.
+    ``similarity``.  Blank lines are left alone.
     """
     levels = frequency_levels(docs)
     found = stored(possible_repeats(docs, levels, partnered_lines(docs, levels, similarity)))

@@ -77,8 +77,8 @@ def test_repeated_lines_match_brute_force(docs):
         kept = []
         for line in (text or "").split("\n"):
             words = frozenset(line.lower().split())
-            repeats = len(words) >= 5 and any(len(words & e) >= 0.8 * len(words | e) for e in earlier)
-            earlier += [words] if len(words) >= 5 else []
+            repeats = any(len(words & e) >= 0.8 * len(words | e) for e in earlier)
+            earlier += [words] if words else []
             kept += [] if repeats else [line]
         want[i] = None if text is None else "\n".join(kept)
     cleaned = line_dedup.without_repeated_lines(docs)
@@ -86,6 +86,14 @@ def test_repeated_lines_match_brute_force(docs):
     assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == want
 
 
+def test_short_lines_repeat_too(spark):
+    texts = ["All rights reserved.\none two three four\n\n版权所有", "all rights reserved.\none two three four five\n\n版权所有",
+             "four three two one\nrights reserved."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(table).collect()}
+    assert got == {0: texts[0], 1: "", 2: "rights reserved."}
+
+
 @pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_token_counts_equal_the_library(docs, tmp_path, name, spaces):
     plain = Tokenizer.from_file(vocabulary(name))
