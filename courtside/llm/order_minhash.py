@@ -94,15 +94,14 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float) -> float
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, size, sketches, parity`` of every document that has words."""
+    """``doc_id, digest, size, sketches, parity`` of every document with an id; texts without words have no sketches."""
     def rows(batches):
         for b in small_batches(batches):
             starts, shingles, digests = labelled_shingles(b.column(1))
-            some = np.flatnonzero(np.diff(starts))
-            each = [shingles[starts[i]:starts[i + 1]] for i in some]
+            each = [shingles[starts[i]:starts[i + 1]] for i in range(b.num_rows)]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0).take(pa.array(some)), pa.array([d.tobytes() for d in digests[some]], pa.binary()),
-                 pa.array(np.diff(starts)[some]), pa.array([sketch(x).view(np.int64) for x in each], pa.list_(pa.int64())),
+                [b.column(0), pa.array([d.tobytes() for d in digests], pa.binary()), pa.array(np.diff(starts)),
+                 pa.array([sketch(x).view(np.int64) if len(x) else [] for x in each], pa.list_(pa.int64())),
                  pa.array([parity(x) for x in each], pa.list_(pa.int64()))],
                 ["doc_id", "digest", "size", "sketches", "parity"])
 
@@ -144,8 +143,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Texts are compared as sequences of five-word shingles; two are linked if
     an alignment covers ``similarity`` of their shingles, and linked texts
     form a class.  Returns ``doc_id, class_id`` (the smallest ``doc_id`` of the
-    class) for every row.  Texts without words, and rows without an id, stand
-    alone; rows that repeat an id share its class.
+    class) for every row.  Null, empty and blank texts are copies of one text
+    and form one class; rows without an id stand alone.
 
     Exact copies are collapsed first.  Texts that agree on a sketch meet in a
     group; each is aligned with the group's first text, so a group of any size
@@ -185,13 +184,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     owner = copies.select("digest", F.col("doc_id").alias("owner"))
     grouped = (rows.join(owner, "digest").join(classes, F.col("owner") == F.col("id"), "left")
                .select("doc_id", F.coalesce("component", "owner").alias("class_id")))
-    alone = docs.select(F.col("doc_id").cast("long")).join(grouped.select("doc_id").distinct(), "doc_id", "left_anti")
+    alone = docs.where("doc_id is null").select(F.col("doc_id").cast("long"))
     return grouped.union(alone.select("doc_id", F.col("doc_id").alias("class_id")))
 
 
 def one_per_class(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their near-duplicate class, columns unchanged."""
-    rest = near_duplicates(docs, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("_id")).distinct()
+    """The rows of ``docs`` with the smallest id of their near-duplicate class, columns unchanged.
+
+    An id that several texts share stays if any of them is the first of its class.
+    """
+    rest = (near_duplicates(docs, similarity).groupBy(F.col("doc_id").alias("_id")).agg(F.max("class_id").alias("_class"))
+            .where("_id <> _class").select("_id"))
     return docs.join(rest, docs["doc_id"] == rest["_id"], "left_anti")
 
 

@@ -63,7 +63,7 @@ def test_near_duplicate_classes_match_brute_force(docs):
 
     for i in sets:
         for j in range(i):
-            if sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
                 a, b = sorted((top(i), top(j)))
                 parent[b] = a
     got = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicates(docs).collect()}
@@ -71,6 +71,13 @@ def test_near_duplicate_classes_match_brute_force(docs):
     assert order_minhash.one_per_class(docs).columns == docs.columns
 
 
+def test_copies_emptied_by_line_removal_leave_one_row(spark):
+    text = "\n".join(" ".join(prose(12, i)) for i in range(3))
+    table = spark.createDataFrame([(0, text), (1, text), (2, text), (3, None), (4, " ")], "doc_id long, text string")
+    cleaned = line_dedup.without_repeated_lines(table).drop("lines_removed")
+    assert {r["doc_id"]: r["text"] for r in order_minhash.one_per_class(cleaned).collect()} == {0: text, 1: ""}
+
+
 def test_repeated_lines_match_brute_force(docs):
     earlier, want = [], {}
     for i, text, *_ in documents():
