@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import zlib
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -34,6 +35,7 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[list[str], str]] = []
         self.open: list[tuple[str, list[str]]] = []
+        self.count: Counter[str] = Counter()  # open elements per tag
         self.text: list[str] = []
         self.path: list[str] = []
         self.silent = 0
@@ -49,6 +51,7 @@ class Blocks(HTMLParser):
             self.end_block()
             if self.open and self.open[-1][0] == tag == "p":
                 self.open.pop()
+                self.count[tag] -= 1
         if tag in VOID:
             return
         names = [tag]
@@ -57,6 +60,7 @@ class Blocks(HTMLParser):
                 names += value.lower().replace("-", " ").replace("_", " ").split()[:8]
         self.silent += tag in SILENT
         self.open.append((tag, names))
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag not in INLINE:
@@ -65,10 +69,11 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[i][0] == tag:
-                self.silent -= sum(t in SILENT for t, _ in self.open[i:])
-                del self.open[i:]
+        while self.count[tag]:
+            name, _ = self.open.pop()
+            self.count[name] -= 1
+            self.silent -= name in SILENT
+            if name == tag:
                 break
 
     def handle_data(self, data):

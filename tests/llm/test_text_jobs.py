@@ -222,6 +222,12 @@ def test_page_text_of_odd_pages(spark):
     assert got[1] == "A & B first line here second line of text" and got[2] == got[3] == ""
 
 
+def test_end_tag_closes_past_any_number_of_open_elements():
+    for outer, seen in (("article", True), ("template", False)):
+        found = html_text.blocks(f"<{outer}>" + "<p><b>text<br>" * 300 + f"</{outer}><footer>me</footer>")
+        assert found[-1] == (["footer"], "me") and len(found) == (301 if seen else 1)
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
