@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,8 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
     Two texts agree on a sketch if the same shingles are smallest in both and
     stand in the same order, which favours texts a few edits apart over texts
-    that share shuffled passages.
+    that share shuffled passages.  The shortest texts also give every ordered
+    choice of four shingles, as one added word would often part them.
     """
     ranked = np.stack([mixed(shingles, 100 + i) for i in range(SKETCHES)])
     if len(shingles) > MINIMA:
@@ -61,7 +63,13 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     out = np.arange(SKETCHES).astype(np.uint64)
     for column in ranked.T:
         out = mixed(out ^ column, 99)
-    return out
+    if len(shingles) not in (MINIMA, MINIMA + 1):
+        return out
+    choices = np.array(list(combinations(shingles, MINIMA)), np.uint64)
+    every = np.full(len(choices), SKETCHES, np.uint64)
+    for column in choices.T:
+        every = mixed(every ^ column, 99)
+    return np.concatenate([out, every])
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:

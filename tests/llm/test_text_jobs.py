@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,6 +72,14 @@ def test_near_duplicate_classes_match_brute_force(docs):
     assert order_minhash.one_per_class(docs).columns == docs.columns
 
 
+def test_shortest_texts_one_word_apart_always_meet():
+    for i in range(500):
+        text = " ".join(prose(8, i))
+        starts, shingles, _ = order_minhash.labelled_shingles(pa.array([text, f"new {text}", f"{text} new"]))
+        plain, *longer = (set(order_minhash.sketch(shingles[a:b]).tolist()) for a, b in zip(starts, starts[1:]))
+        assert all(plain & x for x in longer)
+
+
 def test_copies_emptied_by_line_removal_leave_one_row(spark):
     text = "\n".join(" ".join(prose(12, i)) for i in range(3))
     table = spark.createDataFrame([(0, text), (1, text), (2, text), (3, None), (4, " ")], "doc_id long, text string")
