@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from courtside.llm.common import read, stored
-from courtside.llm.tokens import PieceTokenizer, small_batches
+from courtside.llm.tokens import piece_tokenizer, small_batches
 
 WINDOW = 4096
 UNIT = 64
@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
     unsigned 32-bit), from which the checksum of any later cut follows.
     """
     def cut(batches):
-        pieces = PieceTokenizer(tokenizer, keeps_spaces=False)
+        pieces = piece_tokenizer(tokenizer, keeps_spaces=False)
         for b in small_batches(batches):
             rows = []
             for doc, ids in zip(b.column(0).to_pylist(), pieces.texts_ids(b.column(1))):

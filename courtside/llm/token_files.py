@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from courtside.llm.common import read
-from courtside.llm.tokens import PieceTokenizer, small_batches
+from courtside.llm.tokens import piece_tokenizer, small_batches
 from courtside.session import fresh_dir
 
 ROWS = "file int, doc_id long, before long, n_tokens long, ids array<int>"
@@ -43,7 +43,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
     follow each other, in an order that depends on their texts only.
     """
     def encode(batches):
-        pieces, file, before = PieceTokenizer(tokenizer, keeps_spaces), TaskContext.get().partitionId(), 0
+        pieces, file, before = piece_tokenizer(tokenizer, keeps_spaces), TaskContext.get().partitionId(), 0
         for b in small_batches(batches):
             ids = [np.append(x, end_id).astype(np.int32) for x in pieces.texts_ids(b.column(1))]
             ends = np.cumsum([0, *map(len, ids)])

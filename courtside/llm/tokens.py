@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,15 @@ from courtside.llm.common import read, stored
 from courtside.session import fresh_dir
 
 
-#: A letter with a symbol behind it; vocabularies that drop spaces never join the two.
-WORD_END = r"(\p{L})([!-&(-/:-@\[-`{-~])"
+#: A letter with an ASCII symbol behind it; no token holds both.  Only letters
+#: that stay letters when a tokenizer normalises them: others, such as a dotted
+#: capital I, turn into a letter and a mark, and a mark may join the symbol.
+WORD_END = (r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}\x{388}-\x{3f5}\x{400}-\x{481}"
+            r"\x{48a}-\x{52f}])([!-&(-/:-@\[-`{-~])")
+#: A single line break between other characters is a token of its own.
+LINE_END = r"([!-~])\n([!-~])"
+#: A space next to other white space: the tokenizer may join the run.
+WIDE_SPACE = r" [\s\x{b}\x{1c}-\x{1f}\x{85}\p{Z}]|[\s\x{b}\x{1c}-\x{1f}\x{85}\p{Z}] "
 #: The special token that both supported vocabularies hold.
 END = "<|endoftext|>"
 
@@ -25,11 +33,11 @@ END = "<|endoftext|>"
 class PieceTokenizer:
     """Encodes texts piece by piece, with the ids that the whole text would get.
 
-    Pieces are cut in front of single spaces.  No token of the supported
-    vocabularies spans such a place, so the ids of a text are its pieces' ids
-    in a row.  Ids of pieces seen before are kept (up to ``limit`` pieces).
-    ``keeps_spaces`` tells whether a space belongs to the word behind it
-    (byte-level vocabularies) or is dropped.
+    Texts are cut in front of single spaces and between words and symbols.  No
+    token of the supported vocabularies spans such a place, so the ids of a
+    text are its pieces' ids in a row.  Ids of pieces seen before are kept (up
+    to ``limit`` pieces).  ``keeps_spaces`` tells whether a space belongs to
+    the word behind it (byte-level vocabularies) or is dropped.
     """
 
     def __init__(self, path: str, keeps_spaces: bool, limit: int = 1_000_000):
@@ -37,6 +45,7 @@ class PieceTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder, self.space, self.limit = Tokenizer.from_file(path), keeps_spaces, limit
+        self.cut = "\x1f" if keeps_spaces else " "
         self.end = self.encoder.token_to_id(END)
         self.encoder.no_truncation()
         self.encoder.no_padding()
@@ -61,11 +70,11 @@ class PieceTokenizer:
         return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
 
     def _places(self, pieces: list[str]) -> np.ndarray:
-        """Where the ids of each piece stand in the kept ids; new pieces are encoded first."""
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        """Where the ids of each distinct piece stand in the kept ids; new pieces are encoded first."""
+        new = [p for p in pieces if p not in self.known]
         if new and len(self.known) + len(new) > self.limit and self.known:
             self._forget()
-            new = list(dict.fromkeys(pieces))
+            new = pieces
         if new:
             lengths, ids = self._encode_pieces(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
@@ -76,33 +85,22 @@ class PieceTokenizer:
     def pieces(self, texts: pa.Array):
         """``(offsets, place, odd)``: the kept pieces of each text; odd texts need ``encode``.
 
-        Where spaces matter, a text with white space on either side of a
-        cut is odd: the tokenizer may join the run there.  Where they do not,
-        words are also cut from the symbols behind them and put in lower case,
-        as the tokenizer does; a text that may hold special tokens is odd.
+        A text is odd if it may hold special tokens or, where spaces matter,
+        if a space has other white space beside it.
         """
         texts = pc.fill_null(texts, "")
-        if not self.space:
-            special = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
-            texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), WORD_END, r"\1 \2")
-            texts = pc.ascii_lower(texts)
-        lists = pc.split_pattern(texts, " ")
+        odd = pc.match_substring(texts, "<|")
+        if self.space:
+            odd = pc.or_(odd, pc.or_(pc.match_substring(texts, self.cut), pc.match_substring_regex(texts, WIDE_SPACE)))
+            texts = pc.replace_substring_regex(texts, LINE_END, f"\\1{self.cut}\n{self.cut}\\2")
+            texts = pc.replace_substring(texts, " ", self.cut + " ")
+        else:
+            texts = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
+        lists = pc.split_pattern(pc.replace_substring_regex(texts, WORD_END, rf"\1{self.cut}\2"), self.cut)
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         coded = lists.flatten().dictionary_encode()
-        index, names = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
-        first = offsets[:-1]
-        if not self.space:
-            return offsets, self._places(names)[index], special
-        opens = np.array([not p or p[0].isspace() for p in names], bool)[index]
-        closes = np.array([not p or p[-1].isspace() for p in names], bool)[index]
-        opens[first] = False
-        closes[offsets[1:] - 1] = False
-        odd = np.add.reduceat((opens | closes).astype(np.int64), first) > 0
-        heads, where = np.unique(index[first], return_inverse=True)
-        both = self._places([" " + p for p in names] + [names[i] for i in heads])
-        place = both[: len(names)][index]
-        place[first] = both[len(names):][where]
-        return offsets, place, odd
+        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        return offsets, place, odd.to_numpy(zero_copy_only=False)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text."""
@@ -130,6 +128,12 @@ class PieceTokenizer:
             yield self.ids[shift + np.arange(ends[a], ends[b])]
 
 
+@lru_cache(maxsize=2)
+def piece_tokenizer(path: str, keeps_spaces: bool) -> PieceTokenizer:
+    """The tokenizer of this worker process, which keeps its pieces from task to task."""
+    return PieceTokenizer(path, keeps_spaces)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the pieces of one stay small in memory."""
     for batch in batches:
@@ -169,7 +173,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None,
              .where(digest == F.col("digest")).select("digest", "text"))
 
     def encode(batches):
-        pieces = PieceTokenizer(tokenizer, keeps_spaces)
+        pieces = piece_tokenizer(tokenizer, keeps_spaces)
         for b in small_batches(batches):
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(pieces.counts(b.column(1)))],
                                              ["digest", "n_tokens"])
