@@ -13,7 +13,6 @@ from courtside.llm.common import read, stored
 from courtside.llm.vectors import matrix, nearest_in_blocks, ranked, usable
 
 HITS = "query_id long, vec_id long, score long"
-LARGEST = 2**24
 
 
 def slice_bits(values: np.ndarray, dropped: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +106,8 @@ def build_index(vectors: DataFrame, rows_per_block: int, dropped: int) -> tuple[
         slices, _ = slice_bits(values, dropped) if values.size else (np.zeros((0, 1, 1), np.uint64), 0)
         every = np.packbits(np.pad(np.ones(len(values), np.uint8), (0, -len(values) % 64)),
                             bitorder="little").view(np.uint64)
-        data = {"ids": group["vec_id"].to_numpy(), "values": values.astype(np.int32),
+        small = np.int32 if np.abs(values).max(initial=0) < 2**31 else np.int64
+        data = {"ids": group["vec_id"].to_numpy(), "values": values.astype(small),
                 "slices": slices, "every": every, "dropped": dropped}
         return pd.DataFrame({"block": [int(group["block"].iloc[0])], "data": [pickle.dumps(data, 5)]})
 
@@ -119,30 +119,33 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, rows_per_block: int =
           dropped_bits: int = 2) -> DataFrame:
     """The ``k`` candidates with the largest integer inner product for each query.
 
-    Both frames hold ``vec_id, v`` with whole numbers below 2**24 in size.  A
-    query's own id is no candidate.  Each block keeps bit slices of its
+    Both frames hold ``vec_id, v`` with whole numbers; a vector's product with
+    itself stays below 2**63, so every score fits.  A query's own id is no
+    candidate.  Each block keeps bit slices of its
     columns without the lowest ``dropped_bits``; bitmap arithmetic picks the
     rows that can still win and their exact products decide.  Rows with equal
     scores go by the smaller id.  Shorter vectors count as ending in zeros.
     """
     index, blocks = build_index(vectors, rows_per_block, dropped_bits)
 
-    def search(frames):
-        for frame in frames:
-            for data, queries in zip(frame["data"], frame["queries"]):
-                block, hits = pickle.loads(data), []
-                values = block["values"]
-                for q in queries:
-                    query = np.zeros(values.shape[1], np.int64)
-                    given = np.asarray(q["v"], np.float64).astype(np.int64)[: len(query)]
-                    query[: len(given)] = given
-                    rows = top_rows(block, query, k + 1)
-                    rows = rows[block["ids"][rows] != q["vec_id"]]
-                    score = values[rows].astype(np.int64) @ query
-                    best = np.lexsort((block["ids"][rows], -score))[:k]
-                    hits.append(pd.DataFrame({"query_id": q["vec_id"], "vec_id": block["ids"][rows[best]],
-                                              "score": score[best]}))
-                yield pd.concat(hits)
+    def search(data: bytes):
+        block = pickle.loads(data)
+        ids, values = block["ids"], block["values"]
+
+        def answer(queries: pd.DataFrame) -> pd.DataFrame:
+            hits = []
+            for vec_id, given in zip(queries["vec_id"], queries["v"]):
+                query = np.zeros(values.shape[1], np.int64)
+                given = np.asarray(given, np.float64).astype(np.int64)[: len(query)]
+                query[: len(given)] = given
+                rows = top_rows(block, query, k + 1)
+                rows = rows[ids[rows] != vec_id]
+                score = values[rows].astype(np.int64) @ query
+                best = np.lexsort((ids[rows], -score))[:k]
+                hits.append(pd.DataFrame({"query_id": vec_id, "vec_id": ids[rows[best]], "score": score[best]}))
+            return pd.concat(hits)
+
+        return answer
 
     return ranked(nearest_in_blocks(index, blocks, queries, search, HITS), F.col("score").desc(), k)
 
@@ -150,9 +153,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, rows_per_block: int =
 def vector_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best inner products for every 50th embedding, components scaled to whole 256ths.
 
-    Components of 2**16 or more would leave the integer range; such vectors take no part.
+    A vector whose product with itself exceeds 64 bits has no score in whole numbers and takes no part.
     """
     whole = F.transform("v", lambda x: F.floor(x * 256).cast("double"))
+    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     vectors = stored(usable(read(spark, data_dir, "embeddings")).select("vec_id", whole.alias("v"))
-                     .where(F.forall("v", lambda x: F.abs(x) < LARGEST)))
+                     .where(square < 2.0**63))
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)

@@ -155,21 +155,25 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int, rows_per_shard: i
     """
     index, shards = build_index(vectors, k, rows_per_shard, degree, build_width, relax)
 
-    def search(frames):
-        for frame in frames:
-            for data, asked in zip(frame["data"], frame["queries"]):
-                shard, hits = pickle.loads(data), []
-                exact = shard["exact"]
-                given = matrix([q["v"] for q in asked], exact.shape[1])[:, : exact.shape[1]]
-                points = (given / np.abs(exact).max()).astype(np.float32)
-                beams, _ = beam_search(shard["x"], shard["graph"], shard["start"], points, width)
-                for q, v, beam in zip(asked, given, beams):
-                    beam = beam[beam >= 0][: k + 1]
-                    score = np.sqrt(((exact[beam] - v) ** 2).sum(1))
-                    found = [(q["vec_id"], i, s) for row, s in zip(beam, score)
-                             for i in shard["ids"][row] if i != q["vec_id"]]
-                    hits += sorted(found, key=lambda h: (h[2], h[1]))[:k]
-                yield pd.DataFrame(hits, columns=["query_id", "vec_id", "score"])
+    def search(data: bytes):
+        shard = pickle.loads(data)
+        exact = shard["exact"]
+        width_here = exact.shape[1]
+
+        def answer(queries: pd.DataFrame) -> pd.DataFrame:
+            hits, whole = [], matrix(queries["v"].tolist(), width_here)
+            given, beyond = whole[:, :width_here], (whole[:, width_here:] ** 2).sum(1)
+            points = (given / np.abs(exact).max()).astype(np.float32)
+            beams = np.concatenate([beam_search(shard["x"], shard["graph"], shard["start"], points[i:i + 256], width)[0]
+                                    for i in range(0, len(points), 256)])
+            for vec_id, v, rest, beam in zip(queries["vec_id"], given, beyond, beams):
+                beam = beam[beam >= 0][: k + 1]
+                score = np.sqrt(((exact[beam] - v) ** 2).sum(1) + rest)
+                found = [(vec_id, i, s) for row, s in zip(beam, score) for i in shard["ids"][row] if i != vec_id]
+                hits += sorted(found, key=lambda h: (h[2], h[1]))[:k]
+            return pd.DataFrame(hits, columns=["query_id", "vec_id", "score"])
+
+        return answer
 
     return ranked(nearest_in_blocks(index, shards, queries, search, HITS), F.col("score"), k)
 

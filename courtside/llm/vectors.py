@@ -29,19 +29,34 @@ def matrix(rows, dims: int | None = None) -> np.ndarray:
 
 
 def nearest_in_blocks(index: DataFrame, blocks: int, queries: DataFrame, search: Callable,
-                      schema: str, per_task: int = 128) -> DataFrame:
-    """Put a stated query set, in groups of about ``per_task``, to every block of an index.
+                      schema: str, tasks: int = 64, least: int = 128) -> DataFrame:
+    """Put a stated query set to every block of an index.
 
     ``index`` has one row ``block, data`` per block; ``queries`` has ``vec_id,
-    v``.  Each group visits each block once, as one row that holds both;
-    ``search`` turns those rows into hits.
+    v``.  A task loads a block once and the queries stream past it:
+    ``search(data)`` gives a function from a frame of queries to one of hits.
+    There is a task per block.  Only an index of fewer blocks than ``tasks``
+    shares each block's queries among several, of at least ``least`` queries.
     """
-    groups = max(1, -(-queries.count() // per_task))
-    grouped = (queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
-               .groupBy("group").agg(F.collect_list(F.struct("vec_id", "v")).alias("queries"))
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    pairs = grouped.join(index, "block").repartition(max(1, groups * blocks), "block", "group")
-    return pairs.select("data", "queries").mapInPandas(search, schema)
+    parts = max(1, min(-(-queries.count() // least), -(-tasks // blocks)))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    rows = (index.withColumn("part", each(parts))
+            .unionByName(asked.withColumn("block", each(blocks)), allowMissingColumns=True)
+            .repartition(blocks * parts, "block", "part")
+            .sortWithinPartitions("block", "part", F.col("data").isNull()))
+
+    def stream(frames):
+        answer = None
+        for frame in frames:
+            loads = np.flatnonzero(frame["data"].notna())
+            for start, end in zip([0, *loads], [*loads, len(frame)]):
+                if start < end and frame["data"].iloc[start] is not None:
+                    answer, start = search(frame["data"].iloc[start]), start + 1
+                if start < end:
+                    yield answer(frame.iloc[start:end])
+
+    return rows.select("data", "vec_id", "v").mapInPandas(stream, schema)
 
 
 def ranked(hits: DataFrame, best: "F.Column", count: int) -> DataFrame:

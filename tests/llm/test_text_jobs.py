@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import os
 import random
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from courtside.llm import (bit_slices, graph_search, html_layouts, html_text, importance, line_dedup, mixing,
                            order_minhash, packing, tokens, warc)
+from courtside.session import fresh_dir
 
 DOCS = "doc_id long, text string, source string, first string, _gone string"
 VOCABULARY = ["".join(random.Random(i).choices("abcdefgh", k=2 + i % 6)) for i in range(400)]
@@ -119,6 +121,21 @@ def test_token_counts_equal_the_library(docs, tmp_path, name, spaces):
         assert {r["doc_id"]: r["n_tokens"] for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_token_ids_equal_the_library_for_every_letter_before_a_symbol(name, spaces):
+    rng = random.Random(8)
+    letters = [chr(i) for i in range(0x21, 0x30000) if unicodedata.category(chr(i))[0] in "LMNPS"]
+    texts = [f"ab{c}{rng.choice('!-&(/:;@[`{~.')} x{c}{rng.choice(',.?')}{c}" for c in letters]
+    gaps, parts = [" ", " ", "", "  ", "\n", "\n\n", "\t", "\xa0", "\x1c", "\r\n"], ["ab", "É", "İ", "don't", "12", "...", "<|", "字", "\x1f", ","]
+    texts += ["KAYSERİ.", *("".join(rng.choice(parts) + rng.choice(gaps) for _ in range(6)) for _ in range(20_000))]
+    ours, plain = tokens.PieceTokenizer(vocabulary(name), spaces), Tokenizer.from_file(vocabulary(name))
+    for i in range(0, len(texts), 5000):
+        some = texts[i:i + 5000]
+        want = [e.ids for e in plain.encode_batch(some, add_special_tokens=False)]
+        assert [x.tolist() for x in ours.texts_ids(pa.array(some))] == want
+        assert ours.counts(pa.array(some)).tolist() == list(map(len, want))
+
+
 def test_packing_holds_every_id_once(docs):
     plain = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     ids = {i: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for i, t, *_ in documents()}
@@ -194,6 +211,30 @@ def test_bit_slices_are_exact(spark):
         assert [(r["vec_id"], r["score"]) for r in mine] == [(i, score[i]) for i in want]
 
 
+def test_vectors_of_large_components_and_mixed_lengths(spark):
+    rng = np.random.default_rng(5)
+    points = [(rng.normal(size=3 + i % 4) * (1e6 if i % 5 == 0 else 1)).round(2) for i in range(200)]
+    full = np.array([np.pad(p, (0, 6 - len(p))) for p in points])
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    folder = fresh_dir(spark, "vectors")
+    table.write.parquet(f"{folder}/embeddings.parquet")
+    whole = np.floor(full * 256).astype(np.int64).astype(object)
+    found = bit_slices.vector_top_products(spark, folder).collect()
+    for q in range(0, 200, 50):
+        score = whole @ whole[q]
+        best = sorted((i for i in range(200) if i != q), key=lambda i: (-score[i], i))[:5]
+        mine = sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == q)
+        assert mine == [(n + 1, i, score[i]) for n, i in enumerate(best)]
+    # Shards of few rows: some hold only vectors shorter than the query.
+    near = graph_search.neighbours(table.withColumnRenamed("embedding", "v"), table.withColumnRenamed("embedding", "v")
+                                   .where("vec_id % 20 = 0"), 3, rows_per_shard=4).collect()
+    for r in near:
+        far = np.sqrt(((full[r["vec_id"]] - full[r["query_id"]]) ** 2).sum())
+        assert abs(r["score"] - far) <= 1e-12 * max(1, far)
+    assert len(near) == 30
+
+
 def test_warc_round_trip(spark, tmp_path):
     html = {1: "x" * 200, 2: "x" * 200, 3: "short", 4: "short", 5: None, 6: "é\r\n\r\nWARC/1.1" * 30, 7: ""}
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i} b", h) for i, h in html.items()],
