@@ -229,7 +229,7 @@ def cross_validate(train: DataFrame, grid: list[tuple[int, str, dict]], features
     folds run concurrently as separate Spark jobs, and their predictions are
     checkpointed before the caches are released.
     """
-    folds = materialize(splits.stratified_folds(train))
+    folds = splits.stratified_folds(train)
     numeric, categorical = resolve_features(features)
     fold_data = []
     for k in range(N_FOLDS):

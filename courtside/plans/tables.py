@@ -71,8 +71,8 @@ class Features:
 
     @cached_property
     def split(self) -> DataFrame:
-        """The pool with ``split`` = 'train' or 'validation' (checkpointed: read twice)."""
-        return materialize(splits.validation_split(self.pool))
+        """The pool, checkpointed, with ``split`` = 'train' or 'validation'."""
+        return splits.validation_split(materialize(self.pool))
 
 
 def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +217,7 @@ def late_row_impact(spark: SparkSession, data_dir: str,
 def narrow_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of the training pool by its labels alone; no statistics are computed for it."""
     feats = Features(spark, data_dir)
-    return materialize(splits.validation_split(pairs.holdout_pairs(feats.labels, feats.parsed)))
+    return splits.validation_split(materialize(pairs.holdout_pairs(feats.labels, feats.parsed)))
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from courtside.operators import metrics, prepare
@@ -30,7 +31,7 @@ def test_preparation_by_hand(spark):
     assert (num[0].fill, num[0].center) == (1.5, 1.5)
     filled = [1.0, 2.0, 1.5]
     assert num[0].scale == pytest.approx(np.std(filled))
-    got = [r[0] for r in train.select(prepare.slot_expr(num[0])).collect()]
+    got = [r["value"] for r in prepare.feature_matrix(train, num, "c").orderBy("c").collect()]
     assert got == pytest.approx([-1.224745, 1.224745, 0.0], abs=1e-6)
     const = spark.createDataFrame([(5,), (5,), (5,)], "x int")
     s = prepare.fit_slots(const, ["x"], [])[0]
@@ -38,12 +39,36 @@ def test_preparation_by_hand(spark):
     cats = prepare.fit_slots(spark.createDataFrame([(1,), (2,), (10,)], "c int"), [], ["c"])
     assert [s.category for s in cats] == [1.0, 2.0, 10.0]
     apply = spark.createDataFrame([(10,), (7,)], "c int")
-    vec = [r[0] for r in apply.select(F.array(*[prepare.slot_expr(s) for s in cats])).collect()]
-    assert vec == [[0.0, 0.0, 1.0], [0.0, 0.0, 0.0]]
+    vec = {(r["c"], r["position"]): r["value"] for r in prepare.feature_matrix(apply, cats, "c").collect()}
+    assert vec == {(10, 0): 0.0, (10, 1): 0.0, (10, 2): 1.0, (7, 0): 0.0, (7, 1): 0.0, (7, 2): 0.0}
     empty = spark.createDataFrame([(None,), (None,)], "x int")
     assert prepare.fit_slots(empty, ["x"], []) == []
 
 
+def test_plan_does_not_grow_with_categories(spark):
+    # Made-up home shares: many distinct fractions, some tiny, a null, a negative zero.
+    def sizes(count: int) -> tuple[int, int]:
+        rows = [(i, i / 7e4) for i in range(1, count)] + [(0, None), (-1, -0.0)]
+        table = spark.createDataFrame(rows, "ID int, share double")
+        slots = prepare.fit_slots(table, [], ["share"])
+        vectors = PipelineModel(stages=prepare.preprocessing_stages(slots)).transform(table)
+        hot = {r["ID"]: r["position"] for r in prepare.feature_matrix(table, slots).where("value = 1").collect()}
+        assert hot == {**{i: i for i in range(count)}, -1: 0} and len(slots) == count
+        return len(vectors._jdf.queryExecution().analyzed().toString()), vectors.first()["features"].numNonzeros()
+
+    (few, _), (many, set_slots) = sizes(5), sizes(2000)
+    assert many < 1.1 * few and set_slots == 1
+
+
+def test_home_shares_train_and_reload(spark, feats):
+    config = {**DEFAULT_CONFIG, "features": ["is_home_mean_a", "is_home_mean_b", "score_mean_a"]}
+    fitted, path = fit_model(feats.labelled, config), fresh_dir(spark, "models")
+    save_model(fitted, path)
+    before = predict_proba(fitted.pipeline, feats.labelled, ["ID"]).orderBy("ID").collect()
+    assert before == predict_proba(load_model(spark, path)[0], feats.labelled, ["ID"]).orderBy("ID").collect()
+    assert len(fitted.slots) > 100
+
+
 def test_feature_order_follows_the_registry():
     numeric, categorical = resolve_features(
         ["score_mean_b", "team_b_seed_num", "score_mean_a", "team_a_seed_num", "score_mean_a"])
