@@ -7,9 +7,13 @@ would be pruned by the optimizer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.session import materialize
+
 
 def split_overlaps(train: DataFrame, validation: DataFrame, parsed_requests: DataFrame) -> DataFrame:
     """Ids shared by both sets ('both_sets') or requested from either ('requested').
@@ -75,12 +79,19 @@ def assert_empty(df: DataFrame, what: str) -> None:
         raise ValueError(f"{what}: {len(bad)}+ violations, e.g. {bad[0].asDict()}")
 
 
-def assert_same_count(before: DataFrame, after: DataFrame, what: str) -> int:
-    """Raise when an enrichment changed the row count; returns the count."""
-    n0, n1 = before.count(), after.count()
-    if n0 != n1:
-        raise ValueError(f"{what}: {n0} rows became {n1}")
-    return n1
+def enriched(rows: DataFrame, enrich: Callable[[DataFrame], DataFrame], what: str) -> DataFrame:
+    """Store ``enrich(rows)``, which must keep the number of rows; raise if it does not.
+
+    Counting ``rows`` reads no more than their number needs, so they are not
+    stored for it.  An ``Observation`` would save that job, but a session that
+    has observed one can no longer run the models fitted in it: they carry the
+    session to the tasks, and its observations cannot travel.
+    """
+    out = materialize(enrich(rows))
+    before, after = rows.count(), out.count()
+    if before != after:
+        raise ValueError(f"{what}: {before} rows became {after}")
+    return out
 
 
 CHECK_TEAM_REFERENCES_SQL = """

@@ -9,54 +9,34 @@ stopped run resumes at the first batch not yet applied.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from courtside.operators.pairs import attach_seeds, attach_stats, tourney_labels
 from courtside.operators.seeds import seed_numbers
 from courtside.session import fresh_dir
 from courtside.sources.tables import Inputs
 from courtside.streaming.merge import (
-    BATCH_COL,
-    GAMES_DDL,
-    MOMENTS_DDL,
     DeliveryStore,
     apply_deliveries,
+    current_labelled,
+    current_stats,
     game_moments,
-    merge_moments,
+    restate_labelled,
     stats_from_moments,
+    update_moments,
 )
 
 # Delivery dates that one commit applies at most when a backlog is replayed: the same for a backlog
 # of any length.  A feed that is merged daily has one date pending and commits it alone.
 DATES_PER_COMMIT = 1000
 
-LABELLED_MERGE_COLUMNS = ["ID", "Season", "team_a", "team_b", "result", "team_a_seed_num",
-                          "team_b_seed_num", "score_mean_a", "score_mean_b", "count_games_a",
-                          "count_games_b"]
-LABELLED_MERGE_DDL = ("ID string, Season int, team_a bigint, team_b bigint, result int, "
-                      "team_a_seed_num int, team_b_seed_num int, score_mean_a double, "
-                      "score_mean_b double, count_games_a bigint, count_games_b bigint")
-
-
-def daily_deliveries(games: DataFrame) -> DataFrame:
-    """Game rows tagged with their delivery batch: the calendar date they arrived."""
-    return games.withColumn(BATCH_COL, F.date_format("ingested_at", "yyyy-MM-dd"))
-
-
-def _update_moments(store: DeliveryStore, attempt: str, fresh: dict) -> DataFrame:
-    old = store.read_latest("moments", store.commits(), MOMENTS_DDL)
-    merged = merge_moments(old, game_moments(fresh["regular"]))
-    merged.write.parquet(store.path("moments", attempt))
-    return store.spark.read.schema(MOMENTS_DDL).parquet(store.path("moments", attempt))
-
 
 def merge_team_season_stats(spark: SparkSession, root: str, regular_games: DataFrame,
                             per_commit: int) -> DataFrame:
     """Apply pending daily deliveries of regular-season games; return the current statistics."""
     store = DeliveryStore(spark, root)
-    apply_deliveries(store, {"regular": daily_deliveries(regular_games)}, per_commit,
-                     lambda s, attempt, fresh: _update_moments(s, attempt, fresh))
-    return stats_from_moments(store.read_latest("moments", store.commits(), MOMENTS_DDL))
+    apply_deliveries(store, {"regular": regular_games}, per_commit,
+                     lambda s, attempt, fresh, seasons: update_moments(
+                         s, attempt, game_moments(fresh["regular"]), seasons))
+    return current_stats(store)
 
 
 def team_season_stats_merge(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -71,34 +51,18 @@ def merge_labelled_pairs(spark: SparkSession, root: str, tourney_games: DataFram
                          per_commit: int) -> DataFrame:
     """Apply pending deliveries of both game feeds; return the current labelled table.
 
-    Each commit re-derives the labelled rows of the seasons it touched only:
-    labels from all landed tournament rows of those seasons (so an id that
-    becomes shared by two games disappears), seeds from the seeds table and
-    statistics from the merged moments.  Other seasons are carried over.
+    Each commit re-derives the labelled rows of the seasons it touched only,
+    with seeds from the seeds table and statistics from the merged moments.
     """
     seed_nums = seed_numbers(seeds)
 
-    def on_commit(store: DeliveryStore, attempt: str, fresh: dict) -> None:
-        commits = store.commits()
-        moments = _update_moments(store, attempt, fresh)
-        touched = fresh["regular"].select("Season").union(fresh["tourney"].select("Season"))
-        seasons = [r[0] for r in touched.distinct().collect()]
-        tourney = store.read_all("landed_tourney", commits, GAMES_DDL)
-        new_tourney = spark.read.schema(GAMES_DDL).parquet(store.path("landed_tourney", attempt))
-        tourney = new_tourney if tourney is None else tourney.unionByName(new_tourney)
-        in_scope = F.col("Season").isin(seasons)
-        labels = tourney_labels(tourney.where(in_scope))
-        stats = stats_from_moments(moments.where(in_scope))
-        rebuilt = attach_stats(attach_seeds(labels, seed_nums.where(in_scope)), stats)
-        rebuilt = rebuilt.select(*LABELLED_MERGE_COLUMNS)
-        old = store.read_latest("labelled", commits, LABELLED_MERGE_DDL)
-        kept = rebuilt if old is None else old.where(~in_scope).unionByName(rebuilt)
-        kept.write.parquet(store.path("labelled", attempt))
+    def on_commit(store: DeliveryStore, attempt: str, fresh: dict, seasons: list[int]) -> None:
+        moments = update_moments(store, attempt, game_moments(fresh["regular"]), seasons)
+        restate_labelled(store, attempt, seasons, seed_nums, stats_from_moments(moments))
 
     store = DeliveryStore(spark, root)
-    apply_deliveries(store, {"tourney": daily_deliveries(tourney_games),
-                             "regular": daily_deliveries(regular_games)}, per_commit, on_commit)
-    return store.read_latest("labelled", store.commits(), LABELLED_MERGE_DDL)
+    apply_deliveries(store, {"tourney": tourney_games, "regular": regular_games}, per_commit, on_commit)
+    return current_labelled(store)
 
 
 def labelled_pairs_merge(spark: SparkSession, data_dir: str, root: str | None = None,

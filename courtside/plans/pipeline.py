@@ -28,7 +28,13 @@ from courtside.operators.models import (
     predict_proba,
     save_model,
 )
-from courtside.operators.pairs import LABEL_COLUMNS, SEED_COLUMNS, stat_columns
+from courtside.operators.pairs import (
+    LABEL_COLUMNS,
+    SEED_COLUMNS,
+    labelled_pairs,
+    requested_pairs,
+    stat_columns,
+)
 from courtside.plans.modeling import FIT_LAST_SEASON, fit_rows
 from courtside.plans.tables import Features
 from courtside.session import fresh_dir, materialize, work_dir
@@ -96,15 +102,15 @@ def _write_datasets(spark: SparkSession, feats: Features, counted: DataFrame, ba
         .where(F.col("rule") == "malformed"),
     }
 
-    labels = materialize(feats.labels)
-    checks.assert_same_count(labels, feats.labelled, "labelled pairs")
-    parsed = materialize(feats.parsed)
-    checks.assert_same_count(parsed, feats.requested, "requested pairs")
+    feats.labelled = checks.enriched(
+        feats.labels, lambda rows: labelled_pairs(rows, feats.seed_nums, feats.stats), "labelled pairs")
+    feats.requested = checks.enriched(
+        feats.parsed, lambda rows: requested_pairs(rows, feats.seed_nums, feats.stats, inp.teams), "requested pairs")
 
     split = feats.split
     train = split.where(F.col("split") == "train").drop("split")
     validation = split.where(F.col("split") == "validation").drop("split")
-    checks.assert_empty(checks.split_overlaps(train, validation, parsed), "split")
+    checks.assert_empty(checks.split_overlaps(train, validation, feats.requested), "split")
 
     version = storage.new_version()
     path = storage.version_path(base, version)
@@ -218,47 +224,56 @@ GRID_SCHEMA = ("candidate_id int, family string, hidden_layer_sizes array<int>,
                "C double, n_estimators int")
 
 
+# What the search keeps of each fit: its scores on the fold that it was not fitted on.
+FITS_SCHEMA = ("candidate_id int, fold int, attempt int, n long, precision double, recall double, "
+               "f1 double, neg_log_loss double")
+
+
 def cross_validate(train: DataFrame, grid: list[tuple[int, str, dict]], features: list[str],
-                   parallelism: int = 8) -> DataFrame:
-    """Out-of-fold predictions ``(candidate_id, fold, result, pred)`` of every candidate.
-
-    Folds are the four class-balanced folds of ``stratified_folds``.  The
-    preparation is fitted on each fold's three training folds only; it does
-    not depend on the candidate, so it is fitted once per fold and its
-    vectors are cached for all candidates.  The fits of all candidates and
-    folds run concurrently as separate Spark jobs, and their predictions are
-    checkpointed before the caches are released.
+                   results: str, most: int | None = None, parallelism: int = 8) -> DataFrame:
+    """Scores of every candidate on every fold, as kept in the folder ``results``.
+
+    Folds are the four class-balanced folds of ``stratified_folds``.  Only fits
+    that ``results`` lacks are made (``most`` of them, if given), and each
+    stores its scores when it ends, so a search that stops loses none.
+    ``attempt`` numbers the calls that added fits.  The preparation is fitted
+    on each fold's three training folds only; it does not depend on the
+    candidate, so it is fitted once per fold and its vectors are cached for all
+    candidates.  The fits run concurrently as separate Spark jobs.
     """
+    spark = train.sparkSession
+    known = storage.entries(spark, results, FITS_SCHEMA).select("candidate_id", "fold", "attempt").collect()
+    done, attempt = {(r[0], r[1]) for r in known}, 1 + max((r[2] for r in known), default=0)
+    missing = [(c, k) for k in range(N_FOLDS) for c in grid if (c[0], k) not in done][:most]
     folds = splits.stratified_folds(train)
     numeric, categorical = resolve_features(features)
-    fold_data = []
-    for k in range(N_FOLDS):
+    fold_data = {}
+    for k in sorted({k for _, k in missing}):
         fit_part = folds.where(F.col("fold") != k)
         slots = prepare.fit_slots(fit_part, numeric, categorical)
         prep = PipelineModel(stages=prepare.preprocessing_stages(slots))
         vec = prep.transform(fit_part).select(
             prepare.FEATURES_COL, F.col("result").cast("double").alias("label")).persist()
-        test = prep.transform(folds.where(F.col("fold") == k)).select(
-            F.lit(k).alias("fold"), "result", prepare.FEATURES_COL).persist()
-        fold_data.append((len(slots), vec, vec.count(), test))
+        test = prep.transform(folds.where(F.col("fold") == k)).select("result", prepare.FEATURES_COL).persist()
+        fold_data[k] = len(slots), vec, vec.count(), test
 
     def fit_one(task):
-        (_, family, params), k = task
-        n_slots, vec, n, _ = fold_data[k]
-        return fit_classifier({"classifier": family, "parameters": params}, vec, n, n_slots)
-
-    tasks = [(c, k) for c in grid for k in range(N_FOLDS)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        models = list(pool.map(fit_one, tasks))
-    parts = [m.transform(fold_data[k][3]).select(
-        F.lit(c[0]).alias("candidate_id"), "fold", "result",
-        vector_to_array("probability").getItem(1).alias("pred"))
-        for (c, k), m in zip(tasks, models)]
-    preds = materialize(reduce(DataFrame.unionByName, parts))
-    for _, vec, _, test in fold_data:
-        vec.unpersist()
-        test.unpersist()
-    return preds
+        (candidate, family, params), k = task
+        n_slots, vec, n, test = fold_data[k]
+        model = fit_classifier({"classifier": family, "parameters": params}, vec, n, n_slots)
+        preds = model.transform(test).select(
+            F.lit(candidate).alias("candidate_id"), F.lit(k).alias("fold"), F.lit(attempt).alias("attempt"), "result",
+            vector_to_array("probability").getItem(1).alias("pred"))
+        storage.add_entry(search.fold_scores(preds, ["candidate_id", "fold", "attempt"]), results, f"{candidate}-{k}")
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(fit_one, missing))
+    finally:
+        for _, vec, _, test in fold_data.values():
+            vec.unpersist()
+            test.unpersist()
+    return storage.entries(spark, results, FITS_SCHEMA)
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,31 +282,42 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_models(spark: SparkSession, data_dir: str, grid: list | None = None,
-                  models_dir: str | None = None) -> tuple[str, DataFrame]:
+                  models_dir: str | None = None, results: str | None = None) -> tuple[str, DataFrame]:
     """Cross-validate the grid on the split's training rows, rank it, refit and store the best.
 
-    Returns the path of the stored model, for ``load_model`` or
-    ``score_requests``, and the leaderboard.
+    A search given the ``results`` folder of one that stopped goes on from
+    there.  Returns the path of the stored model, for ``load_model`` or
+    ``score_requests``, and the leaderboard, which is stored beside it.
     """
     grid = grid or SEARCH_GRID
     feats = Features(spark, data_dir, persist=True)
     train = feats.split.where(F.col("split") == "train")
-    preds = cross_validate(train, grid, DEFAULT_CONFIG["features"])
-    summary = search.cv_summary(search.fold_scores(preds))
+    fits = cross_validate(train, grid, DEFAULT_CONFIG["features"], results or fresh_dir(spark, "searches"))
+    summary = search.cv_summary(fits)
     board = summary.join(search.candidate_ranks(summary), "candidate_id")
     params = spark.createDataFrame(
         [(cid, fam, p.get("hidden_layer_sizes"), p.get("solver"), p.get("C"),
           p.get("n_estimators")) for cid, fam, p in grid], GRID_SCHEMA)
-    report = materialize(params.join(board, "candidate_id").select(
+    report = params.join(board, "candidate_id").select(
         "candidate_id", "family", "hidden_layer_sizes", "solver", "C", "n_estimators",
-        "mean_test_f1", "rank_test_f1", "mean_test_neg_log_loss", "rank_test_neg_log_loss"))
+        "mean_test_f1", "rank_test_f1", "mean_test_neg_log_loss", "rank_test_neg_log_loss")
     best = search.best_candidate(summary).first()["candidate_id"]
     _, family, p = next(g for g in grid if g[0] == best)
     fitted: FittedModel = fit_model(train, {**DEFAULT_CONFIG, "classifier": family,
                                             "parameters": p})
     path = f"{models_dir or work_dir(spark, 'models')}/{storage.new_version()}"
     save_model(fitted, path)
-    return path, report
+    report.write.parquet(f"{path}/leaderboard")
+    return path, spark.read.schema(report.schema).parquet(f"{path}/leaderboard")
+
+
+def search_resume(spark: SparkSession, data_dir: str, grid: list | None = None, stop_after: int = 30) -> DataFrame:
+    """A search that ends after ``stop_after`` fits and a second one that makes the rest: all fits' scores."""
+    results = fresh_dir(spark, "searches")
+    train = Features(spark, data_dir, persist=True).split.where(F.col("split") == "train")
+    cross_validate(train, grid or SEARCH_GRID, DEFAULT_CONFIG["features"], results, most=stop_after)
+    search_models(spark, data_dir, grid, results=results)
+    return storage.entries(spark, results, FITS_SCHEMA)
 
 
 # --- stages and round trips --------------------------------------------------------------

@@ -81,3 +81,20 @@ def current_note(spark: SparkSession, base: str) -> str | None:
         return None
     row = log.orderBy(F.desc("version")).select("note").first()
     return None if row is None else row["note"]
+
+
+def add_entry(rows: DataFrame, folder: str, name: str) -> None:
+    """Add a few rows to a growing table as one file that appears whole.
+
+    Every entry has a folder of its own under ``folder``, so jobs and threads
+    can add entries side by side.
+    """
+    rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+
+
+def entries(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows that ``add_entry`` has put under ``folder``; none before the first."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

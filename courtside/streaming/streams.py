@@ -1,29 +1,25 @@
 """Structured Streaming jobs over game and request feeds.
 
-All jobs are exactly-once across restarts through their checkpoint folder:
-
-* ``land_games`` writes each distinct valid game row once into a delivery
-  store (per-batch deduplication and an anti join against landed rows, one
-  logged commit per micro-batch) and sets rejected rows aside with their rule;
-* ``stream_season_stats`` keeps team-season statistics current through the
-  same store: new distinct rows fold into per-key moments and every changed
-  (Season, team) row is appended to a changelog table;
-* ``stream_labelled_pairs`` grows the labelled table: a streaming count per
-  matchup id marks an id that two distinct games share as deleted;
+All jobs are exactly-once across restarts.  Each micro-batch is an ordinary
+batch job that commits once to a store under its checkpoint's name and its
+number, so one replayed after a stop is skipped; nothing is kept in a
+streaming state store:
+
+* ``land_games`` writes each distinct valid game row once and sets rejected
+  rows aside with their rule;
+* ``stream_season_stats`` keeps team-season statistics current: new distinct
+  rows fold into per-key moments and every changed (Season, team) row is
+  appended to a changelog table;
+* ``stream_labelled_pairs`` grows the labelled table season by season; an id
+  that two distinct games come to share disappears;
 * ``stream_scores`` scores each distinct valid request once with a stored
-  model loaded when the query starts.
+  model loaded when the query starts.  Its answers are the ledger that tells
+  which requests were answered.
 
 A game may arrive years after its season and must still count, so no
-watermark is ever put on the season or day.  Deduplication can still keep
-bounded state: an exact repeat carries the same ``ingested_at`` (it is part
-of the row), so for a feed that arrives in ``ingested_at`` order a
-watermark on ``ingested_at`` with ``dedupe_delay`` (longer than the feed's
-disorder) lets the state forget rows once their copies can no longer
-arrive.  Without ``dedupe_delay`` the state keeps every distinct row (use a
-RocksDB state store for large feeds).  Changelog writes are keyed by the
-micro-batch id; a replayed micro-batch appends identical rows, and readers
-keep the newest row per key; ``compact_changelog`` periodically publishes
-that newest state as a snapshot so reads stay proportional to recent change.
+watermark is ever put on the season or day.  Readers of the changelog keep
+the newest row per key; ``compact_changelog`` periodically publishes that
+newest state as a snapshot so reads stay proportional to recent change.
 """
 
 from __future__ import annotations
@@ -32,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.functions.columns import matchup_id
 from courtside.operators import official
-from courtside.operators.games import canonical_pairs, game_violations, quarantine, valid_game
+from courtside.operators.games import game_violations, quarantine
 from courtside.operators.models import load_model, predict_proba
 from courtside.operators.pairs import attach_seeds, attach_stats, attach_teams
 from courtside.operators.requests import parse_requests
@@ -42,52 +37,30 @@ from courtside.sources import storage
 from courtside.sources.tables import GAME_COLUMNS
 from courtside.streaming.merge import (
     GAMES_DDL,
-    MOMENTS_DDL,
     DeliveryStore,
     commit_batch,
     game_moments,
-    merge_moments,
+    restate_labelled,
     stats_from_moments,
+    update_moments,
 )
 
 BATCH = "_batch"
-DELETED = "_deleted"
 AVAILABLE_NOW = {"availableNow": True}
-ARRIVAL = "_arrival"
 FEED = "games"
 LANDED = f"landed_{FEED}"
 QUARANTINE = "quarantine"
-
-
-def distinct_valid_games(games: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
-    """Each distinct valid game row once; with ``dedupe_delay``, state bounded by arrival time."""
-    valid = games.where(valid_game()).select(*GAME_COLUMNS)
-    if not dedupe_delay:
-        return valid.dropDuplicates(GAME_COLUMNS)
-    # Watermarks need a zoned timestamp; the derived column is a function of
-    # ingested_at, so adding it to the key changes no comparison.
-    timed = valid.withColumn(ARRIVAL, F.col("ingested_at").cast("timestamp")) \
-        .withWatermark(ARRIVAL, dedupe_delay)
-    return timed.dropDuplicates([*GAME_COLUMNS, ARRIVAL]).drop(ARRIVAL)
+ANSWERS = "answers"
+ANSWERS_DDL = "ID string, pred double, Season int"
 
 
 def _start(df_writer, trigger: dict | None):
     return df_writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def _changelog_sink(path: str, enrich=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = enrich(batch) if enrich else batch
-        rows.withColumn(BATCH, F.lit(batch_id)).write.mode("append").parquet(path)
-    return write
-
-
 def latest_by_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest changelog row of every key, without deleted keys or bookkeeping columns."""
-    out = _newest_rows(changelog, keys)
-    if DELETED in changelog.columns:
-        out = out.where(~F.col(DELETED)).drop(DELETED)
-    return out.drop(BATCH)
+    """The newest changelog row of every key, without bookkeeping columns."""
+    return _newest_rows(changelog, keys).drop(BATCH)
 
 
 def land_games(games: DataFrame, root: str, checkpoint: str,
@@ -108,9 +81,9 @@ def land_games(games: DataFrame, root: str, checkpoint: str,
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
 
-        def set_aside(s: DeliveryStore, attempt: str, fresh: dict) -> None:
+        def set_aside(s: DeliveryStore, attempt: str, fresh: dict, seasons: list[int]) -> None:
             quarantine(game_violations(batch)).select("rule", "n_rows", *GAME_COLUMNS) \
-                .write.parquet(s.path(QUARANTINE, attempt))
+                .withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{root}/{QUARANTINE}")
 
         try:
             commit_batch(store, {FEED: batch}, [f"{checkpoint}#{batch_id}"], set_aside)
@@ -123,15 +96,13 @@ def land_games(games: DataFrame, root: str, checkpoint: str,
 
 def landed_games(spark: SparkSession, root: str) -> DataFrame:
     """The clean table of a landing store: every committed landed row."""
-    store = DeliveryStore(spark, root)
-    rows = store.read_all(LANDED, store.commits(), GAMES_DDL)
-    return rows if rows is not None else spark.createDataFrame([], GAMES_DDL)
+    return DeliveryStore(spark, root).read(LANDED, GAMES_DDL)
 
 
-def landed_rejects(spark: SparkSession, root: str) -> DataFrame | None:
+def landed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The quarantined rows of a landing store, with each rule they break and how often they came in their batch."""
-    store = DeliveryStore(spark, root)
-    return store.read_all(QUARANTINE, store.commits(), f"rule string, n_rows long, {GAMES_DDL}")
+    known = [c.attempt for c in DeliveryStore(spark, root).commits()]
+    return spark.read.parquet(f"{root}/{QUARANTINE}").where(F.col("attempt").isin(known)).drop("attempt")
 
 
 def stream_season_stats(games: DataFrame, root: str, checkpoint: str,
@@ -149,12 +120,10 @@ def stream_season_stats(games: DataFrame, root: str, checkpoint: str,
     spark = games.sparkSession
     store = DeliveryStore(spark, root)
 
-    def on_commit(s: DeliveryStore, attempt: str, fresh: dict) -> None:
-        old = s.read_latest("moments", s.commits(), MOMENTS_DDL)
+    def on_commit(s: DeliveryStore, attempt: str, fresh: dict, seasons: list[int]) -> None:
         delta = game_moments(fresh["regular"])
-        merge_moments(old, delta).write.parquet(s.path("moments", attempt))
-        moments = spark.read.schema(MOMENTS_DDL).parquet(s.path("moments", attempt))
-        changed = moments.join(delta.select("Season", "team"), ["Season", "team"], "left_semi")
+        changed = update_moments(s, attempt, delta, seasons).join(delta.select("Season", "team"), ["Season", "team"],
+                                                                  "left_semi")
         stats_from_moments(changed).withColumn(BATCH, F.lit(len(s.commits()))) \
             .write.mode("append").parquet(f"{root}/changelog")
 
@@ -166,44 +135,54 @@ def stream_season_stats(games: DataFrame, root: str, checkpoint: str,
 
 
 def stream_labelled_pairs(tourney: DataFrame, seed_nums: DataFrame, stats: DataFrame,
-                          changelog: str, checkpoint: str, trigger: dict | None = None,
-                          dedupe_delay: str | None = None) -> StreamingQuery:
-    """Grow the labelled table as tournament rows stream in; ambiguous ids are deleted.
+                          root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Grow the labelled table as tournament rows stream in; ``current_labelled`` reads it.
 
-    ``seed_nums`` and ``stats`` are static tables joined to each micro-batch's
-    changed ids; pass them checkpointed so a micro-batch does not rebuild them.
+    ``seed_nums`` and ``stats`` are static tables joined to the seasons that a
+    micro-batch touches; pass them checkpointed so that it does not rebuild them.
     """
-    clean = distinct_valid_games(tourney, dedupe_delay)
-    pairs = canonical_pairs(clean).select(
-        matchup_id("Season", "team_a", "team_b").alias("ID"),
-        "Season", "DayNum", "team_a", "team_b", "score_a", "score_b",
-        F.col("win_team_is_low_id").cast("int").alias("result"))
-    per_id = pairs.groupBy("ID").agg(
-        F.count(F.lit(1)).alias("_games"),
-        F.max(F.struct("Season", "DayNum", "team_a", "team_b", "score_a", "score_b", "result"))
-        .alias("_row"))
+    store = DeliveryStore(tourney.sparkSession, root)
 
-    def enrich(batch: DataFrame) -> DataFrame:
-        rows = batch.select("ID", (F.col("_games") > 1).alias(DELETED), "_row.*")
-        return attach_stats(attach_seeds(rows, seed_nums), stats)
+    def grow(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(store, {"tourney": batch}, [f"{checkpoint}#{batch_id}"],
+                     lambda s, attempt, fresh, seasons: restate_labelled(s, attempt, seasons, seed_nums, stats))
 
-    return _start(per_id.writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint)
-                  .foreachBatch(_changelog_sink(changelog, enrich)), trigger)
+    return _start(tourney.writeStream.option("checkpointLocation", checkpoint).foreachBatch(grow), trigger)
 
 
 def stream_scores(spark: SparkSession, requests: DataFrame, model_path: str,
-                  seed_nums: DataFrame, stats: DataFrame, teams: DataFrame, out: str,
+                  seed_nums: DataFrame, stats: DataFrame, teams: DataFrame, root: str,
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Score each distinct valid request once, as requests arrive, with a stored model."""
+    """Score each distinct valid request once, as requests arrive, with a stored model.
+
+    The answers are stored by season, so a micro-batch compares its requests
+    with earlier answers of their own seasons only.
+    """
     model, config = load_model(spark, model_path)
-    # The batch parser applies as is: on a stream its distinct keeps each
-    # trimmed id in state, so an id is answered once however often it arrives.
-    parsed = parse_requests(requests)
-    features = attach_teams(attach_stats(attach_seeds(parsed, seed_nums), stats), teams)
-    scored = predict_proba(model, features.select("ID", *config["features"]), ["ID"])
-    return _start(scored.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", checkpoint).option("path", out), trigger)
+    store = DeliveryStore(spark, root)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        name = f"{checkpoint}#{batch_id}"
+        if store.holds([name]):
+            return
+        asked = parse_requests(batch).persist()
+        try:
+            seasons = sorted(r[0] for r in asked.select("Season").distinct().collect())
+            new = asked.join(store.read(ANSWERS, ANSWERS_DDL, seasons).select("ID"), "ID", "left_anti")
+            features = attach_teams(attach_stats(attach_seeds(new, seed_nums), stats), teams)
+            attempt = storage.new_version()
+            store.write(ANSWERS, attempt, predict_proba(
+                model, features.select("ID", "Season", *config["features"]), ["ID", "Season"]))
+        finally:
+            asked.unpersist()
+        store.record(attempt, [name], seasons)
+
+    return _start(requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(answer), trigger)
+
+
+def answered_requests(spark: SparkSession, root: str) -> DataFrame:
+    """``ID`` and ``pred`` of every request answered so far."""
+    return DeliveryStore(spark, root).read(ANSWERS, ANSWERS_DDL).select("ID", "pred")
 
 
 def stream_official_results(messages: DataFrame, root: str, checkpoint: str,

@@ -8,6 +8,7 @@ from courtside.operators import checks, features, games, reports, requests, seed
 from courtside.operators.pairs import TOURNEY_LABELS_SQL
 from courtside.plans import benchmark, incremental, modeling, pipeline, tables
 from courtside.plans import sql as plan_sql
+from courtside.streaming import merge
 from tests.conftest import duck, odd_dir, rows_of, sql_rows
 
 CASES = {
@@ -62,7 +63,7 @@ CASES = {
         reports.SEED_LINE_UPSETS_TAIL_SQL, **plan_sql.labelled_ctes())),
     "team_season_stats_merge": (incremental.team_season_stats_merge, games.TEAM_SEASON_STATS_SQL),
     "labelled_pairs_merge": (incremental.labelled_pairs_merge, plan_sql.with_ctes(
-        "SELECT " + ", ".join(incremental.LABELLED_MERGE_COLUMNS) + " FROM lp",
+        "SELECT " + ", ".join(merge.LABELLED_COLUMNS) + " FROM lp",
         **plan_sql.labelled_ctes())),
 }
 

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators import checks
+from courtside.operators.features import DEFAULT_CONFIG
 from courtside.operators.models import load_config, load_model
-from courtside.plans import modeling, pipeline, tables
+from courtside.plans import modeling, pipeline, register, tables
+from courtside.plans.tables import Features
 from courtside.session import fresh_dir
 from courtside.sources import storage
 from courtside.sources.tables import Inputs
+from tests.conftest import rows_of
 
 
 def test_build_datasets_laws(spark, small_dir):
@@ -65,6 +70,48 @@ def test_submission_covers_every_request(spark, small_dir):
     assert sub.where((F.col("pred") <= 0) | (F.col("pred") >= 1)).count() == 0
 
 
+def test_a_stopped_search_goes_on_where_it_ended(spark, small_dir):
+    grid = [(1, "LogisticRegression", {"C": 1.0}), (2, "LogisticRegression", {"C": 10.0})]
+    results = fresh_dir(spark, "searches")
+    train = Features(spark, small_dir, persist=True).split.where("split = 'train'")
+
+    def fits(most=None):
+        rows = pipeline.cross_validate(train, grid, DEFAULT_CONFIG["features"], results, most).collect()
+        return {(r["candidate_id"], r["fold"]): r for r in rows}
+
+    first = fits(3)
+    assert len(first) == 3 and {r["attempt"] for r in first.values()} == {1}
+    _, board = pipeline.search_models(spark, small_dir, grid, fresh_dir(spark, "models"), results)
+    second = fits()
+    assert len(second) == 8 and all(second[k] == r for k, r in first.items())
+    assert {r["attempt"] for k, r in second.items() if k not in first} == {2}
+    whole = pipeline.search_models(spark, small_dir, grid, fresh_dir(spark, "models"))[1]
+    assert rows_of(board) == rows_of(whole)
+
+
+def test_runs_are_registered_and_the_best_is_found_again(spark, small_dir):
+    root, feats = fresh_dir(spark, "register"), Features(spark, small_dir, persist=True)
+    with pytest.raises(FileNotFoundError):
+        register.load_best_run(spark, root)
+    plain = [e for e in register.valid_experiments(feats.inputs.experiments)
+             if e["classifier"] == "LogisticRegression"][:2]
+    ids = [register.register_run(spark, root, feats.labelled, e, season) for season in (2010, 2015) for e in plain]
+    runs = {r["run_id"]: r for r in register.list_runs(spark, root).collect()}
+    assert set(runs) == set(ids) and [runs[i]["last_season"] for i in ids] == [2010, 2010, 2015, 2015]
+    for r in runs.values():
+        assert r["rank"] == 1 + sum(o["log_loss"] < r["log_loss"] for o in runs.values())
+        assert r["n_fit"] == feats.labelled.where(F.col("Season") <= r["last_season"]).count()
+    run_id, model, config = register.load_best_run(spark, root)
+    assert runs[run_id]["rank"] == 1 and config["features"] == runs[run_id]["features"]
+    assert model.transform(feats.labelled.limit(3)).count() == 3
+
+
+def test_an_enrichment_that_changes_the_number_of_rows_is_refused(spark):
+    assert checks.enriched(spark.range(5), lambda df: df.withColumn("x", F.lit(1)), "kept").count() == 5
+    with pytest.raises(ValueError, match="5 rows became 4"):
+        checks.enriched(spark.range(5), lambda df: df.where("id > 0"), "lost")
+
+
 def test_small_grid_ranks_agree_with_means(spark, small_dir):
     grid = [(1, "MLPClassifier", {"hidden_layer_sizes": [4], "solver": "lbfgs"}),
             (2, "LogisticRegression", {"C": 1.0}),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 from functools import reduce
 
@@ -105,8 +107,7 @@ def test_publish_exposes_only_committed_versions(spark):
 def test_merge_is_resumable_and_reapplying_is_harmless(spark, small_dir):
     games_df = Inputs(spark, small_dir).regular_games
     root = fresh_dir(spark, "merge")
-    deliveries = incremental.daily_deliveries(games_df)
-    days = sorted(r[0] for r in deliveries.select("batch").distinct().collect())
+    days = sorted(r[0] for r in games_df.select(F.date_format("ingested_at", "yyyy-MM-dd")).distinct().collect())
     first_half = games_df.where(F.date_format("ingested_at", "yyyy-MM-dd") <= days[len(days) // 2])
     incremental.merge_team_season_stats(spark, root, first_half, per_commit=len(days))
     n_commits = len(incremental.DeliveryStore(spark, root).commits())
@@ -117,6 +118,27 @@ def test_merge_is_resumable_and_reapplying_is_harmless(spark, small_dir):
     assert len(incremental.DeliveryStore(spark, root).commits()) > n_commits
 
 
+def test_a_commit_writes_only_the_seasons_it_touches(spark):
+    # Two made-up seasons; a later delivery adds a game to the second one.
+    rows = [(s, 10 + i, 1101 + i, 70 + i, 1105, 60, "H", 0, dt.datetime(2022, 5, 1 + s - 2020)) for s in (2020, 2021)
+            for i in range(3)]
+    late = [(2021, 99, 1101, 90, 1102, 50, "N", 0, dt.datetime(2022, 6, 1))]
+    early, both = (spark.createDataFrame(r, GAMES_SCHEMA) for r in (rows, rows + late))
+    root = fresh_dir(spark, "merge")
+
+    def files(table) -> set[str]:
+        return {f for f in table.inputFiles() if "Season=2020" in f}
+
+    before = files(incremental.merge_team_season_stats(spark, root, early, per_commit=10))
+    after = incremental.merge_team_season_stats(spark, root, both, per_commit=10)
+    assert files(after) == before and len(before) == 1
+    newest = incremental.DeliveryStore(spark, root).commits()[-1]
+    assert newest.seasons == [2021]
+    written = glob.glob(f"{root.removeprefix('file:')}/*/attempt={newest.attempt}/Season=*")
+    assert written and all(w.endswith("Season=2021") for w in written)
+    assert rows_of(after) == rows_of(games.team_season_stats(both))
+
+
 def test_stream_restart_counts_every_row_once(spark, small_dir):
     games_df = Inputs(spark, small_dir).regular_games
     feed = fresh_dir(spark, "feed")
@@ -169,6 +191,7 @@ def _game_feed_batch(spark, path, rows):
 def test_labelled_stream_deletes_an_id_that_becomes_ambiguous(spark):
     from courtside.operators.seeds import seed_numbers
     from courtside.sources.tables import SEEDS_SCHEMA
+    from courtside.streaming.merge import DeliveryStore, current_labelled
     from courtside.streaming.streams import stream_labelled_pairs
 
     # Tournament games, seeds and season statistics made up for the test.
@@ -182,16 +205,14 @@ def test_labelled_stream_deletes_an_id_that_becomes_ambiguous(spark):
     source = spark.readStream.schema(GAMES_SCHEMA).option("maxFilesPerTrigger", 1)
     _game_feed_batch(spark, feed, [(2021, 136, 1101, 80, 1102, 60, "N"),
                                    (2021, 137, 1103, 70, 1101, 65, "N")])
-    stream_labelled_pairs(source.parquet(feed), seeds_df, stats, f"{out}/log",
-                          f"{out}/ck", dedupe_delay="1 day").awaitTermination()
-    first = {r["ID"] for r in latest_by_key(spark.read.parquet(f"{out}/log"), ["ID"]).collect()}
+    stream_labelled_pairs(source.parquet(feed), seeds_df, stats, f"{out}/store", f"{out}/ck").awaitTermination()
+    first = {r["ID"] for r in current_labelled(DeliveryStore(spark, f"{out}/store")).collect()}
     assert first == {"2021_1101_1102", "2021_1101_1103"}
     # A second, different game of the same pair and season arrives later, plus a repeat.
     _game_feed_batch(spark, feed, [(2021, 140, 1102, 75, 1101, 70, "N"),
                                    (2021, 137, 1103, 70, 1101, 65, "N")])
-    stream_labelled_pairs(source.parquet(feed), seeds_df, stats, f"{out}/log",
-                          f"{out}/ck", dedupe_delay="1 day").awaitTermination()
-    cur = latest_by_key(spark.read.parquet(f"{out}/log"), ["ID"]).collect()
+    stream_labelled_pairs(source.parquet(feed), seeds_df, stats, f"{out}/store", f"{out}/ck").awaitTermination()
+    cur = current_labelled(DeliveryStore(spark, f"{out}/store")).collect()
     assert [(r["ID"], r["result"], r["team_a_seed_num"]) for r in cur] == \
         [("2021_1101_1103", 0, 1)]
 
@@ -200,7 +221,7 @@ def test_request_stream_scores_each_id_once(spark, small_dir):
     from courtside.operators.features import DEFAULT_CONFIG
     from courtside.operators.models import fit_model, save_model
     from courtside.plans.tables import Features
-    from courtside.streaming.streams import stream_scores
+    from courtside.streaming.streams import answered_requests, stream_scores
 
     feats = Features(spark, small_dir, persist=True)
     model_path = fresh_dir(spark, "models")
@@ -216,5 +237,9 @@ def test_request_stream_scores_each_id_once(spark, small_dir):
         .parquet(feed)
     stream_scores(spark, source.parquet(feed), model_path, feats.seed_nums, feats.stats,
                   feats.inputs.teams, out, f"{out}_ck").awaitTermination()
-    got = spark.read.parquet(out).collect()
+    got = answered_requests(spark, out).collect()
     assert sorted(r["ID"] for r in got) == sorted(ids)
+    # A query that starts anew on the same answers asks for nothing twice either.
+    stream_scores(spark, source.parquet(feed), model_path, feats.seed_nums, feats.stats,
+                  feats.inputs.teams, out, f"{out}_other").awaitTermination()
+    assert answered_requests(spark, out).count() == len(ids)

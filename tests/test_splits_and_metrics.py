@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import pytest
@@ -37,6 +38,19 @@ def test_folds_are_balanced_per_class(spark):
         {(r["ID"], r["fold"]) for r in again.collect()}
 
 
+def test_cuts_equal_those_of_a_full_sort(spark, monkeypatch):
+    monkeypatch.setattr(splits, "SMALL_BUCKET", 1)  # counts go on down to single rows
+    for n in (0, 1, 3, 6000):
+        pool = _pool(spark, n, 3)
+        place = {r["ID"]: hashlib.md5(f"7:{r['ID']}".encode()).hexdigest() for r in pool.collect()}
+        got = splits.stratified_folds(pool).collect()
+        for label in (0, 1):
+            order = sorted((r["ID"] for r in got if r["result"] == label), key=place.get)
+            ends = [len(order) * i // 4 for i in range(1, 4)]
+            assert {r["ID"]: r["fold"] for r in got if r["result"] == label} == \
+                {i: sum(at >= e for e in ends) for at, i in enumerate(order)}
+
+
 def _scored(spark, cells):
     rows = []
     for (y, p), n in cells.items():
