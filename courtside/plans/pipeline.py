@@ -160,7 +160,8 @@ def score_requests(spark: SparkSession, model_path: str, requested: DataFrame,
                                       T.StructField("pred", T.DoubleType())]))
 
 
-def _store_default_model(spark: SparkSession, train: DataFrame) -> str:
+def store_default_model(spark: SparkSession, train: DataFrame) -> str:
+    """Fit the default model and store it; returns its path."""
     fitted = fit_model(train, DEFAULT_CONFIG)
     path = f"{work_dir(spark, 'models')}/{storage.new_version()}"
     save_model(fitted, path)
@@ -168,7 +169,7 @@ def _store_default_model(spark: SparkSession, train: DataFrame) -> str:
 
 
 def _score_with_default_model(spark: SparkSession, feats: Features) -> DataFrame:
-    model_path = _store_default_model(spark, fit_rows(feats.labelled))
+    model_path = store_default_model(spark, fit_rows(feats.labelled))
     model_id = model_path.rsplit("/", 1)[-1]
     return score_requests(spark, model_path, feats.requested,
                           f"{work_dir(spark, 'submissions')}/{model_id}")
@@ -193,7 +194,7 @@ def raw_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     base = f"{out}/s1"
     train = read_published(spark, base, "training_data", LABELLED_SCHEMA)
     test = read_published(spark, base, "test_data", requested_schema())
-    model_path = _store_default_model(spark, train)
+    model_path = store_default_model(spark, train)
     model_id = model_path.rsplit("/", 1)[-1]
     return score_requests(spark, model_path, test, f"{work_dir(spark, 'submissions')}/{model_id}")
 
