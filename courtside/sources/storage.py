@@ -83,6 +83,25 @@ def current_note(spark: SparkSession, base: str) -> str | None:
     return None if row is None else row["note"]
 
 
+def located(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme of the file system where Spark keeps it.
+
+    For code that opens files itself: a path without a scheme means Spark's
+    default file system, not the local disk.  Spark tells by a small table.
+    """
+    if "://" in folder:
+        return folder
+    mark = f"{folder}/_location"
+    spark.range(1).write.mode("append").parquet(mark)
+    return spark.read.parquet(mark).inputFiles()[0].rpartition("/_location/")[0]
+
+
+def arrow_uri(uri: str) -> str:
+    """The same place as Arrow names it: it knows S3 by one scheme only."""
+    scheme, _, rest = uri.partition("://")
+    return f"s3://{rest}" if scheme in ("s3a", "s3n") else uri
+
+
 def add_entry(rows: DataFrame, folder: str, name: str) -> None:
     """Add a few rows to a growing table as one file that appears whole.
 
