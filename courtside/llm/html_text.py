@@ -6,6 +6,7 @@ import functools
 import itertools
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -38,13 +39,14 @@ class Blocks(HTMLParser):
         self.count: Counter[str] = Counter()  # open elements per tag
         self.text: list[str] = []
         self.path: list[str] = []
+        self.begun = False  # whether the block holds more than white space
         self.silent = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.found.append((self.path, text))
-        self.text = []
+        self.text, self.begun = [], False
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -79,7 +81,8 @@ class Blocks(HTMLParser):
     def handle_data(self, data):
         if self.silent or not data:
             return
-        if not self.text or not "".join(self.text).strip():
+        if not self.begun:
+            self.begun = not data.isspace()
             around = self.open if len(self.open) <= 16 else self.open[:8] + self.open[-8:]
             self.path = [name for _, names in around for name in names]
         self.text.append(data)
@@ -147,26 +150,27 @@ class BlockTagger:
         x = np.concatenate([*parts, size.reshape(-1, 1)], 1)
         return x.reshape(*size.shape[:2], -1), counts
 
-    def run(self, side, x, mask):
-        """Hidden states of one direction, and what its training step needs."""
+    def run(self, side, x, mask, trace: dict | None = None):
+        """Hidden states of one direction; what a training step needs goes to ``trace``."""
         w, (n, steps, width) = self.w[side], x.shape
         given = x @ w[:width] + w[-1]
-        h, c, out, trace = np.zeros((n, HIDDEN)), np.zeros((n, HIDDEN)), np.zeros((n, steps, HIDDEN)), {}
+        h, c, out = np.zeros((n, HIDDEN)), np.zeros((n, HIDDEN)), np.zeros((n, steps, HIDDEN))
         for t in range(steps) if side == "ahead" else range(steps - 1, -1, -1):
             z = given[:, t] + h @ w[width:-1]
             i, f, o = (squash(z[:, k * HIDDEN:(k + 1) * HIDDEN]) for k in range(3))
             g, m = np.tanh(z[:, 3 * HIDDEN:]), mask[:, t, None]
             new = f * c + i * g
-            trace[t] = (i, f, o, g, c, new, h)
+            if trace is not None:
+                trace[t] = (i, f, o, g, c, new, h)
             c, h = np.where(m, new, c), np.where(m, o * np.tanh(new), h)
             out[:, t] = h
-        return out, trace
+        return out
 
     def scores(self, pages: list) -> list[np.ndarray]:
         """Probability that each block is main text, page by page."""
         paths, words, size, mask = padded(pages)
         x, _ = self.inputs(paths, words, size)
-        states = np.concatenate([self.run("ahead", x, mask)[0], self.run("back", x, mask)[0], x], 2)
+        states = np.concatenate([self.run("ahead", x, mask), self.run("back", x, mask), x], 2)
         p = squash(states @ self.w["out"] + self.w["bias"])
         return [p[i, :len(page)] for i, page in enumerate(pages)]
 
@@ -174,8 +178,8 @@ class BlockTagger:
         """Gradient of the mean cross-entropy, by back-propagation through both directions."""
         paths, words, size, mask = padded(pages)
         x, many = self.inputs(paths, words, size)
-        runs = {side: self.run(side, x, mask) for side in ("ahead", "back")}
-        states = np.concatenate([runs["ahead"][0], runs["back"][0], x], 2)
+        traces: dict[str, dict] = {"ahead": {}, "back": {}}
+        states = np.concatenate([*(self.run(side, x, mask, trace) for side, trace in traces.items()), x], 2)
         truth = np.zeros(mask.shape)
         for i, y in enumerate(labels):
             truth[i, :len(y)] = y
@@ -184,7 +188,7 @@ class BlockTagger:
         back = error[:, :, None] * self.w["out"]
         dx, width = back[:, :, 2 * HIDDEN:].copy(), x.shape[2]
         for s, side in enumerate(("ahead", "back")):
-            w, trace, dw = self.w[side], runs[side][1], np.zeros_like(self.w[side])
+            w, trace, dw = self.w[side], traces[side], np.zeros_like(self.w[side])
             dh, dc = np.zeros((len(x), HIDDEN)), np.zeros((len(x), HIDDEN))
             for t in list(trace)[::-1]:
                 i, f, o, g, before, new, h = trace[t]
@@ -234,6 +238,18 @@ def trained_tagger(pages: int = 1500, seed: int = 1) -> BlockTagger:
     return tagger
 
 
+def batches(lengths: dict[int, int], most: int = 32, cells: int = 16_384) -> Iterator[list[int]]:
+    """Group pages of similar length, so that few pages or few blocks are padded together."""
+    some: list[int] = []
+    for i in sorted(lengths, key=lengths.get):
+        if some and (len(some) == most or (len(some) + 1) * lengths[i] > cells):
+            yield some
+            some = []
+        some.append(i)
+    if some:
+        yield some
+
+
 def extract(pages: DataFrame, tagger: BlockTagger | None = None) -> DataFrame:
     """Add ``text``, the main text of each page's ``html``; all other columns but ``html`` stay.
 
@@ -249,8 +265,7 @@ def extract(pages: DataFrame, tagger: BlockTagger | None = None) -> DataFrame:
         out = [""] * len(html)
         for low in range(0, len(html), 256):
             found = {i: blocks(html.iloc[i]) for i in range(low, min(low + 256, len(html)))}
-            order = sorted((i for i in found if found[i]), key=lambda i: len(found[i]))
-            for some in (order[i:i + 32] for i in range(0, len(order), 32)):
+            for some in batches({i: len(page) for i, page in found.items() if page}):
                 for i, p in zip(some, tagger.scores([features(found[i]) for i in some])):
                     out[i] = " ".join(text for (_, text), main in zip(found[i], p > 0.5) if main)
         return pd.Series(out)
