@@ -233,8 +233,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             .select("doc", "text_key", "number"))
 
 
-def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, plus ``lines_removed``.
+def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, count: str | None = "lines_removed") -> DataFrame:
+    """``docs`` with repeated lines taken out of ``text`` and their number in the column ``count``, if named.
 
     The first of each set of similar lines stays.  Other lines, other columns
     and null texts are unchanged; a text whose every line repeats becomes empty.
@@ -244,8 +244,8 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFram
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone["_gone"], i))
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc"]) & (F.xxhash64(docs["text"]) == gone["text_key"]), "left")
     text = F.when(gone["_gone"].isNull(), docs["text"]).otherwise(F.array_join(kept, "\n")).alias("text")
-    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns],
-                         F.coalesce(F.array_size(gone["_gone"]), F.lit(0)).alias("lines_removed"))
+    removed = [F.coalesce(F.array_size(gone["_gone"]), F.lit(0)).alias(count)] if count else []
+    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns if c != count], *removed)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.common import read, stored
 from courtside.session import fresh_dir
+from courtside.sources.storage import arrow_uri, located
 
 SMALLEST_REVISIT = 100
 CHUNK = 1 << 20
@@ -95,7 +96,7 @@ def inflated(source) -> Iterator[bytes]:
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder on any storage that executors share."""
-    system, path = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+    system, path = fs.FileSystem.from_uri(arrow_uri(folder))
     system.create_dir(path, recursive=True)
     return system, path
 
@@ -107,6 +108,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     task writes a file of its own, and only finished ones are named in the
     result.
     """
+    folder = located(pages.sparkSession, folder)
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(frames):
@@ -134,6 +136,8 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     beside it, and a sidecar ``<name>.idx`` lists ``offset length record-id``,
     so that any record can be read alone.  Returns the new archives' names.
     """
+    folder = located(archives.sparkSession, folder)
+
     def rewrite(frames):
         system, path = open_folder(folder)
         for frame in frames:
@@ -161,6 +165,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     url, html``.  Size and digest of a response are measured on its payload; a
     revisit has those of the payload that it refers to, and no html.
     """
+    folder = located(archives.sparkSession, folder)
     number = lambda uri: int(uri[10:-1]) if uri and uri[10:-1] else None
     schema = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long, url string, html string")
@@ -203,6 +208,7 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     Null html is an empty payload.  Of equal payloads of 100 bytes or more only
     the one with the smallest ``page_id`` is stored; the others refer to it.
     """
+    folder = located(pages.sparkSession, folder)
     repeats = roles(pages).withColumnRenamed("page_id", "_page")
     html = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     given = pages.select("page_id", "url", "html")

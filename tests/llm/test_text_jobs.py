@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import os
 import random
+import time
 import unicodedata
 import zlib
 from collections import Counter
@@ -16,9 +17,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtside.llm import (bit_slices, graph_search, html_layouts, html_text, importance, line_dedup, mixing,
+import corpus_pipeline
+from courtside.llm import (bit_slices, common, graph_search, html_layouts, html_text, importance, line_dedup, mixing,
                            order_minhash, packing, tokens, warc)
 from courtside.session import fresh_dir
+from courtside.sources import storage
 
 DOCS = "doc_id long, text string, source string, first string, _gone string"
 VOCABULARY = ["".join(random.Random(i).choices("abcdefgh", k=2 + i % 6)) for i in range(400)]
@@ -278,6 +281,45 @@ def test_end_tag_closes_past_any_number_of_open_elements():
         assert found[-1] == (["footer"], "me") and len(found) == (301 if seen else 1)
 
 
+def test_long_pages_take_time_and_memory_in_proportion():
+    start = time.process_time()
+    (path, text), = html_text.blocks("<p>" + "<b> </b>" * 32_000 + "end</p>")
+    assert text == "end" and path == ["p"] and time.process_time() - start < 2
+    lengths = {i: 5 for i in range(100)} | {100: 30_000, 101: 9000}
+    groups = list(html_text.batches(lengths))
+    assert sorted(i for g in groups for i in g) == list(range(102)) and groups[-2:] == [[101], [100]]
+
+
+def test_archive_folders_are_found_where_spark_keeps_them(spark, tmp_path):
+    assert storage.located(spark, str(tmp_path)) == f"file://{tmp_path}"
+    assert storage.located(spark, "s3a://bucket/x") == "s3a://bucket/x"
+    assert storage.arrow_uri("s3a://bucket/x") == "s3://bucket/x" and storage.arrow_uri("hdfs://a/b") == "hdfs://a/b"
+
+
+def test_pipeline_keeps_one_of_each_text_and_packs_it(spark, tmp_path):
+    texts = {i: "\n".join(" ".join(prose(30, 50 * i + k)) for k in range(4)) for i in range(80)}
+    texts |= {100 + i: texts[i].replace("\n", " ") + " more" for i in range(5)} | {200: None, 201: ""}
+    bad = {300 + i: " ".join(w + " %%%" for w in prose(100, 9000 + i)) for i in range(20)}
+    rows = [(i, t, "s", i) for i, t in (texts | bad).items()]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lines_removed long") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 300)) for i in [*range(40), *range(300, 320, 2)]], "doc_id long, quality int") \
+        .write.parquet(f"{tmp_path}/labels.parquet")
+    docs, kept = common.read(spark, str(tmp_path), "documents"), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = common.stored(stage(spark, docs, str(tmp_path)))
+        assert docs.columns == ["doc_id", "text", "source", "lines_removed"]
+        kept[name] = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert not kept["quality"].keys() & bad.keys() and len(kept["quality"].keys() & set(range(80))) >= 78
+    once = kept["near duplicates"]
+    assert not once.keys() & set(range(100, 105)) and len(once.keys() & set(range(80))) >= 78
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("n")).collect()
+    plain = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    for r in pieces:
+        tokens_in = len(plain.encode(once[r["doc_id"]] or "", add_special_tokens=False).ids) + 1
+        assert r["doc_tokens"] == tokens_in and r["n"] in (tokens_in, 2 * tokens_in)
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
