@@ -22,7 +22,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines that repeat an earlier line go; every document stays, ``n_chars`` follows its text."""
-    cleaned = without_repeated_lines(docs).drop("lines_removed")
+    cleaned = without_repeated_lines(docs, count=None)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
