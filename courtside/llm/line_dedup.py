@@ -6,14 +6,64 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import bit_filter, held, read, stored, whole_groups, words
+from courtside.llm.common import bit_filter, held, mixed, read, stored, whole_groups
 from courtside.llm.tokens import small_batches
 
 LEVELS = 1 << 16
 BITS = ["b0", "b1", "b2", "b3"]
+BLOCK = 1 << 20  # rows that share a token and are searched in one piece
+ENTRY = np.dtype([("token", "<u8"), ("size", "<i4"), ("place", "<i4"), ("line", "<u8"), ("b0", "<u8"), ("b1", "<u8")])
+
+STEP = 1 << 16
+_BASE = 0x9E3779B97F4A7C15
+with np.errstate(over="ignore"):
+    POWERS, INVERSES = (np.cumprod(np.r_[np.uint64(1), np.full(STEP, x, np.uint64)]) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+CODES = mixed(np.arange(1, 257, dtype=np.uint64), 3)
+CODES[[*range(9, 14), *range(28, 33)]] = 0  # white space
+
+
+def line_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Words of each line, split at white space, as 64-bit hashes: ``(starts, hashes)``.
+
+    Hashes are polynomials of a word's bytes, summed over the whole buffer
+    in steps of fixed size, so no word becomes an object of its own.
+    """
+    if not pc.any(pc.greater(pc.binary_length(lines), 0)).as_py():
+        return np.zeros(len(lines) + 1, np.int64), np.zeros(0, np.uint64)
+    offsets = np.frombuffer(lines.buffers()[1], np.int32)[lines.offset:lines.offset + len(lines) + 1]
+    data = np.frombuffer(lines.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets.astype(np.int64) - offsets[0]
+    wide = np.flatnonzero((data == 0xC2) | (data == 0xE1) | (data == 0xE2) | (data == 0xE3))
+    if len(wide):
+        data = data.copy()
+        for space in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000":
+            code = space.encode()
+            at = wide[wide + len(code) <= len(data)]
+            for i, byte in enumerate(code):
+                at = at[data[at + i] == byte]
+            for i in range(len(code)):
+                data[at + i] = 32
+    letter = (CODES != 0)[data]
+    first = letter.copy()
+    first[1:] &= ~letter[:-1]
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    first[edges] = letter[edges]
+    starts = np.flatnonzero(first)
+    hashes, high = np.zeros(len(starts), np.uint64), np.uint64(1)
+    with np.errstate(over="ignore"):
+        for at in range(0, len(data), STEP):
+            part = CODES[data[at:at + STEP]]
+            part *= POWERS[:len(part)]
+            a, b = max(np.searchsorted(starts, at, "right") - 1, 0), np.searchsorted(starts, at + STEP)
+            if a < b:
+                hashes[a:b] += np.add.reduceat(part, np.maximum(starts[a:b] - at, 0)) * high
+            high *= POWERS[STEP]
+        back = np.cumprod(np.r_[np.uint64(1), np.full(len(data) // STEP, INVERSES[STEP], np.uint64)])
+        hashes *= INVERSES[starts % STEP] * back[starts // STEP]
+    return np.searchsorted(starts, offsets), mixed(hashes, 4)
 
 
 def split_lines(texts: pa.Array):
@@ -30,17 +80,19 @@ def split_lines(texts: pa.Array):
 def token_sets(lines: pa.Array, levels: np.ndarray):
     """Distinct tokens of each line, rarest first: ``(starts, tokens)``.
 
-    A token's first byte is its level of frequency and the rest its hash, so
-    numeric order is the order of rarity, the same for every line.
+    A token has 54 bits: its level of frequency, then its hash, so numeric
+    order is the order of rarity, the same for every line.  Lines are sorted
+    1,024 at a time, with a line's number in the ten bits that are left.
     """
-    starts, hashes = words(lines)
-    tokens = levels[hashes % np.uint64(LEVELS)] << np.uint64(55) | hashes >> np.uint64(9)
-    owner = np.repeat(np.arange(len(lines)), np.diff(starts))
-    order = np.lexsort((tokens, owner))
-    owner, tokens = owner[order], tokens[order]
+    starts, hashes = line_words(lines)
+    tokens = levels[hashes >> np.uint64(48)] << np.uint64(46) | hashes >> np.uint64(18)
+    tokens |= np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(54), np.diff(starts))
+    for at in range(0, len(lines), 1024):
+        tokens[starts[at]:starts[min(at + 1024, len(lines))]].sort()
     new = np.ones(len(tokens), bool)
-    new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
-    return np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(lines)))]), tokens[new]
+    new[1:] = tokens[1:] != tokens[:-1]
+    new[starts[:-1][np.diff(starts) > 0]] = True
+    return np.concatenate([[0], np.cumsum(new)])[starts], tokens[new] & np.uint64((1 << 54) - 1)
 
 
 def parity(starts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -70,80 +122,134 @@ def may_match(size, place, bits, i, j, similarity: float) -> np.ndarray:
             & (np.bitwise_count(bits[i] ^ bits[j]).sum(1, dtype=int) <= both - 2 * common))
 
 
-def frequency_levels(docs: DataFrame) -> np.ndarray:
-    """Level of frequency per token bucket, from the counts of all tokens: a table of fixed size."""
+def matchable(a: str, b: str, similarity: float, bits: list[str]) -> Column:
+    """``may_match`` for two rows of a join."""
+    size, place = ([F.col(f"{side}.{name}") for side in (a, b)] for name in ("size", "place"))
+    both = size[0] + size[1]
+    common = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
+    differing = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in bits)
+    return ((F.least(*size) >= F.greatest(*size) * similarity - 1e-9) & (differing <= both - 2 * common)
+            & (F.least(*place) + F.least(size[0] - place[0], size[1] - place[1]) >= common))
+
+
+def token_counts(docs: DataFrame) -> np.ndarray:
+    """Occurrences of all tokens by the first 16 bits of their hashes: a table of fixed size."""
     def count(batches):
         sums = np.zeros(LEVELS, np.int64)
         for b in small_batches(batches):
-            sums += np.bincount((words(b.column(0), lower=True)[1] % np.uint64(LEVELS)).astype(np.int64), minlength=LEVELS)
+            sums += np.bincount((line_words(pc.utf8_lower(pc.fill_null(b.column(0), "")))[1] >> np.uint64(48)).astype(np.int64), minlength=LEVELS)
         at = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at])], ["bucket", "n"])
 
-    counts = (docs.select("text").mapInArrow(count, "bucket long, n long")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
-    levels = np.zeros(LEVELS, np.uint64)
-    levels[counts["bucket"]] = np.minimum(255, 8 * np.log2(counts["n"].astype(float))).astype(np.uint64)
-    return levels
+    found = (docs.select("text").mapInArrow(count, "bucket long, n long")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(LEVELS, np.int64)
+    counts[found["bucket"]] = found["n"]
+    return counts
+
 
+def frequency_levels(counts: np.ndarray) -> np.ndarray:
+    """Level of frequency, from 0 to 255, of each entry of ``token_counts``."""
+    return np.minimum(255, 5 * np.log2(np.maximum(counts, 1))).astype(np.uint64)
 
-def partnered_lines(docs: DataFrame, levels: np.ndarray, similarity: float) -> list[np.ndarray]:
+
+def partnered(rows: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(copied, rows, found)``: lines with exact copies, the distinct rows, and which of them have a possible match.
+
+    Rows are ordered by token and size; each looks both ways for the first
+    row of its token that passes the filters.
+    """
+    rows = rows[np.lexsort((rows["line"], rows["size"], rows["token"]))]
+    twin = (rows["token"][1:] == rows["token"][:-1]) & (rows["line"][1:] == rows["line"][:-1])
+    copied = np.unique(rows["line"][1:][twin])
+    rows = rows[np.concatenate([[True], ~twin])]
+    token, size, place = rows["token"], rows["size"].astype(np.int64), rows["place"]
+    bits = np.stack([rows["b0"], rows["b1"]], 1)
+    found = np.zeros(len(rows), bool)
+    for way in (1, -1):
+        seek, lag = np.flatnonzero(~found), way
+        while len(seek):
+            other = seek + lag
+            inside = (other >= 0) & (other < len(token))
+            seek, other = seek[inside], other[inside]
+            near = ((token[seek] == token[other])
+                    & (np.minimum(size[seek], size[other]) >= similarity * np.maximum(size[seek], size[other]) - 1e-9))
+            seek, other = seek[near], other[near]
+            hit = may_match(size, place, bits, seek, other, similarity)
+            found[seek[hit]] = found[other[hit]] = True
+            seek, lag = seek[~hit], lag + way
+    return copied, rows, found
+
+
+def partnered_lines(docs: DataFrame, counts: np.ndarray, similarity: float, block: int = BLOCK) -> list[np.ndarray]:
     """Bit filters of the lines that have exact copies, and of those with a possible near match.
 
-    Each line sends its rarest tokens, with size and parity bits, to the
-    token's partition.  Rows there are ordered by size, and a line counts as
+    Each line sends its rarest tokens, with size and parity bits, to where
+    the token's rows meet; rows travel packed, many to a value.  A line counts as
     partnered at the first other line that passes the filters.  Most lines
     have none, and only partnered ones are looked at again.
+
+    A token that occurs more than ``block`` times is split by line into
+    blocks.  Rows that find no partner in their own block are then joined
+    with all rows of the token, so the split loses no match.
     """
-    known = docs.sparkSession.sparkContext.broadcast(levels)
+    known = docs.sparkSession.sparkContext.broadcast((frequency_levels(counts), np.maximum(1, -(-counts // block)).astype(np.uint64)))
+    groups = np.uint64(max(1, int(counts.sum()) // block))
+
+    def blocks_of(tokens):
+        return known.value[1][(tokens >> np.uint64(30) & np.uint64(LEVELS - 1))]
 
     def prefixes(batches):
         for b in small_batches(batches):
             _, _, lines, hashes = split_lines(b.column(0))
             once, first, count = np.unique(hashes, return_index=True, return_counts=True)
-            starts, tokens = token_sets(lines.take(pa.array(first)), known.value)
+            starts, tokens = token_sets(lines.take(pa.array(first)), known.value[0])
             size = np.diff(starts)
             four = parity(starts, tokens)
             bits = four[:, :2] ^ four[:, 2:]  # folded to 128 bits, as every line sends them
             take = np.where(size > 0, prefix_length(size, similarity), 0)
             row = np.repeat(np.arange(len(once)), take)
             place = np.arange(len(row)) - np.repeat(np.cumsum(take) - take, take)
-            token = tokens[starts[row] + place].astype(np.uint32).view(np.int32)  # 32 bits are enough to meet
             twice = np.repeat(np.arange(len(row)), np.minimum(count[row], 2))  # copies in this batch: two stand for all
-            row, token, place = row[twice], token[twice], place[twice].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token), pa.array(size[row].astype(np.int32)), pa.array(place),
-                 pa.array((once[row] >> np.uint64(24)).view(np.int64)), *map(pa.array, bits[row].view(np.int64).T)],
-                ["token", "size", "place", "line", "b0", "b1"])
-
-    def partnered(batches):
-        for table in whole_groups(batches):
-            token, size, place, line, *bits = (c.to_numpy() for c in table.columns)
-            order = np.lexsort((line, size, token))
-            twin = (np.diff(token[order]) == 0) & (np.diff(line[order]) == 0)
-            copied = np.unique(line[order][1:][twin])
-            order = order[np.concatenate([[True], ~twin])]
-            token, size, place, line = token[order], size[order].astype(np.int64), place[order], line[order]
-            bits = np.stack(bits, 1)[order].view(np.uint64)
-            found = np.zeros(len(token), bool)
-            for way in (1, -1):
-                seek, lag = np.flatnonzero(~found), way
-                while len(seek):
-                    other = seek + lag
-                    inside = (other >= 0) & (other < len(token))
-                    seek, other = seek[inside], other[inside]
-                    near = ((token[seek] == token[other])
-                            & (np.minimum(size[seek], size[other]) >= similarity * np.maximum(size[seek], size[other]) - 1e-9))
-                    seek, other = seek[near], other[near]
-                    hit = may_match(size, place, bits, seek, other, similarity)
-                    found[seek[hit]] = found[other[hit]] = True
-                    seek, lag = seek[~hit], lag + way
-            both = np.concatenate([copied, np.unique(line[found])])
-            yield pa.RecordBatch.from_arrays([pa.array(both << 24), pa.array(np.arange(len(both)) >= len(copied))], ["line", "near"])
-
-    rows = (docs.select("text").mapInArrow(prefixes, "token int, size int, place int, line long, b0 long, b1 long")
-            .repartition("token").sortWithinPartitions("token", "size"))
-    partners = stored(rows.mapInArrow(partnered, "line long, near boolean").distinct())
-    return [bit_filter(partners.where(F.col("near") == near).select("line")) for near in (False, True)]
+            row, place = row[twice], place[twice]
+            out = np.empty(len(row), ENTRY)
+            out["token"], out["size"], out["place"] = tokens[starts[row] + place], size[row], place
+            out["line"], out["b0"], out["b1"] = once[row] >> np.uint64(24), bits[row, 0], bits[row, 1]
+            group = mixed(out["token"] + out["line"] % blocks_of(out["token"]), 5) % groups
+            order = np.argsort(group, kind="stable")
+            group, out = group[order], out[order]
+            at = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, np.int64)
+            ends = (np.append(at, len(out)) * ENTRY.itemsize).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(out.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(group[at].view(np.int64)), packed], ["group", "rows"])
+
+    def search(batches):
+        for table in whole_groups(batches, 1):
+            key = table.column(0).to_numpy()
+            for at in np.unique(key, return_index=True)[1]:
+                values = table.column(1).slice(at, int(np.searchsorted(key, key[at], "right")) - at)
+                copied, rows, found = partnered(np.frombuffer(b"".join(values.to_pylist()), ENTRY), similarity)
+                split = blocks_of(rows["token"]) > 1
+                lines = np.unique(rows["line"][found & ~split])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((np.concatenate([copied, lines]) << np.uint64(24)).view(np.int64)),
+                     pa.array(np.arange(len(copied) + len(lines)) >= len(copied)),
+                     *(pa.nulls(len(copied) + len(lines), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))], names)
+                rows, found = rows[split], found[split]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((rows["line"] << np.uint64(24)).view(np.int64)), pa.array(np.ones(len(rows), bool), mask=~found),
+                     *(pa.array(np.ascontiguousarray(rows[c]).view(t)) for c, t in
+                       (("token", np.int64), ("size", np.int32), ("place", np.int32), ("b0", np.int64), ("b1", np.int64)))], names)
+
+    names = ["line", "near", "token", "size", "place", "b0", "b1"]
+    rows = (docs.select("text").mapInArrow(prefixes, "group long, rows binary")
+            .repartition("group").sortWithinPartitions("group"))
+    partners = stored(rows.mapInArrow(search, "line long, near boolean, token long, size int, place int, b0 long, b1 long"))
+    split = partners.where("token is not null")
+    apart = (split.where("near is null").alias("a").join(split.alias("b"), (F.col("a.token") == F.col("b.token"))
+                                                         & (F.col("a.line") != F.col("b.line")) & matchable("a", "b", similarity, ["b0", "b1"]))
+             .select(F.explode(F.array("a.line", "b.line")).alias("line")))
+    return [bit_filter(partners.where("not near").select("line")), bit_filter(partners.where("near").select("line").union(apart))]
 
 
 def possible_repeats(docs: DataFrame, levels: np.ndarray, partners: list[np.ndarray]) -> DataFrame:
@@ -175,36 +281,52 @@ def possible_repeats(docs: DataFrame, levels: np.ndarray, partners: list[np.ndar
               "tokens array<long>")
 
 
-def earlier_candidates(prefixes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``line, other`` that share a rare token, where ``other`` comes first and passes the filters.
+def nearest_earlier(prefixes: DataFrame, similarity: float, window: int = BLOCK // 8) -> DataFrame:
+    """Pairs ``line, other``: per rare token, the nearest earlier line that passes the filters.
 
-    ``mode`` 1 asks for the nearest such line only, 2 for all, 0 for none.
+    Each row looks back over at most ``window`` or so rows of its token, which is
+    all that a task holds.  Where that was not enough, ``other`` is null.
     """
     def search(batches):
-        for table in whole_groups(batches):
-            token, _, _, mode, line, size, place, *bits = (c.to_numpy() for c in table.columns)
+        tail, more = None, False
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if tail is None else [*tail.to_batches(), batch]).combine_chunks()
+            if not batch.num_rows:
+                continue
+            token, _, _, line, size, place, *bits = (c.to_numpy() for c in table.columns)
             size, bits, lag = size.astype(np.int64), np.stack(bits, 1).view(np.uint64), 1
-            seek = np.flatnonzero(mode > 0)
+            seek = np.arange(len(token) - batch.num_rows, len(token))
             while len(seek):
-                seek = seek[seek >= lag]
+                out = seek < lag
+                left = seek[out & (token[seek] == token[0])] if more else seek[:0]
+                seek = seek[~out]
                 seek = seek[token[seek] == token[seek - lag]]
                 hit = may_match(size, place, bits, seek, seek - lag, similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(line[seek[hit]]), pa.array(line[seek[hit] - lag])], ["line", "other"])
-                seek, lag = seek[~hit | (mode[seek] == 2)], lag + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([line[seek[hit]], line[left]])),
+                     pa.array(np.concatenate([line[seek[hit] - lag], line[left]]), mask=np.arange(hit.sum() + len(left)) >= hit.sum())],
+                    ["line", "other"])
+                seek, lag = seek[~hit], lag + 1
+            start = len(token) - int(np.argmax(token[::-1] != token[-1])) if token[0] != token[-1] else 0
+            more = (more and start == 0) or len(token) - start > window
+            tail = table.slice(max(start, len(token) - window))
 
-    return (prefixes.select("token", "doc", "number", "mode", "line", "size", "place", *BITS).repartition("token")
-            .sortWithinPartitions("token", "doc", "number").mapInArrow(search, "line long, other long").distinct())
+    return (prefixes.select("token", "doc", "number", "line", "size", "place", *BITS).repartition("token")
+            .sortWithinPartitions("token", "doc", "number", "line").mapInArrow(search, "line long, other long").distinct())
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, block: int = BLOCK) -> DataFrame:
     """Lines that repeat an earlier one: ``doc, text_key, number``.
 
     A line is a set of lower-case tokens; it repeats an earlier line, by
     ``doc_id`` and place, if the Jaccard similarity of their sets reaches
     ``similarity``.  Blank lines are left alone.
+
+    Rows that share a token are searched in pieces of about ``block`` rows; a
+    line that finds no match within its piece is joined with the others.
     """
-    levels = frequency_levels(docs)
-    found = stored(possible_repeats(docs, levels, partnered_lines(docs, levels, similarity)))
+    counts = token_counts(docs)
+    found = stored(possible_repeats(docs, frequency_levels(counts), partnered_lines(docs, counts, similarity, block)))
     first = F.min(F.struct("doc", "number", "size", *BITS, "tokens")).alias("first")
     lines = stored(found.groupBy("line").agg(first).select("line", "first.*"))
     near = lines.where(F.size("tokens") > 0)
@@ -213,33 +335,35 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                             F.posexplode(F.slice("tokens", 1, F.col("size") - need + 1)).alias("place", "token"))
     sets = near.select("line", "size", "tokens")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def repeats(pairs: DataFrame) -> DataFrame:
         a, b = sets.alias("a"), sets.alias("b")
         common = F.size(F.array_intersect("a.tokens", "b.tokens"))
-        pairs = stored(pairs)
         return (pairs.join(a, "line").join(b, F.col("other") == F.col("b.line"))
-                .select(pairs["line"], (common >= similarity * (F.col("a.size") + F.col("b.size") - common) - 1e-9).alias("same")))
-
-    nearest = stored(verified(earlier_candidates(prefixes.withColumn("mode", F.lit(1)), similarity))
-                     .groupBy("line").agg(F.max("same").alias("same")))
-    unsettled = nearest.where("not same").select("line", F.lit(2).alias("again"))
-    rest = stored(prefixes.join(unsettled, "line", "left").withColumn("mode", F.coalesce("again", F.lit(0))))
-    asked = rest.where("mode = 2").select("token").distinct()
-    others = verified(earlier_candidates(rest.join(asked, "token", "left_semi"), similarity)).where("same")
-    later = nearest.where("same").select("line").union(others.select("line")).distinct()
+                .where(common >= similarity * (F.col("a.size") + F.col("b.size") - common) - 1e-9)
+                .select(pairs["line"]).distinct())
+
+    nearest = stored(nearest_earlier(prefixes, similarity, max(1, block // 8)))
+    settled = stored(repeats(nearest))
+    asking = prefixes.join(nearest.join(settled, "line", "left_anti").select("line").distinct(), "line", "left_semi")
+    order = [F.struct(*(F.col(f"{side}.{c}") for c in ("doc", "number", "line"))) for side in "ab"]
+    others = stored(asking.alias("a").join(prefixes.alias("b"), (F.col("a.token") == F.col("b.token")) & (order[1] < order[0])
+                                           & matchable("a", "b", similarity, BITS))
+                    .select("a.line", F.col("b.line").alias("other")).distinct())
+    later = settled.union(repeats(others)).withColumn("later", F.lit(True))
     origin = lines.select("line", F.col("doc").alias("first_doc"), F.col("number").alias("first_number"))
-    return (found.join(origin, "line").join(later.withColumn("later", F.lit(True)), "line", "left")
+    return (found.join(origin, "line").join(later, "line", "left")
             .where("later or doc > first_doc or number > first_number or (doc is not null and first_doc is null)")
             .select("doc", "text_key", "number"))
 
 
-def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, count: str | None = "lines_removed") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, count: str | None = "lines_removed",
+                           block: int = BLOCK) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text`` and their number in the column ``count``, if named.
 
     The first of each set of similar lines stays.  Other lines, other columns
     and null texts are unchanged; a text whose every line repeats becomes empty.
     """
-    gone = (repeated_lines(docs, similarity).groupBy("doc", "text_key")
+    gone = (repeated_lines(docs, similarity, block).groupBy("doc", "text_key")
             .agg(F.collect_set("number").alias("_gone")))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone["_gone"], i))
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc"]) & (F.xxhash64(docs["text"]) == gone["text_key"]), "left")

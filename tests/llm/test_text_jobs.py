@@ -92,7 +92,18 @@ def test_copies_emptied_by_line_removal_leave_one_row(spark):
     assert {r["doc_id"]: r["text"] for r in order_minhash.one_per_class(cleaned).collect()} == {0: text, 1: ""}
 
 
-def test_repeated_lines_match_brute_force(docs):
+def test_line_words_equal_split():
+    texts = ["a b  a", "", " x\u3000é\u00a0x ", "b\ta\x1fq\u2003", "é" * 70_000 + " a " + "b" * 140_000 + " b", "a", "\u2014x", " ".join(prose(40_000, 3)), "\n"]
+    lines = pa.array(["skipped", *texts])[1:]
+    starts, hashes = line_dedup.line_words(lines)
+    names = [w for t in texts for w in t.split()]
+    assert np.diff(starts).tolist() == [len(t.split()) for t in texts] and len(hashes) == len(names)
+    assert len(set(zip(names, hashes.tolist()))) == len(set(names)) == len(set(hashes.tolist()))
+    assert line_dedup.line_words(pa.array([], pa.string()))[0].tolist() == [0]
+
+
+@pytest.mark.parametrize("block", [line_dedup.BLOCK, 8])
+def test_repeated_lines_match_brute_force(docs, block):
     earlier, want = [], {}
     for i, text, *_ in documents():
         kept = []
@@ -102,7 +113,7 @@ def test_repeated_lines_match_brute_force(docs):
             earlier += [words] if words else []
             kept += [] if repeats else [line]
         want[i] = None if text is None else "\n".join(kept)
-    cleaned = line_dedup.without_repeated_lines(docs)
+    cleaned = line_dedup.without_repeated_lines(docs, block=block)
     assert cleaned.columns == [*docs.columns, "lines_removed"]
     assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == want
 
