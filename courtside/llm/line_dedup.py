@@ -247,8 +247,8 @@ def partnered_lines(docs: DataFrame, counts: np.ndarray, similarity: float, bloc
     partners = stored(rows.mapInArrow(search, "line long, near boolean, token long, size int, place int, b0 long, b1 long"))
     split = partners.where("token is not null")
     apart = (split.where("near is null").alias("a").join(split.alias("b"), (F.col("a.token") == F.col("b.token"))
-                                                         & (F.col("a.line") != F.col("b.line")) & matchable("a", "b", similarity, ["b0", "b1"]))
-             .select(F.explode(F.array("a.line", "b.line")).alias("line")))
+                                                         & (F.col("a.line") != F.col("b.line")) & matchable("a", "b", similarity, ["b0", "b1"]),
+                                                         "left_semi").select("line"))
     return [bit_filter(partners.where("not near").select("line")), bit_filter(partners.where("near").select("line").union(apart))]
 
 
@@ -330,26 +330,25 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, block: int = BLOCK)
     first = F.min(F.struct("doc", "number", "size", *BITS, "tokens")).alias("first")
     lines = stored(found.groupBy("line").agg(first).select("line", "first.*"))
     near = lines.where(F.size("tokens") > 0)
-    need = F.ceil(F.col("size") * similarity - 1e-9).cast("int")
-    prefixes = near.select("line", "doc", "number", "size", *BITS,
-                            F.posexplode(F.slice("tokens", 1, F.col("size") - need + 1)).alias("place", "token"))
     sets = near.select("line", "size", "tokens")
 
-    def repeats(pairs: DataFrame) -> DataFrame:
-        a, b = sets.alias("a"), sets.alias("b")
-        common = F.size(F.array_intersect("a.tokens", "b.tokens"))
-        return (pairs.join(a, "line").join(b, F.col("other") == F.col("b.line"))
-                .where(common >= similarity * (F.col("a.size") + F.col("b.size") - common) - 1e-9)
-                .select(pairs["line"]).distinct())
+    def prefixes(lines: DataFrame) -> DataFrame:
+        need = F.ceil(F.col("size") * similarity - 1e-9).cast("int")
+        return lines.select("*", F.posexplode(F.slice("tokens", 1, F.col("size") - need + 1)).alias("place", "token"))
 
-    nearest = stored(nearest_earlier(prefixes, similarity, max(1, block // 8)))
-    settled = stored(repeats(nearest))
-    asking = prefixes.join(nearest.join(settled, "line", "left_anti").select("line").distinct(), "line", "left_semi")
+    def similar(a: str, b: str) -> Column:
+        common = F.size(F.array_intersect(f"{a}.tokens", f"{b}.tokens"))
+        return common >= (F.col(f"{a}.size") + F.col(f"{b}.size") - common) * similarity - 1e-9
+
+    nearest = stored(nearest_earlier(prefixes(near), similarity, max(1, block // 8)))
+    settled = stored(nearest.join(sets.alias("a"), "line").join(sets.alias("b"), F.col("other") == F.col("b.line"))
+                     .where(similar("a", "b")).select(nearest["line"]).distinct())
+    asking = prefixes(near.join(nearest.join(settled, "line", "left_anti").select("line").distinct(), "line", "left_semi"))
+    asked = prefixes(near).join(asking.select("token").distinct(), "token", "left_semi")
     order = [F.struct(*(F.col(f"{side}.{c}") for c in ("doc", "number", "line"))) for side in "ab"]
-    others = stored(asking.alias("a").join(prefixes.alias("b"), (F.col("a.token") == F.col("b.token")) & (order[1] < order[0])
-                                           & matchable("a", "b", similarity, BITS))
-                    .select("a.line", F.col("b.line").alias("other")).distinct())
-    later = settled.union(repeats(others)).withColumn("later", F.lit(True))
+    others = asking.alias("a").join(asked.alias("b"), (F.col("a.token") == F.col("b.token")) & (order[1] < order[0])
+                                    & matchable("a", "b", similarity, BITS) & similar("a", "b"), "left_semi")
+    later = stored(settled.union(others.select("line").distinct())).withColumn("later", F.lit(True))
     origin = lines.select("line", F.col("doc").alias("first_doc"), F.col("number").alias("first_number"))
     return (found.join(origin, "line").join(later, "line", "left")
             .where("later or doc > first_doc or number > first_number or (doc is not null and first_doc is null)")
