@@ -163,7 +163,7 @@ def partnered(rows: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarr
     twin = (rows["token"][1:] == rows["token"][:-1]) & (rows["line"][1:] == rows["line"][:-1])
     copied = np.unique(rows["line"][1:][twin])
     rows = rows[np.concatenate([[True], ~twin])]
-    token, size, place = rows["token"], rows["size"].astype(np.int64), rows["place"]
+    token, size, place = (rows[c].astype(np.int64) for c in ("token", "size", "place"))  # columns of their own are read faster
     bits = np.stack([rows["b0"], rows["b1"]], 1)
     found = np.zeros(len(rows), bool)
     for way in (1, -1):
@@ -172,8 +172,9 @@ def partnered(rows: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarr
             other = seek + lag
             inside = (other >= 0) & (other < len(token))
             seek, other = seek[inside], other[inside]
-            near = ((token[seek] == token[other])
-                    & (np.minimum(size[seek], size[other]) >= similarity * np.maximum(size[seek], size[other]) - 1e-9))
+            same = token[seek] == token[other]
+            seek, other = seek[same], other[same]
+            near = np.minimum(size[seek], size[other]) >= similarity * np.maximum(size[seek], size[other]) - 1e-9
             seek, other = seek[near], other[near]
             hit = may_match(size, place, bits, seek, other, similarity)
             found[seek[hit]] = found[other[hit]] = True
@@ -343,8 +344,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, block: int = BLOCK)
     nearest = stored(nearest_earlier(prefixes(near), similarity, max(1, block // 8)))
     settled = stored(nearest.join(sets.alias("a"), "line").join(sets.alias("b"), F.col("other") == F.col("b.line"))
                      .where(similar("a", "b")).select(nearest["line"]).distinct())
-    asking = prefixes(near.join(nearest.join(settled, "line", "left_anti").select("line").distinct(), "line", "left_semi"))
-    asked = prefixes(near).join(asking.select("token").distinct(), "token", "left_semi")
+    asking = stored(prefixes(near.join(nearest.join(settled, "line", "left_anti").select("line").distinct(), "line", "left_semi")))
+    places = prefixes(near).select("line", "place", "token").join(asking.select("token").distinct(), "token", "left_semi")
+    asked = near.join(places, "line")
     order = [F.struct(*(F.col(f"{side}.{c}") for c in ("doc", "number", "line"))) for side in "ab"]
     others = asking.alias("a").join(asked.alias("b"), (F.col("a.token") == F.col("b.token")) & (order[1] < order[0])
                                     & matchable("a", "b", similarity, BITS) & similar("a", "b"), "left_semi")
