@@ -9,6 +9,8 @@ once by conjugate gradients: one join and one aggregation per step.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,10 @@ def team_ratings(pairs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 
     Every eigenvalue of the equations is at least 1, so the distance to the
     exact solution is never above the length of the residual; steps go on
-    until that is below ``tolerance`` in every season.  Only one row of sums
-    per season reaches the driver.
+    until that is below ``tolerance`` in every season, or down to the rounding
+    error of the season's own margins.  Sums that are not finite, or more than
+    twice as many steps as a season has unknowns, raise an error.  Only one
+    row of sums per season reaches the driver.
     """
     spark = pairs.sparkSession
     matrix, right = (stored(df) for df in normal_equations(pairs))
@@ -52,7 +56,9 @@ def team_ratings(pairs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     state = stored(right.join(scale, ["Season", "row"]).select(
         "Season", "row", "games", "d", F.lit(0.0).alias("x"), F.col("rhs").alias("r"),
         (F.col("rhs") / F.col("d")).alias("p")))
-    while True:
+    unknowns = state.groupBy("Season").agg(F.count("*").alias("n"), F.sum(F.col("r") * F.col("r")).alias("rr")).collect()
+    enough = {s["Season"]: max(tolerance**2, 1e-24 * s["rr"]) for s in unknowns}
+    for step_number in range(2 * max((s["n"] for s in unknowns), default=0) + 2):
         along = (matrix.join(state.select("Season", F.col("row").alias("col"), "p"), ["Season", "col"])
                  .groupBy("Season", "row").agg(F.sum(F.col("value") * F.col("p")).alias("q")))
         state = stored(state.join(along, ["Season", "row"]))
@@ -62,7 +68,9 @@ def team_ratings(pairs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
             F.sum(F.col("p") * F.col("q")).alias("pq"),
             F.sum(F.col("r") * F.col("q") / F.col("d")).alias("qz"),
             F.sum(F.col("q") * F.col("q") / F.col("d")).alias("qq")).collect()
-        if all(s["rr"] <= tolerance**2 for s in sums):
+        if not all(math.isfinite(s["rr"]) for s in sums):
+            raise ValueError("team ratings need finite margins")
+        if all(s["rr"] <= enough[s["Season"]] for s in sums):
             break
         steps = []
         for s in sums:
@@ -74,6 +82,8 @@ def team_ratings(pairs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         state = state.join(step, "Season").select(
             "Season", "row", "games", "d", (F.col("x") + F.col("move") * F.col("p")).alias("x"),
             r.alias("r"), (r / F.col("d") + F.col("keep") * F.col("p")).alias("p"))
+    else:
+        raise ArithmeticError(f"team ratings did not settle in {step_number + 1} steps")
     home = state.where(F.col("row") == HOME).select("Season", F.col("x").alias("home_edge"))
     return state.where(F.col("row") != HOME).join(home, "Season").select(
         "Season", F.col("row").alias("team"), "games", F.col("x").alias("rating"), "home_edge")

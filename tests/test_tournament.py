@@ -45,6 +45,13 @@ def test_ratings_equal_the_dense_solution(spark, small_dir):
     assert not got
 
 
+def test_ratings_refuse_margins_that_are_not_finite(spark):
+    pairs = spark.createDataFrame([(2001, 1, 2, float("nan"), 1, 0), (2001, 2, 3, 4.0, 0, 1)],
+                                  "Season int, team_a int, team_b int, diff_a double, is_home_a int, is_home_b int")
+    with pytest.raises(ValueError, match="finite"):
+        ratings.team_ratings(pairs)
+
+
 def test_ratings_without_games(spark, small_dir):
     pairs = tables.canonical_pairs(spark, small_dir).where("false")
     assert ratings.team_ratings(pairs).collect() == []
