@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside.operators import official
-from courtside.operators.games import game_violations, quarantine
+from courtside.operators.games import game_violations, quarantine, valid_game
 from courtside.operators.models import load_model, predict_proba
 from courtside.operators.pairs import attach_seeds, attach_stats, attach_teams
 from courtside.operators.requests import parse_requests
@@ -82,7 +82,7 @@ def land_games(games: DataFrame, root: str, checkpoint: str,
         batch = batch.persist()
 
         def set_aside(s: DeliveryStore, attempt: str, fresh: dict, seasons: list[int]) -> None:
-            quarantine(game_violations(batch)).select("rule", "n_rows", *GAME_COLUMNS) \
+            quarantine(game_violations(batch.where(~valid_game()))).select("rule", "n_rows", *GAME_COLUMNS) \
                 .withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{root}/{QUARANTINE}")
 
         try:
