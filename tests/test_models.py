@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from courtside.operators import metrics, prepare
+from courtside.operators import metrics, models, prepare
 from courtside.operators.features import DEFAULT_CONFIG, resolve_features
 from courtside.operators.models import fit_model, load_model, logistic_coefficients, predict_proba
 from courtside.operators.models import save_model
@@ -133,3 +133,12 @@ def test_model_calibration_covers_every_check_row(spark, feats):
     assert sum(r["games"] for r in table) == n_check
     for r in table:
         assert r["lower"] <= r["mean_pred"] <= r["upper"] and 0 <= r["win_share"] <= 1
+
+
+@pytest.mark.parametrize("classifier, kept", [("LogisticRegression", False), ("RandomForestClassifier", True)])
+def test_training_rows_are_kept_once(feats, monkeypatch, classifier, kept):
+    seen = []
+    monkeypatch.setattr(models, "fit_classifier", lambda config, vectors, n, slots, seed: seen.append(
+        vectors.storageLevel.useMemory) or PipelineModel(stages=[]))
+    fit_model(modeling.fit_rows(feats.labelled), {**DEFAULT_CONFIG, "classifier": classifier})
+    assert seen == [kept]
