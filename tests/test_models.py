@@ -142,3 +142,7 @@ def test_training_rows_are_kept_once(feats, monkeypatch, classifier, kept):
         vectors.storageLevel.useMemory) or PipelineModel(stages=[]))
     fit_model(modeling.fit_rows(feats.labelled), {**DEFAULT_CONFIG, "classifier": classifier})
     assert seen == [kept]
+
+
+def test_forest_rows_remember_their_nodes():
+    assert models.classifier_for(modeling.FOREST_CONFIG, 10, 4).getCacheNodeIds()
