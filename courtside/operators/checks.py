@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.session import materialize
+from courtside.session import stored
 
 
 def split_overlaps(train: DataFrame, validation: DataFrame, parsed_requests: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def enriched(rows: DataFrame, enrich: Callable[[DataFrame], DataFrame], what: st
     has observed one can no longer run the models fitted in it: they carry the
     session to the tasks, and its observations cannot travel.
     """
-    out = materialize(enrich(rows))
+    out = stored(enrich(rows))
     before, after = rows.count(), out.count()
     if before != after:
         raise ValueError(f"{what}: {before} rows became {after}")
