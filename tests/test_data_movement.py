@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from courtside.operators import games, pairs
+from courtside.plans import tournament
 from courtside.sources.tables import GAMES_SCHEMA
 
 
@@ -31,3 +32,10 @@ def test_pairs_move_once_per_side_for_seeds_and_statistics(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(re.findall(r"Exchange hashpartitioning\(Season#\d+, team_[ab]#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)) <= 6
+
+
+def test_matchup_board_builds_the_statistics_once(spark, small_dir, tmp_path, monkeypatch):
+    calls, build = [], games.team_season_stats
+    monkeypatch.setattr(games, "team_season_stats", lambda g: calls.append(1) or build(g))
+    tournament.matchup_board(spark, small_dir, str(tmp_path / "board"))
+    assert len(calls) == 1
