@@ -33,6 +33,7 @@ from courtside.operators.games import game_violations, quarantine, valid_game
 from courtside.operators.models import load_model, predict_proba
 from courtside.operators.pairs import attach_seeds, attach_stats, attach_teams
 from courtside.operators.requests import parse_requests
+from courtside.session import stored
 from courtside.sources import storage
 from courtside.sources.tables import GAME_COLUMNS
 from courtside.streaming.merge import (
@@ -121,7 +122,7 @@ def stream_season_stats(games: DataFrame, root: str, checkpoint: str,
     store = DeliveryStore(spark, root)
 
     def on_commit(s: DeliveryStore, attempt: str, fresh: dict, seasons: list[int]) -> None:
-        delta = game_moments(fresh["regular"])
+        delta = stored(game_moments(fresh["regular"]))  # read for the moments and for the changed keys
         changed = update_moments(s, attempt, delta, seasons).join(delta.select("Season", "team"), ["Season", "team"],
                                                                   "left_semi")
         stats_from_moments(changed).withColumn(BATCH, F.lit(len(s.commits()))) \

@@ -7,6 +7,7 @@ import re
 from courtside.operators import games, pairs
 from courtside.plans import tournament
 from courtside.sources.tables import GAMES_SCHEMA
+from courtside.streaming import merge
 
 
 def plan_of(df):
@@ -39,3 +40,9 @@ def test_matchup_board_builds_the_statistics_once(spark, small_dir, tmp_path, mo
     monkeypatch.setattr(games, "team_season_stats", lambda g: calls.append(1) or build(g))
     tournament.matchup_board(spark, small_dir, str(tmp_path / "board"))
     assert len(calls) == 1
+
+
+def test_squares_are_summed_exactly(spark):
+    big = 2**31 - 1
+    rows = spark.createDataFrame([(big,), (big,), (big,), (-7,), (None,)], "v int")
+    assert int(rows.agg(merge._sum_of_squares(rows["v"])).first()[0]) == 3 * big**2 + 49
