@@ -25,11 +25,13 @@ def standings(messages: DataFrame) -> DataFrame:
 
 def merged(rows: DataFrame) -> DataFrame:
     """One standing per game: its greatest revision, disputed if that came with different contents."""
-    low, high = F.min("version"), F.max("version")
-    per_revision = rows.groupBy("game_id", "revision").agg(
-        high.alias("version"), (F.bool_or("disputed") | ~low.eqNullSafe(high)).alias("disputed"))
-    newest = F.max(F.struct("revision", "version", "disputed")).alias("s")
-    return per_revision.groupBy("game_id").agg(newest).select("game_id", "s.*")
+    newest_first = F.coalesce(-F.col("revision").cast("long"), F.lit(2**62))
+    ends = rows.groupBy("game_id").agg(
+        F.max(F.struct("revision", "version")).alias("high"),
+        F.min(F.struct(newest_first.alias("place"), "version")).alias("low"),
+        F.max(F.struct("revision", "disputed")).alias("known"))
+    differs = ~F.col("low.version").eqNullSafe(F.col("high.version"))
+    return ends.select("game_id", "high.*", (F.col("known.disputed") | differs).alias("disputed"))
 
 
 def official_games(current: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def result_differences(regular_games: DataFrame, messages: DataFrame) -> DataFra
     Covers the seasons of the official feed.  Games match one to one by both
     scores; a game delivered twice shows as one delivered game too many.
     """
-    seasons = messages.select("Season").distinct()
+    seasons = F.broadcast(messages.select("Season").distinct())  # a few; games are not gathered by season
     delivered = canonical_pairs(clean_games(regular_games.join(seasons, "Season", "left_semi")))
     official = canonical_pairs(official_games(merged(standings(messages))))
     both = (delivered.select(*PAIR_KEY, "score_a", "score_b", F.lit(1).alias("d"), F.lit(0).alias("o"))

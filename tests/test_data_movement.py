@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 
-from courtside.operators import games, pairs
+from courtside.operators import games, official, pairs
 from courtside.plans import tournament
-from courtside.sources.tables import GAMES_SCHEMA
+from courtside.sources.tables import GAMES_SCHEMA, RESULTS_FEED_SCHEMA
 from courtside.streaming import merge
 
 
@@ -22,6 +22,17 @@ def test_season_stats_move_rows_before_they_are_summed(spark):
     assert plan.index("partial_avg") < plan.index("Exchange hashpartitioning")  # printed from the last step down
 
 
+def test_a_standing_takes_one_shuffle(spark):
+    plan = plan_of(official.merged(official.standings(spark.createDataFrame([], RESULTS_FEED_SCHEMA))))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
+def test_games_are_not_gathered_by_season(spark):
+    plan = plan_of(official.result_differences(spark.createDataFrame([], GAMES_SCHEMA),
+                                               spark.createDataFrame([], RESULTS_FEED_SCHEMA)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_pairs_move_once_per_side_for_seeds_and_statistics(spark):
     asked = spark.createDataFrame([], "ID string, Season int, team_a long, team_b long")
     seed_nums = spark.createDataFrame([], "Season int, TeamID long, Seed string, seed_num int")
