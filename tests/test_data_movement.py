@@ -34,16 +34,17 @@ def test_games_are_not_gathered_by_season(spark):
 
 
 def test_pairs_move_once_per_side_for_seeds_and_statistics(spark):
-    asked = spark.createDataFrame([], "ID string, Season int, team_a long, team_b long")
+    labels = spark.createDataFrame([], "ID string, Season int, DayNum int, team_a long, team_b long, score_a int, score_b int, result int")
     seed_nums = spark.createDataFrame([], "Season int, TeamID long, Seed string, seed_num int")
     stats = games.team_season_stats(spark.createDataFrame([], GAMES_SCHEMA))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_of(pairs.attach_form(asked, seed_nums, stats))
+        plan = plan_of(pairs.labelled_pairs(labels, seed_nums, stats))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert len(re.findall(r"Exchange hashpartitioning\(Season#\d+, team_[ab]#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)) <= 6
+    moved = re.findall(r"Exchange hashpartitioning\(Season#\d+, team_[ab]#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)
+    assert len(moved) == 4  # for each side the pairs and the seeds; statistics lie by season and team
 
 
 def test_matchup_board_builds_the_statistics_once(spark, small_dir, tmp_path, monkeypatch):
