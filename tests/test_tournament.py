@@ -45,6 +45,17 @@ def test_ratings_equal_the_dense_solution(spark, small_dir):
     assert not got
 
 
+def test_ratings_do_not_depend_on_chunks_and_blocks(spark, small_dir):
+    pairs = canonical_pairs(clean_games(Inputs(spark, small_dir).regular_games)).where("Season >= 2025")
+    whole = {(r["Season"], r["team"]): r for r in ratings.team_ratings(pairs).collect()}
+    parts = ratings.team_ratings(pairs, chunk_teams=15, block_pairs=20).collect()
+    assert len(parts) == len(whole)
+    for r in parts:
+        other = whole[r["Season"], r["team"]]
+        assert r["games"] == other["games"]
+        assert abs(r["rating"] - other["rating"]) < 1e-3 and abs(r["home_edge"] - other["home_edge"]) < 1e-3
+
+
 def test_ratings_refuse_margins_that_are_not_finite(spark):
     pairs = spark.createDataFrame([(2001, 1, 2, float("nan"), 1, 0), (2001, 2, 3, 4.0, 0, 1)],
                                   "Season int, team_a int, team_b int, diff_a double, is_home_a int, is_home_b int")
