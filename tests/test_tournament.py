@@ -151,3 +151,12 @@ def test_champion_is_the_best_stored_run(spark, small_dir, tmp_path):
     rows = tournament.submit_run(spark, requested, models, run_id)
     assert rows.where("pred between 0 and 1").count() == requested.count() > 0
     assert rows.select("experiment_id").distinct().count() == 1
+
+
+def test_champion_submission_builds_season_statistics_once(spark, small_dir, monkeypatch):
+    built, build = [], tables.games.team_season_stats
+    monkeypatch.setattr(tables.games, "team_season_stats", lambda rows: built.append(1) or build(rows))
+    monkeypatch.setattr(tournament, "train_and_store", lambda spark, data_dir, config, models_dir, feats: (
+        f"{models_dir}/{config['experiment_id']}", spark.createDataFrame([(0.5,)], "validation_log_loss double")))
+    monkeypatch.setattr(tournament, "submit_run", lambda spark, requested, models_dir, run_id: requested)
+    assert tournament.champion_submission(spark, small_dir).count() and len(built) == 1
